@@ -49,16 +49,19 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Writes a small file whole: written under a temporary name, then renamed."""
+    """Writes a new small file whole: written under a temporary name, then renamed.
+
+    Existing files are never replaced; writing one twice is an error.
+    """
     fs, p = _fs(spark, path)
+    if fs.exists(p):
+        raise FileExistsError(path)
     tmp = _jvm(spark).org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
     out = fs.create(tmp, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
     if not fs.rename(tmp, p):
         raise OSError(f"could not publish {path}")
 
@@ -134,6 +137,31 @@ class Lake:
             return None
         return f"{self.table_dir(layer, name)}/{commits[-1]}"
 
+    def tables(self, layer: str) -> list[str]:
+        """Names of the committed tables of a layer."""
+        base = f"{self.root.rstrip('/')}/{self.namespace}/{layer}"
+        return [n for n in list_names(self.spark, base)
+                if any(c.startswith("v") for c in list_names(self.spark, f"{base}/{n}/{COMMITS}"))]
+
+    def adopt(self, directory: str, layer: str, name: str) -> str:
+        """Commits an already written directory as the table's next version.
+
+        The directory is moved next to the table's other versions, then the
+        commit marker makes it visible; a crash in between leaves the old
+        version current.
+        """
+        tdir = self.table_dir(layer, name)
+        taken = [n for n in list_names(self.spark, tdir) if n.startswith("v")]
+        seq = int(taken[-1][1:9]) + 1 if taken else 1
+        version = f"v{seq:08d}-{uuid.uuid4().hex[:8]}"
+        fs, src = _fs(self.spark, directory)
+        dst = _jvm(self.spark).org.apache.hadoop.fs.Path(f"{tdir}/{version}")
+        fs.mkdirs(dst.getParent())
+        if not fs.rename(src, dst):
+            raise OSError(f"could not move {directory} into {tdir}")
+        write_text(self.spark, f"{tdir}/{COMMITS}/{version}", "")
+        return f"{tdir}/{version}"
+
     def exists(self, layer: str, name: str) -> bool:
         return self.current_version(layer, name) is not None
 
@@ -161,7 +189,8 @@ class Lake:
 
     def mark_done(self, run_id: str, layer: str, name: str, info: dict) -> None:
         path = f"{self.root.rstrip('/')}/{self.namespace}/_runs/{run_id}/{layer}.{name}.json"
-        write_text(self.spark, path, json.dumps(info))
+        if not path_exists(self.spark, path):
+            write_text(self.spark, path, json.dumps(info))
 
     def done_info(self, run_id: str, layer: str, name: str) -> dict | None:
         path = f"{self.root.rstrip('/')}/{self.namespace}/_runs/{run_id}/{layer}.{name}.json"
