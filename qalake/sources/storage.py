@@ -171,9 +171,9 @@ class Lake:
             raise FileNotFoundError(f"table {self.namespace}.{layer}.{name} does not exist")
         return self.spark.read.parquet(version)
 
-    def write(self, df: DataFrame, layer: str, name: str,
-              partition_by: list[str] | None = None) -> str:
-        """Writes ``df`` as the table's next version and switches readers to it."""
+    def write_version(self, df: DataFrame, layer: str, name: str,
+                      partition_by: list[str] | None = None) -> str:
+        """Writes ``df`` as a new, not yet visible version; returns its path."""
         tdir = self.table_dir(layer, name)
         taken = [n for n in list_names(self.spark, tdir) if n.startswith("v")]
         seq = int(taken[-1][1:9]) + 1 if taken else 1
@@ -182,9 +182,22 @@ class Lake:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{tdir}/{version}")
-        write_text(self.spark, f"{tdir}/{COMMITS}/{version}", "")
         return f"{tdir}/{version}"
 
+    def commit_version(self, path: str, layer: str, name: str) -> None:
+        """Makes a written version the table's current one."""
+        version = path.rstrip("/").rsplit("/", 1)[1]
+        marker = f"{self.table_dir(layer, name)}/{COMMITS}/{version}"
+        if not path_exists(self.spark, marker):
+            write_text(self.spark, marker, "")
+
+    def write(self, df: DataFrame, layer: str, name: str,
+              partition_by: list[str] | None = None) -> str:
+        """Writes ``df`` as the table's next version and switches readers to it."""
+        path = self.write_version(df, layer, name, partition_by)
+        self.commit_version(path, layer, name)
+        return path
+
     # -- run markers: which tables a run has already finished ---------------
 
     def mark_done(self, run_id: str, layer: str, name: str, info: dict) -> None:
