@@ -1,8 +1,9 @@
 """Approximate answers with stated error bounds, and sampling.
 
-Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``), whose
-fixed-size sketches merge map-side: the most voted post costs one sketch per
-task however many votes it has.  Quantiles use Spark's quantile summaries
+Distinct counts use Spark's DataSketches HLL aggregates (``hll_sketch_agg``):
+sketches merge map-side, so the most voted post costs one bounded sketch per
+task however many votes it has, and small groups stay in the sketch's sparse
+mode, which is exact and tiny.  Quantiles use Spark's quantile summaries
 (``percentile_approx``), which return actual input values within a bounded rank
 error.  Where an exact answer is as cheap as a sketch (tag frequencies, whose
 number of distinct keys is small), the exact aggregate is used: it meets any
@@ -18,28 +19,32 @@ from qalake.functions.columns import distinct_tag_tokens, tag_tokens, utc_year_m
 from qalake.plans.curated import CURATED_CTES_SQL, load_curated
 from qalake.plans.gold import up_down_votes
 
-# Relative standard deviation of the HLL++ sketches.  0.02 keeps every
-# per-post estimate within 10% (five standard errors) and 95% within 5%;
-# monthly counts use 0.004 to stay within 2% at five standard errors.
-POST_VOTERS_RSD = 0.02
-MONTH_VOTERS_RSD = 0.004
+# Log2 of the HLL sketch sizes.  2^12 registers give about 1.6% standard error,
+# keeping every per-post estimate within 10% (six standard errors) and nearly
+# all within 5%; 2^16 give about 0.4%, keeping monthly counts within 2%.
+POST_VOTERS_LG_K = 12
+MONTH_VOTERS_LG_K = 16
 QUANTILE_ACCURACY = 10_000
 SAMPLE_BUCKETS = 1_000_000
 
 
-def approx_distinct_voters_per_post(votes: DataFrame, rsd: float = POST_VOTERS_RSD
+def distinct_estimate(col: str, lg_k: int) -> F.Column:
+    """HLL estimate of the distinct non-NULL values of ``col`` in a group."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
+
+
+def approx_distinct_voters_per_post(votes: DataFrame, lg_k: int = POST_VOTERS_LG_K
                                     ) -> DataFrame:
     v = up_down_votes(votes).filter(F.col("user_id").isNotNull())
-    return v.groupBy("post_id").agg(
-        F.approx_count_distinct("user_id", rsd).alias("voters_estimate"))
+    return v.groupBy("post_id").agg(distinct_estimate("user_id", lg_k).alias("voters_estimate"))
 
 
-def approx_monthly_distinct_voters(votes: DataFrame, rsd: float = MONTH_VOTERS_RSD
+def approx_monthly_distinct_voters(votes: DataFrame, lg_k: int = MONTH_VOTERS_LG_K
                                    ) -> DataFrame:
     v = votes.filter(F.col("user_id").isNotNull())
     return (v.groupBy(utc_year_month("creation_date").alias("month"))
             .agg(F.count(F.lit(1)).alias("votes"),
-                 F.approx_count_distinct("user_id", rsd).alias("voters_estimate")))
+                 distinct_estimate("user_id", lg_k).alias("voters_estimate")))
 
 
 def approx_answer_score_quantiles_by_tag(posts: DataFrame,

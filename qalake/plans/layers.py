@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qalake.functions.columns import dataset_from_path
@@ -39,6 +39,7 @@ from qalake.sources.raw import (
 from qalake.sources.storage import Lake, lake_root_for, list_names
 
 RAW = "raw"
+RESULTS = "results"
 LIGHT_TABLES = ("posts", "votes")
 _YEAR_OF_DATASET = re.compile(r"_(\d+)$")
 
@@ -263,8 +264,9 @@ def _light_metrics(c: dict[str, DataFrame]) -> list[tuple[str, DataFrame, list[s
 def gold_layer(ctx: RunContext, variant: str) -> list[tuple]:
     """Computes each metric once from the curated tables and merges it into its table.
 
-    The size of each new result is observed while it is written, so reporting
-    it costs no extra Spark job.
+    Each new result is first written as a staged version: its size is then a
+    count of stored rows, and the merge reads the stored result instead of
+    computing the metric a second time.
     """
     lake = ctx.lake
     tables = FULL_TABLES if variant == "full" else LIGHT_TABLES
@@ -274,13 +276,13 @@ def gold_layer(ctx: RunContext, variant: str) -> list[tuple]:
     for name, result, keys, null_safe in metrics:
         info = ctx.done(gold.GOLD, name)
         if info is None:
-            obs = Observation(f"rows_{name}")
             try:
-                gold.merge_metric(lake, name, result.observe(obs, F.count(F.lit(1)).alias("n")),
-                                  keys, null_safe=null_safe)
+                staged = lake.write_version(result, RESULTS, name)
+                fresh = lake.spark.read.parquet(staged)
+                rows = fresh.count()
+                gold.merge_metric(lake, name, fresh, keys, null_safe=null_safe)
             except Exception as e:
                 raise StageFailed(f"refreshing {name} failed: {e}") from e
-            rows = obs.get["n"]
             ctx.finish(gold.GOLD, name, rows)
         else:
             rows = info["rows"]
