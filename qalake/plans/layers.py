@@ -24,7 +24,13 @@ from pyspark.sql import functions as F
 from qalake.functions.columns import dataset_from_path
 from qalake.operators.merge import STAMP, upsert
 from qalake.plans import gold
-from qalake.plans.curated import SILVER, curate, curated_in_flight, curated_lake
+from qalake.plans.curated import (
+    SILVER,
+    curate,
+    curated_in_flight,
+    curated_lake,
+    raw_for_curation,
+)
 from qalake.plans.quality import check_raw_schemas
 from qalake.sources.raw import (
     FULL_TABLES,
@@ -36,7 +42,13 @@ from qalake.sources.raw import (
     read_export,
     schema_ddl,
 )
-from qalake.sources.storage import Lake, lake_root_for, list_names
+from qalake.sources.storage import (
+    MAX_RECORDS_PER_FILE,
+    Lake,
+    file_signatures,
+    lake_root_for,
+    list_names,
+)
 
 RAW = "raw"
 RESULTS = "results"
@@ -58,56 +70,58 @@ def _report(spark: SparkSession, rows: list[tuple], cols: str) -> DataFrame:
 
 # --- raw landing -----------------------------------------------------------
 
-def land_by_dataset(lake: Lake, df: DataFrame, dataset: F.Column) -> list[str]:
+def land_by_dataset(lake: Lake, df: DataFrame, dataset: F.Column) -> dict[str, int]:
     """Lands rows as raw datasets named by ``dataset``, in one pass over the input.
 
     Rows are written once, partitioned by dataset, into a staging folder in the
-    lake; each partition folder is then committed as the new version of its
-    dataset, replacing earlier contents whole.
+    lake, and counted per dataset in one job over the staged files; each
+    partition folder is then committed as the new version of its dataset,
+    replacing earlier contents whole.  Returns rows landed per dataset.
     """
     staging = f"{lake.root.rstrip('/')}/{lake.namespace}/_staging/{uuid.uuid4().hex}"
     (df.withColumn("__dataset", dataset).drop("src_file")
-     .write.partitionBy("__dataset").parquet(staging))
-    landed = []
+     .write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+     .partitionBy("__dataset").parquet(staging))
+    counts = {str(r[0]): int(r[1]) for r in lake.spark.read.parquet(staging)
+              .groupBy(F.col("__dataset").cast("string")).count().collect()}
+    landed = {}
     for part in list_names(lake.spark, staging):
         if not part.startswith("__dataset="):
             continue
         name = unquote(part.split("=", 1)[1])
         lake.adopt(f"{staging}/{part}", RAW, name)
-        landed.append(name)
+        landed[name] = counts.get(name, 0)
     return landed
 
 
-def land_whole(lake: Lake, df: DataFrame, name: str) -> list[str]:
-    lake.write(df.drop("src_file") if "src_file" in df.columns else df, RAW, name)
-    return [name]
+def land_whole(lake: Lake, df: DataFrame, name: str) -> dict[str, int]:
+    path = lake.write(df.drop("src_file") if "src_file" in df.columns else df, RAW, name)
+    return {name: lake.spark.read.parquet(path).count()}
 
 
-def landed_rows(lake: Lake, datasets: list[str]) -> DataFrame:
-    """Rows per landed dataset, counted from the committed files."""
-    parts = [lake.read(RAW, d).groupBy().count().select(F.lit(d).alias("dataset"),
-                                                        F.col("count").alias("rows"))
-             for d in datasets]
-    return reduce(DataFrame.unionByName, parts)
+def landed_report(spark: SparkSession, landed: dict[str, int]) -> DataFrame:
+    return _report(spark, sorted(landed.items()), "dataset string, rows bigint")
 
 
 def ingest_full(lake: Lake, raw_dir: str,
-                on_table: Callable[[str, list[str]], None] | None = None) -> list[str]:
+                on_table: Callable[[str, dict[str, int]], None] | None = None
+                ) -> dict[str, int]:
     """Lands the seven raw tables: yearly tables per file directory, others whole."""
     spark = lake.spark
-    landed = []
+    landed: dict[str, int] = {}
     for t in FULL_TABLES:
         df = read_export(spark, raw_dir, t)
         names = (land_by_dataset(lake, df, dataset_from_path("src_file")) if t in YEARLY_TABLES
                  else land_whole(lake, df, t))
-        landed += names
+        landed.update(names)
         if on_table:
             on_table(t, names)
     return landed
 
 
 def ingest_light(lake: Lake, raw_dir: str,
-                 on_table: Callable[[str, list[str]], None] | None = None) -> list[str]:
+                 on_table: Callable[[str, dict[str, int]], None] | None = None
+                 ) -> dict[str, int]:
     """Lands posts of 2020-2021, loader votes of 2021 and the hand-placed 2020 votes.
 
     The hand-placed copy is renamed to the loader's spelling before landing,
@@ -118,11 +132,11 @@ def ingest_light(lake: Lake, raw_dir: str,
     posts = read_export(spark, raw_dir, "posts").filter(ds.isin("posts_2020", "posts_2021"))
     votes = read_export(spark, raw_dir, "votes").filter(ds == "votes_2021")
     upload = normalize_columns(read_export(spark, raw_dir, "votes_upload"), UPLOAD_VOTE_NAMES)
-    landed = []
+    landed: dict[str, int] = {}
     for t, df, dataset in (("posts", posts, ds), ("votes", votes, ds),
                            ("votes_upload", upload, F.lit("votes_2020"))):
         names = land_by_dataset(lake, df, dataset)
-        landed += names
+        landed.update(names)
         if on_table:
             on_table(t, names)
     return landed
@@ -131,12 +145,12 @@ def ingest_light(lake: Lake, raw_dir: str,
 def raw_ingest_full(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Lands the full variant's raw datasets and reports rows landed per dataset."""
     lake = curated_lake(spark, raw_dir, "full")
-    return landed_rows(lake, ingest_full(lake, raw_dir))
+    return landed_report(spark, ingest_full(lake, raw_dir))
 
 
 def raw_ingest_light(spark: SparkSession, raw_dir: str) -> DataFrame:
     lake = curated_lake(spark, raw_dir, "light")
-    return landed_rows(lake, ingest_light(lake, raw_dir))
+    return landed_report(spark, ingest_light(lake, raw_dir))
 
 
 def read_landed_table(lake: Lake, table: str) -> DataFrame:
@@ -209,7 +223,6 @@ def silver_layer(ctx: RunContext, sources: dict[str, Callable[[], DataFrame]]) -
 
 def _export_sources(spark: SparkSession, raw_dir: str, variant: str
                     ) -> dict[str, Callable[[], DataFrame]]:
-    from qalake.plans.curated import raw_for_curation
     tables = FULL_TABLES if variant == "full" else LIGHT_TABLES
     return {t: (lambda t=t: raw_for_curation(spark, raw_dir, t, variant)) for t in tables}
 
@@ -316,13 +329,10 @@ def gold_layer_light(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def input_fingerprint(spark: SparkSession, raw_dir: str, tables: tuple[str, ...]) -> str:
     """Identifies an export by its files' names, sizes and modification times."""
-    from qalake.sources.storage import _fs
     h = hashlib.sha1(raw_dir.rstrip("/").encode("utf-8"))
     for t in tables:
-        fs, p = _fs(spark, export_path(raw_dir, t))
-        for st in sorted(fs.listStatus(p), key=lambda s: str(s.getPath())):
-            h.update(f"{st.getPath().getName()}|{st.getLen()}|{st.getModificationTime()}"
-                     .encode("utf-8"))
+        for sig in file_signatures(spark, export_path(raw_dir, t)):
+            h.update(sig.encode("utf-8"))
     return h.hexdigest()[:16]
 
 
@@ -344,11 +354,12 @@ def run_lakehouse(spark: SparkSession, raw_dir: str, variant: str = "full",
 
     raw_done = ctx.done(RAW, "_all")
     if raw_done is None:
-        def landed(table: str, names: list[str]) -> None:
-            for n in names:
-                ctx.finish(RAW, n, _table_rows(lake, RAW, n))
+        def landed(table: str, names: dict[str, int]) -> None:
+            for n, rows in names.items():
+                ctx.finish(RAW, n, rows)
         try:
-            datasets = (ingest_full if variant == "full" else ingest_light)(lake, raw_dir, landed)
+            datasets = sorted((ingest_full if variant == "full" else ingest_light)(
+                lake, raw_dir, landed))
         except StopRequested:
             raise
         except Exception as e:

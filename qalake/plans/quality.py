@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qalake.functions.columns import utc_year, year_from_path
+from qalake.plans import gold
 from qalake.plans.curated import CURATED_CTES_SQL, curated_lake, load_curated
-from qalake.sources.raw import RAW_SCHEMAS, RAW_TABLES, YEARLY_TABLES, read_export
+from qalake.sources.raw import FULL_TABLES, RAW_SCHEMAS, RAW_TABLES, YEARLY_TABLES, read_export
 
 QUARANTINE = "quarantine"
 
@@ -170,6 +171,39 @@ def orphan_references(spark: SparkSession, raw_dir: str) -> DataFrame:
     return orphan_counts({t: load_curated(spark, raw_dir, t) for t in names})
 
 
+# --- row counts per stage ------------------------------------------------------
+
+def _kept_by_metrics(table: str, df: DataFrame) -> DataFrame:
+    """Rows of a curated table that the full variant's metrics read."""
+    if table == "posts":
+        return gold.posts_since_year(df)
+    if table == "votes":
+        return gold.up_down_votes(df)
+    if table == "comments":
+        return df.filter(F.col("post_id").isNotNull() & F.col("user_id").isNotNull())
+    if table == "users":
+        return gold.reputable_users(df)
+    if table == "badges":
+        return df.filter(F.col("user_id").isNotNull() & F.col("name").isNotNull())
+    return df
+
+
+def row_count_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rows of each table as read raw, after curation, and as kept by the metric filters.
+
+    The load report of a run, from aggregate jobs only: it shows how much
+    deduplication and filtering remove before the metrics see the data.
+    """
+    parts = []
+    for t in FULL_TABLES:
+        cur = load_curated(spark, raw_dir, t)
+        for stage, df in (("raw", read_export(spark, raw_dir, t)), ("curated", cur),
+                          ("kept_by_metrics", _kept_by_metrics(t, cur))):
+            parts.append(df.agg(F.count(F.lit(1)).alias("rows")).select(
+                F.lit(t).alias("table_name"), F.lit(stage).alias("stage"), "rows"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 # --- quarantine ------------------------------------------------------------
 
 def quarantine_reason(df: DataFrame):
@@ -264,3 +298,20 @@ SELECT id, src_file, reason FROM (
   END AS reason FROM posts) q
 WHERE reason IS NOT NULL
 """
+
+_KEPT_BY_METRICS_SQL = {
+    "posts": "year >= '2020' AND score IS NOT NULL AND owner_user_id IS NOT NULL",
+    "votes": "post_id IS NOT NULL AND vote_type_id IN (2, 3)",
+    "comments": "post_id IS NOT NULL AND user_id IS NOT NULL",
+    "posthistory": "TRUE",
+    "users": ("id IS NOT NULL AND TRY_CAST(regexp_replace(decode(reputation), '[^0-9]', '', 'g')"
+              " AS BIGINT) > 0"),
+    "badges": "user_id IS NOT NULL AND name IS NOT NULL",
+    "postlinks": "TRUE",
+}
+
+ROW_COUNT_AUDIT_SQL = CURATED_CTES_SQL + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, 'raw' AS stage, count(*) AS rows FROM {t}\n"
+    f"UNION ALL SELECT '{t}', 'curated', count(*) FROM c_{t}\n"
+    f"UNION ALL SELECT '{t}', 'kept_by_metrics', count(*) FROM c_{t} WHERE {cond}"
+    for t, cond in _KEPT_BY_METRICS_SQL.items())

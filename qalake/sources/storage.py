@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 COMMITS = "_commits"
 LAKE_ROOT_CONF = "qalake.lake.root"
+# Rows per written file at most, so no task writes one huge file.
+MAX_RECORDS_PER_FILE = 1_000_000
 
 
 def _jvm(spark: SparkSession):
@@ -40,6 +42,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def file_signatures(spark: SparkSession, path: str) -> list[str]:
+    """Name, size and modification time of each entry under ``path`` (or of the file)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(f"{st.getPath().getName()}|{st.getLen()}|{st.getModificationTime()}"
+                  for st in fs.listStatus(p))
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path``; empty if it does not exist."""
     fs, p = _fs(spark, path)
@@ -178,7 +194,7 @@ class Lake:
         taken = [n for n in list_names(self.spark, tdir) if n.startswith("v")]
         seq = int(taken[-1][1:9]) + 1 if taken else 1
         version = f"v{seq:08d}-{uuid.uuid4().hex[:8]}"
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{tdir}/{version}")

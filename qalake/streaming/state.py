@@ -19,7 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from qalake.functions.columns import year_from_path
 from qalake.operators.dedup import keep_survivor
 from qalake.sources.raw import export_path, schema_ddl
-from qalake.sources.storage import Lake, list_names, path_exists, read_text, write_text
+from qalake.sources.storage import (
+    Lake,
+    is_directory,
+    list_names,
+    path_exists,
+    read_text,
+    write_text,
+)
 
 STREAMS = "streams"
 
@@ -35,9 +42,7 @@ def read_table_stream(spark: SparkSession, raw_dir: str, table: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = export_path(raw_dir, table)
-    from qalake.sources.storage import _fs
-    fs, p = _fs(spark, path)
-    if fs.exists(p) and fs.getFileStatus(p).isDirectory():
+    if is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(raw_dir)
 

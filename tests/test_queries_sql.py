@@ -33,6 +33,7 @@ CASES = {
     "orphan_references": (quality.orphan_references, quality.ORPHAN_REFERENCES_SQL),
     "quarantine_invalid_posts": (quality.quarantine_invalid_posts,
                                  quality.QUARANTINE_INVALID_POSTS_SQL),
+    "row_count_audit": (quality.row_count_audit, quality.ROW_COUNT_AUDIT_SQL),
 }
 for _name in dir(analytics):
     if _name.endswith("_SQL") and hasattr(analytics, f"{_name[:-4].lower()}_job"):
