@@ -94,6 +94,7 @@ def utc_hour(ts: str | Column) -> Column:
 
 
 def utc_year(ts: str | Column) -> Column:
+    """Calendar year in UTC."""
     return F.year(utc_date(ts))
 
 

@@ -164,26 +164,33 @@ def weighted_label_propagation(edges: DataFrame, rounds: int = 10) -> DataFrame:
 
     Every vertex starts with its own label and repeatedly adopts the label
     carrying the greatest total edge weight among its neighbours (ties: the
-    smaller label), keeping its own when it has none.  Returns (id, label).
+    smaller label), keeping its own when it has none; half of the vertices
+    update in each round.  Stops after two rounds without change or after
+    ``rounds`` rounds.  Returns (id, label).
     """
     e = edges.select("src", "dst", "weight")
     e = _cut(e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"),
                                     "weight")))
     labels = _cut(e.select(F.col("src").alias("id")).distinct()
                   .withColumn("label", F.col("id")))
-    for _ in range(rounds):
+    quiet = 0
+    for r in range(rounds):
         votes = (e.join(labels.withColumnRenamed("id", "src"), "src")
                  .groupBy(F.col("dst").alias("id"), "label")
                  .agg(F.sum("weight").alias("w")))
         top = votes.groupBy("id").agg(F.max("w").alias("top"))
         best = (votes.join(top, "id").filter(F.col("w") == F.col("top"))
                 .groupBy("id").agg(F.min("label").alias("label")))
-        new = _cut(labels.select("id").join(best, "id", "left")
-                   .join(labels.withColumnRenamed("label", "own"), "id")
-                   .select("id", F.coalesce("label", "own").alias("label")))
+        # Half of the vertices move per round, chosen by a hash of the id, so
+        # two neighbours never swap labels back and forth forever.
+        moving = F.pmod(F.xxhash64("id"), F.lit(2)) == F.lit(r % 2)
+        new = _cut(labels.withColumnRenamed("label", "own").join(best, "id", "left")
+                   .select("id", F.when(moving, F.coalesce("label", "own"))
+                           .otherwise(F.col("own")).alias("label")))
         changed = (new.alias("n").join(labels.alias("o"), "id")
                    .filter(F.col("n.label") != F.col("o.label")).limit(1).count())
         labels = new
-        if changed == 0:
+        quiet = quiet + 1 if changed == 0 else 0
+        if quiet >= 2:
             break
     return labels

@@ -101,6 +101,7 @@ def resolve_merge_keys(source_cols: Sequence[str], target_cols: Sequence[str],
 
 
 def apply_resolution(source: DataFrame, res: KeyResolution) -> DataFrame:
+    """Renames source columns as a key resolution decided."""
     for old, new in res.renames.items():
         source = source.withColumnRenamed(old, new)
     return source

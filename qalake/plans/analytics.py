@@ -70,6 +70,7 @@ def days_to_first_badge(users: DataFrame, badges: DataFrame) -> DataFrame:
 # --- votes ---------------------------------------------------------------
 
 def vote_types_by_year(votes: DataFrame) -> DataFrame:
+    """Per file year and vote type: votes, distinct known voters, votes on no post."""
     return (votes.groupBy("year", "vote_type_id")
             .agg(F.count(F.lit(1)).alias("votes"),
                  F.count_distinct("user_id").alias("known_voters"),
@@ -77,6 +78,7 @@ def vote_types_by_year(votes: DataFrame) -> DataFrame:
 
 
 def bounty_totals_per_post(votes: DataFrame) -> DataFrame:
+    """Per post with bounties: bounties started (type 8) and closed (type 9), and their amounts."""
     b = votes.filter(F.col("post_id").isNotNull() & F.col("vote_type_id").isin(8, 9))
     return (b.groupBy("post_id")
             .agg(F.count_if(F.col("vote_type_id") == 8).alias("started"),
@@ -103,6 +105,9 @@ def daily_votes_rolling_7d(votes: DataFrame) -> DataFrame:
 
 
 def post_vote_balance(posts: DataFrame, votes: DataFrame) -> DataFrame:
+    """Per post: up and down votes counted, their balance, and the stored score minus it.
+
+    Votes are counted per post before the join, so the most voted post is one row."""
     counts = (up_down_votes(votes).groupBy(F.col("post_id").alias("id"))
               .agg(F.count_if(F.col("vote_type_id") == 2).alias("upvotes"),
                    F.count_if(F.col("vote_type_id") == 3).alias("downvotes")))
@@ -117,6 +122,7 @@ def post_vote_balance(posts: DataFrame, votes: DataFrame) -> DataFrame:
 # --- posts, threads and tags ---------------------------------------------
 
 def posting_hour_weekday(posts: DataFrame) -> DataFrame:
+    """Questions, answers and posts per UTC weekday (1 Monday) and hour."""
     p = posts.filter(F.col("creation_date").isNotNull())
     return (p.groupBy(iso_weekday("creation_date").alias("weekday"),
                       utc_hour("creation_date").alias("hour"))
@@ -156,6 +162,7 @@ def time_to_first_answer_by_tag(posts: DataFrame) -> DataFrame:
 
 
 def unanswered_questions_top_views(posts: DataFrame, n: int = 100) -> DataFrame:
+    """The ``n`` most viewed open questions without any answer, ranked."""
     cand = (_questions(posts).filter(F.col("closed_date").isNull()
                                      & F.col("view_count").isNotNull())
             .join(_answered_ids(posts), "id", "left_anti"))
@@ -173,6 +180,7 @@ def _answers_with_question_tags(posts: DataFrame) -> DataFrame:
 
 
 def top_answerers_per_tag(posts: DataFrame, k: int = 10) -> DataFrame:
+    """Per tag, the ``k`` owners whose answers to questions with that tag score highest."""
     a = _answers_with_question_tags(
         posts.filter(~((F.col("post_type_id") == 2)
                        & (F.col("owner_user_id").isNull() | F.col("score").isNull()))))
@@ -201,6 +209,7 @@ def tag_cooccurrence_pairs(posts: DataFrame, min_questions: int = 5) -> DataFram
 
 
 def tag_growth_2020_2021(posts: DataFrame) -> DataFrame:
+    """Per tag: questions created in 2020 and 2021 (UTC) and the relative growth."""
     q = (_questions(posts).filter(F.col("creation_date").isNotNull())
          .select(utc_year("creation_date").alias("y"), distinct_tag_tokens("tags").alias("t"))
          .filter(F.col("y").isin(2020, 2021)))
@@ -212,6 +221,7 @@ def tag_growth_2020_2021(posts: DataFrame) -> DataFrame:
 
 
 def answer_rank_within_question(posts: DataFrame) -> DataFrame:
+    """Answers ranked within their question by score, then age, then id; accepted flag."""
     a = _answers(posts).filter(F.col("parent_id").isNotNull()).select(
         "id", "parent_id", "score", "creation_date")
     acc = posts.select(F.col("id").alias("parent_id"),
@@ -253,6 +263,7 @@ def question_thread_summary(posts: DataFrame, comments: DataFrame, votes: DataFr
 
 
 def stored_counter_drift(posts: DataFrame, comments: DataFrame) -> DataFrame:
+    """Questions whose stored answer or comment counter differs from the counted one."""
     ac = (_answers(posts).filter(F.col("parent_id").isNotNull())
           .groupBy(F.col("parent_id").alias("id")).agg(F.count(F.lit(1)).alias("counted_answers")))
     cc = comments.groupBy(F.col("post_id").alias("id")).agg(
@@ -358,6 +369,7 @@ def user_activity_sessions(posts: DataFrame, comments: DataFrame,
 # --- post history --------------------------------------------------------
 
 def post_revision_summary(history: DataFrame) -> DataFrame:
+    """Per post: history events, edits, distinct editors, edits by the bot account, last edit."""
     edit = F.col("post_history_type_id").isin(*EDIT_TYPES)
     return (history.groupBy("post_id")
             .agg(F.count(F.lit(1)).alias("events"), F.count_if(edit).alias("edits"),
@@ -367,6 +379,7 @@ def post_revision_summary(history: DataFrame) -> DataFrame:
 
 
 def top_editors_by_year(history: DataFrame, k: int = 20) -> DataFrame:
+    """Per UTC year, the ``k`` users with the most edits (ties: more posts, lower id)."""
     e = history.filter(F.col("post_history_type_id").isin(*EDIT_TYPES)
                        & F.col("user_id").isNotNull())
     per = (e.groupBy(utc_year("creation_date").alias("year"), "user_id")
@@ -380,6 +393,7 @@ def top_editors_by_year(history: DataFrame, k: int = 20) -> DataFrame:
 # --- post links ----------------------------------------------------------
 
 def duplicate_link_targets(links: DataFrame, n: int = 100) -> DataFrame:
+    """The ``n`` posts most often named as the original of a duplicate, ranked."""
     d = (links.filter(F.col("link_type_id") == 3).groupBy("related_post_id")
          .agg(F.count_distinct("post_id").alias("duplicates")))
     top = top_k_ranked(d, [F.desc("duplicates"), F.asc("related_post_id")], n)

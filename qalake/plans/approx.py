@@ -35,12 +35,14 @@ def distinct_estimate(col: str, lg_k: int) -> F.Column:
 
 def approx_distinct_voters_per_post(votes: DataFrame, lg_k: int = POST_VOTERS_LG_K
                                     ) -> DataFrame:
+    """Per post, the estimated number of distinct known users casting up or down votes."""
     v = up_down_votes(votes).filter(F.col("user_id").isNotNull())
     return v.groupBy("post_id").agg(distinct_estimate("user_id", lg_k).alias("voters_estimate"))
 
 
 def approx_monthly_distinct_voters(votes: DataFrame, lg_k: int = MONTH_VOTERS_LG_K
                                    ) -> DataFrame:
+    """Per UTC month: votes by known users (exact) and the estimated distinct voters."""
     v = votes.filter(F.col("user_id").isNotNull())
     return (v.groupBy(utc_year_month("creation_date").alias("month"))
             .agg(F.count(F.lit(1)).alias("votes"),

@@ -81,6 +81,7 @@ def write_curated(lake: Lake, name: str, curated: DataFrame, key: str = "id") ->
 
 
 def curated_lake(spark: SparkSession, raw_dir: str, variant: str = "full") -> Lake:
+    """The lake of an export, in the namespace of one variant."""
     return Lake(spark, lake_root_for(spark, raw_dir), variant)
 
 
@@ -122,22 +123,27 @@ def silver_votes_light(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def silver_comments(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Curated comments of all yearly files."""
     return silver_table_job(spark, raw_dir, "comments")
 
 
 def silver_posthistory(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Curated post history of all yearly files; long texts kept whole."""
     return silver_table_job(spark, raw_dir, "posthistory")
 
 
 def silver_users(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Curated users; reputation stays raw bytes."""
     return silver_table_job(spark, raw_dir, "users")
 
 
 def silver_badges(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Curated badge awards."""
     return silver_table_job(spark, raw_dir, "badges")
 
 
 def silver_postlinks(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Curated post links."""
     return silver_table_job(spark, raw_dir, "postlinks")
 
 

@@ -56,6 +56,7 @@ def answer_graph(posts: DataFrame) -> DataFrame:
 
 
 def answerer_pagerank(posts: DataFrame) -> DataFrame:
+    """PageRank of users over the asker-to-answerer graph."""
     pr = pagerank(answer_graph(posts))
     return pr.select(F.col("id").alias("user_id"), "score")
 
@@ -70,15 +71,29 @@ def thread_root_resolution(posts: DataFrame) -> DataFrame:
 
 
 def tag_graph(posts: DataFrame, min_questions: int = 2) -> DataFrame:
-    """Weighted tag co-occurrence edges: questions carrying both tags."""
+    """Tag co-occurrence edges with at least ``min_questions`` shared questions.
+
+    The weight is the cosine association: shared questions divided by the
+    geometric mean of each tag's questions, so that very common tags do not
+    pull every other tag towards them.
+    """
     tags = F.array_sort(distinct_tag_tokens("tags"))
+    q = posts.filter(F.col("post_type_id") == 1).select(tags.alias("t"))
     pairs = F.flatten(F.transform(
-        tags, lambda x, i: F.transform(F.slice(tags, i + 2, F.greatest(F.size(tags), F.lit(1))),
-                                       lambda y: F.struct(x.alias("src"), y.alias("dst")))))
-    p = posts.filter(F.col("post_type_id") == 1).select(F.explode(pairs).alias("p"))
-    return (p.groupBy(F.col("p.src").alias("src"), F.col("p.dst").alias("dst"))
-            .agg(F.count(F.lit(1)).cast("double").alias("weight"))
-            .filter(F.col("weight") >= min_questions))
+        F.col("t"), lambda x, i: F.transform(
+            F.slice(F.col("t"), i + 2, F.greatest(F.size("t"), F.lit(1))),
+            lambda y: F.struct(x.alias("src"), y.alias("dst")))))
+    shared = (q.select(F.explode(pairs).alias("p"))
+              .groupBy(F.col("p.src").alias("src"), F.col("p.dst").alias("dst"))
+              .agg(F.count(F.lit(1)).alias("n"))
+              .filter(F.col("n") >= min_questions))
+    per_tag = q.select(F.explode("t").alias("tag")).groupBy("tag").agg(
+        F.count(F.lit(1)).alias("q"))
+    a = per_tag.select(F.col("tag").alias("src"), F.col("q").alias("qa"))
+    b = per_tag.select(F.col("tag").alias("dst"), F.col("q").alias("qb"))
+    return (shared.join(a, "src").join(b, "dst")
+            .select("src", "dst", (F.col("n") / F.sqrt(F.col("qa") * F.col("qb")))
+                    .alias("weight")))
 
 
 def tag_communities(posts: DataFrame, min_questions: int = 2, rounds: int = 10) -> DataFrame:

@@ -95,11 +95,13 @@ def land_by_dataset(lake: Lake, df: DataFrame, dataset: F.Column) -> dict[str, i
 
 
 def land_whole(lake: Lake, df: DataFrame, name: str) -> dict[str, int]:
+    """Lands a table without years as one dataset; returns its rows."""
     path = lake.write(df.drop("src_file") if "src_file" in df.columns else df, RAW, name)
     return {name: lake.spark.read.parquet(path).count()}
 
 
 def landed_report(spark: SparkSession, landed: dict[str, int]) -> DataFrame:
+    """Rows landed per dataset, as a DataFrame."""
     return _report(spark, sorted(landed.items()), "dataset string, rows bigint")
 
 
@@ -149,6 +151,7 @@ def raw_ingest_full(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def raw_ingest_light(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Lands the light variant's raw datasets and reports rows landed per dataset."""
     lake = curated_lake(spark, raw_dir, "light")
     return landed_report(spark, ingest_light(lake, raw_dir))
 
@@ -241,6 +244,7 @@ def silver_layer_full(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def silver_layer_light(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Curates the light variant's posts and votes; rows per curated table."""
     lake = curated_lake(spark, raw_dir, "light")
     ctx = RunContext(lake, f"adhoc-{uuid.uuid4().hex}")
     rows = silver_layer(ctx, _export_sources(spark, raw_dir, "light"))
@@ -320,6 +324,7 @@ def gold_layer_full(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def gold_layer_light(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Refreshes the four light-variant metric tables; rows of each new result."""
     lake = _ensure_silver(spark, raw_dir, "light")
     rows = gold_layer(RunContext(lake, f"adhoc-{uuid.uuid4().hex}"), "light")
     return _report(spark, rows, "table_name string, rows bigint")
@@ -374,10 +379,12 @@ def run_lakehouse(spark: SparkSession, raw_dir: str, variant: str = "full",
 
 
 def lakehouse_full_run(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The full variant end to end: landing, seven curated tables, five metric tables."""
     return run_lakehouse(spark, raw_dir, "full")
 
 
 def lakehouse_light_run(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The light variant end to end: landing, curated posts and votes, four metric tables."""
     return run_lakehouse(spark, raw_dir, "light")
 
 

@@ -51,6 +51,7 @@ def found_schemas(spark: SparkSession, raw_dir: str,
 
 
 def raw_schema_check(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per raw table and column: expected and found type, and whether they agree."""
     return schema_report(spark, found_schemas(spark, raw_dir))
 
 
@@ -86,6 +87,7 @@ def null_profile(df: DataFrame, table: str) -> DataFrame:
 
 
 def column_null_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rows and NULLs of every column of every raw table."""
     parts = [null_profile(read_export(spark, raw_dir, t), t) for t in RAW_TABLES]
     return reduce(DataFrame.unionByName, parts)
 
@@ -113,6 +115,7 @@ def duplicate_keys(df: DataFrame, table: str, key: str = "id",
 
 
 def duplicate_key_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Repeated ids, exact repeats and conflicting ids of every raw table."""
     parts = [duplicate_keys(read_export(spark, raw_dir, t), t) for t in RAW_TABLES]
     return reduce(DataFrame.unionByName, parts)
 
@@ -128,6 +131,7 @@ def late_rows(df: DataFrame, table: str) -> DataFrame:
 
 
 def late_rows_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per yearly table and file year: rows, rows created in another year, undated rows."""
     parts = [late_rows(read_export(spark, raw_dir, t), t) for t in YEARLY_TABLES]
     return reduce(DataFrame.unionByName, parts)
 
@@ -167,6 +171,7 @@ def orphan_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def orphan_references(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """References from curated tables to posts or users that do not exist."""
     names = ("posts", "votes", "comments", "posthistory", "postlinks", "badges", "users")
     return orphan_counts({t: load_curated(spark, raw_dir, t) for t in names})
 

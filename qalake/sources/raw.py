@@ -83,6 +83,7 @@ def schema_ddl(table: str, without: tuple[str, ...] = ()) -> str:
 
 
 def export_path(raw_dir: str, table: str) -> str:
+    """Path of one table in an export folder."""
     return f"{raw_dir.rstrip('/')}/{table}.parquet"
 
 

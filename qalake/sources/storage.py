@@ -38,11 +38,13 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether a path is an existing folder."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
@@ -83,6 +85,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
+    """Contents of a small text file, or None when it does not exist."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return None
