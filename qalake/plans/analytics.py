@@ -581,12 +581,15 @@ TIME_TO_FIRST_ANSWER_BY_TAG_SQL = CURATED_CTES_SQL + f"""
 , f AS (SELECT parent_id AS id, min(creation_date) AS fa FROM c_posts
         WHERE post_type_id = 2 AND parent_id IS NOT NULL AND creation_date IS NOT NULL
         GROUP BY 1),
-w AS (SELECT unnest({_DTOK}) AS tag,
-             (epoch_us(f.fa) - epoch_us(q.creation_date)) / 3600000000.0 AS wait
+w AS (SELECT q.id, unnest({_DTOK}) AS tag,
+             CAST(epoch_us(f.fa) - epoch_us(q.creation_date) AS DOUBLE) / 3600000000.0 AS wait
       FROM c_posts q JOIN f ON q.id = f.id
-      WHERE q.post_type_id = 1 AND q.creation_date IS NOT NULL)
-SELECT tag, count(*) AS answered_questions, quantile_cont(wait, 0.5) AS median_hours
-FROM w GROUP BY tag
+      WHERE q.post_type_id = 1 AND q.creation_date IS NOT NULL),
+n AS (SELECT tag, wait, row_number() OVER (PARTITION BY tag ORDER BY wait, id) AS a,
+             count(*) OVER (PARTITION BY tag) AS c FROM w)
+SELECT tag, max(c) AS answered_questions,
+       avg(CASE WHEN a IN ((c + 1) // 2, (c + 2) // 2) THEN wait END) AS median_hours
+FROM n GROUP BY tag
 """
 
 UNANSWERED_QUESTIONS_TOP_VIEWS_SQL = CURATED_CTES_SQL + """

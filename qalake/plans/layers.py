@@ -14,6 +14,7 @@ import hashlib
 import re
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass
 from functools import reduce
 from urllib.parse import unquote
@@ -52,6 +53,8 @@ from qalake.sources.storage import (
 
 RAW = "raw"
 RESULTS = "results"
+# Independent tables of one stage written at the same time.
+PARALLEL_TABLES = 4
 LIGHT_TABLES = ("posts", "votes")
 _YEAR_OF_DATASET = re.compile(r"_(\d+)$")
 
@@ -68,6 +71,23 @@ def _report(spark: SparkSession, rows: list[tuple], cols: str) -> DataFrame:
     return spark.createDataFrame(rows, cols)
 
 
+def run_concurrently(tasks: list[Callable[[], object]], workers: int = PARALLEL_TABLES
+                     ) -> list[object]:
+    """Runs independent table jobs from a few driver threads; results in task order.
+
+    Spark schedules jobs submitted from separate threads side by side, so small
+    tables do not leave the cluster idle while one table is written.  Every
+    task runs to its end; the first failure, in task order, is then raised.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        wait(futures)
+    for f in futures:
+        if f.exception() is not None:
+            raise f.exception()
+    return [f.result() for f in futures]
+
+
 # --- raw landing -----------------------------------------------------------
 
 def land_by_dataset(lake: Lake, df: DataFrame, dataset: F.Column) -> dict[str, int]:
@@ -110,14 +130,18 @@ def ingest_full(lake: Lake, raw_dir: str,
                 ) -> dict[str, int]:
     """Lands the seven raw tables: yearly tables per file directory, others whole."""
     spark = lake.spark
-    landed: dict[str, int] = {}
-    for t in FULL_TABLES:
+
+    def land(t: str) -> dict[str, int]:
         df = read_export(spark, raw_dir, t)
         names = (land_by_dataset(lake, df, dataset_from_path("src_file")) if t in YEARLY_TABLES
                  else land_whole(lake, df, t))
-        landed.update(names)
         if on_table:
             on_table(t, names)
+        return names
+
+    landed: dict[str, int] = {}
+    for names in run_concurrently([lambda t=t: land(t) for t in FULL_TABLES]):
+        landed.update(names)
     return landed
 
 
@@ -134,13 +158,17 @@ def ingest_light(lake: Lake, raw_dir: str,
     posts = read_export(spark, raw_dir, "posts").filter(ds.isin("posts_2020", "posts_2021"))
     votes = read_export(spark, raw_dir, "votes").filter(ds == "votes_2021")
     upload = normalize_columns(read_export(spark, raw_dir, "votes_upload"), UPLOAD_VOTE_NAMES)
-    landed: dict[str, int] = {}
-    for t, df, dataset in (("posts", posts, ds), ("votes", votes, ds),
-                           ("votes_upload", upload, F.lit("votes_2020"))):
+    def land(t: str, df: DataFrame, dataset: F.Column) -> dict[str, int]:
         names = land_by_dataset(lake, df, dataset)
-        landed.update(names)
         if on_table:
             on_table(t, names)
+        return names
+
+    landed: dict[str, int] = {}
+    jobs = (("posts", posts, ds), ("votes", votes, ds),
+            ("votes_upload", upload, F.lit("votes_2020")))
+    for names in run_concurrently([lambda j=j: land(*j) for j in jobs]):
+        landed.update(names)
     return landed
 
 
@@ -289,22 +317,21 @@ def gold_layer(ctx: RunContext, variant: str) -> list[tuple]:
     tables = FULL_TABLES if variant == "full" else LIGHT_TABLES
     curated = {t: lake.read(SILVER, t).drop(STAMP) for t in tables}
     metrics = _full_metrics(curated) if variant == "full" else _light_metrics(curated)
-    out = []
-    for name, result, keys, null_safe in metrics:
+    def refresh(name: str, result: DataFrame, keys: list[str], null_safe: bool) -> tuple:
         info = ctx.done(gold.GOLD, name)
-        if info is None:
-            try:
-                staged = lake.write_version(result, RESULTS, name)
-                fresh = lake.spark.read.parquet(staged)
-                rows = fresh.count()
-                gold.merge_metric(lake, name, fresh, keys, null_safe=null_safe)
-            except Exception as e:
-                raise StageFailed(f"refreshing {name} failed: {e}") from e
-            ctx.finish(gold.GOLD, name, rows)
-        else:
-            rows = info["rows"]
-        out.append((name, rows))
-    return out
+        if info is not None:
+            return name, info["rows"]
+        try:
+            staged = lake.write_version(result, RESULTS, name)
+            fresh = lake.spark.read.parquet(staged)
+            rows = fresh.count()
+            gold.merge_metric(lake, name, fresh, keys, null_safe=null_safe)
+        except Exception as e:
+            raise StageFailed(f"refreshing {name} failed: {e}") from e
+        ctx.finish(gold.GOLD, name, rows)
+        return name, rows
+
+    return run_concurrently([lambda m=m: refresh(*m) for m in metrics])
 
 
 def _ensure_silver(spark: SparkSession, raw_dir: str, variant: str) -> Lake:
