@@ -15,8 +15,21 @@ from pyspark.sql import functions as F
 
 from qalake.functions.columns import utc_year, year_from_path
 from qalake.plans import gold
-from qalake.plans.curated import CURATED_CTES_SQL, curated_lake, load_curated
-from qalake.sources.raw import FULL_TABLES, RAW_SCHEMAS, RAW_TABLES, YEARLY_TABLES, read_export
+from qalake.plans.curated import (
+    CURATED_CTES_SQL,
+    curate,
+    curated_lake,
+    load_curated,
+    write_curated,
+)
+from qalake.sources.raw import (
+    FULL_TABLES,
+    RAW_SCHEMAS,
+    RAW_TABLES,
+    YEARLY_TABLES,
+    read_export,
+    with_file_year,
+)
 
 QUARANTINE = "quarantine"
 
@@ -233,10 +246,16 @@ def split_posts(raw_posts: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def quarantine_invalid_posts(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Writes the quarantined raw posts, with reasons, to the lake's quarantine table."""
-    _, bad = split_posts(read_export(spark, raw_dir, "posts"))
+    """Quarantines unfit raw posts with their reason and curates the rest.
+
+    Quarantined rows go to the lake's quarantine table; the rows fit for
+    curation are curated (by the usual survivor rule) into the ``checked``
+    namespace of the lake.  Returns the quarantined rows.
+    """
+    clean, bad = split_posts(read_export(spark, raw_dir, "posts"))
     lake = curated_lake(spark, raw_dir)
     lake.write(bad, QUARANTINE, "posts")
+    write_curated(lake.scoped("checked"), "posts", curate(with_file_year(clean).drop("src_file")))
     return lake.read(QUARANTINE, "posts")
 
 

@@ -167,6 +167,11 @@ def test_quarantine_splits_every_row(spark, small, fresh_lake):
     assert clean.count() + bad.count() == raw.count()
     stored = quality.quarantine_invalid_posts(spark, small)
     assert _rows(stored) == _rows(bad)
+    checked = curated.curated_lake(spark, small).scoped("checked").read("silver", "posts")
+    want = curated.curate(clean.withColumn("year", F.regexp_extract(
+        "src_file", r"_(\d+)/[^/]*$", 1)).drop("src_file"))
+    assert _rows(checked.drop("load_date")) == _rows(want)
+    assert checked.filter(F.col("year") == "").count() == 0
 
 
 def test_adhoc_sql(spark, small, fresh_lake):
