@@ -28,8 +28,6 @@ from qalake.sources.storage import (
     write_text,
 )
 
-STREAMS = "streams"
-
 
 def read_table_stream(spark: SparkSession, raw_dir: str, table: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
