@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qalake.functions.columns import utc_year, year_from_path
+from qalake.functions.columns import distinct_tag_tokens, utc_year, year_from_path
 from qalake.plans import gold
 from qalake.plans.curated import (
     CURATED_CTES_SQL,
@@ -339,3 +339,64 @@ ROW_COUNT_AUDIT_SQL = CURATED_CTES_SQL + "\nUNION ALL\n".join(
     f"UNION ALL SELECT '{t}', 'curated', count(*) FROM c_{t}\n"
     f"UNION ALL SELECT '{t}', 'kept_by_metrics', count(*) FROM c_{t} WHERE {cond}"
     for t, cond in _KEPT_BY_METRICS_SQL.items())
+
+
+# --- spelling variants ---------------------------------------------------------
+
+def tag_spelling_variants(posts: DataFrame) -> DataFrame:
+    """Tags of curated questions that differ only by letter case.
+
+    One row per spelling in a group of two or more spellings with the same
+    lower-case form: the form, the spelling, questions carrying it, and the
+    number of spellings of the form.  Spellings are counted per form after a
+    per-(form, spelling) aggregation, so a popular tag is one row by then.
+    """
+    t = (posts.filter(F.col("post_type_id") == 1)
+         .select(F.explode(distinct_tag_tokens("tags")).alias("tag"))
+         .groupBy(F.lower("tag").alias("tag_key"), "tag")
+         .agg(F.count(F.lit(1)).alias("questions")))
+    forms = (t.groupBy("tag_key").agg(F.count(F.lit(1)).alias("spellings"))
+             .filter(F.col("spellings") > 1))
+    return t.join(forms, "tag_key").select("tag_key", "tag", "questions", "spellings")
+
+
+def badge_name_variants(badges: DataFrame) -> DataFrame:
+    """Badge names that differ only by case or surrounding spaces.
+
+    One row per name in a group of two or more names with the same trimmed
+    lower-case form: the form, the name as stored, awards, distinct users, and
+    the number of names of the form.
+    """
+    b = (badges.filter(F.col("name").isNotNull())
+         .groupBy(F.lower(F.trim("name")).alias("name_key"), "name")
+         .agg(F.count(F.lit(1)).alias("awards"), F.count_distinct("user_id").alias("users")))
+    forms = (b.groupBy("name_key").agg(F.count(F.lit(1)).alias("names"))
+             .filter(F.col("names") > 1))
+    return b.join(forms, "name_key").select("name_key", "name", "awards", "users", "names")
+
+
+def tag_spelling_variants_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return tag_spelling_variants(load_curated(spark, raw_dir, "posts"))
+
+
+def badge_name_variants_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return badge_name_variants(load_curated(spark, raw_dir, "badges"))
+
+
+TAG_SPELLING_VARIANTS_SQL = CURATED_CTES_SQL + """
+, t AS (SELECT lower(tag) AS tag_key, tag, count(*) AS questions FROM (
+          SELECT unnest(list_distinct(list_filter(list_transform(string_split(tags, '<'),
+                 lambda x: trim(replace(x, '>', ''), ' ')), lambda x: length(x) > 1))) AS tag
+          FROM c_posts WHERE post_type_id = 1) q
+        GROUP BY 1, 2),
+f AS (SELECT tag_key, count(*) AS spellings FROM t GROUP BY 1 HAVING count(*) > 1)
+SELECT t.tag_key, t.tag, t.questions, f.spellings FROM t JOIN f USING (tag_key)
+"""
+
+BADGE_NAME_VARIANTS_SQL = CURATED_CTES_SQL + """
+, b AS (SELECT lower(trim(name, ' ')) AS name_key, name, count(*) AS awards,
+               count(DISTINCT user_id) AS users
+        FROM c_badges WHERE name IS NOT NULL GROUP BY 1, 2),
+f AS (SELECT name_key, count(*) AS names FROM b GROUP BY 1 HAVING count(*) > 1)
+SELECT b.name_key, b.name, b.awards, b.users, f.names FROM b JOIN f USING (name_key)
+"""

@@ -34,6 +34,9 @@ CASES = {
     "quarantine_invalid_posts": (quality.quarantine_invalid_posts,
                                  quality.QUARANTINE_INVALID_POSTS_SQL),
     "row_count_audit": (quality.row_count_audit, quality.ROW_COUNT_AUDIT_SQL),
+    "tag_spelling_variants": (quality.tag_spelling_variants_job,
+                              quality.TAG_SPELLING_VARIANTS_SQL),
+    "badge_name_variants": (quality.badge_name_variants_job, quality.BADGE_NAME_VARIANTS_SQL),
 }
 for _name in dir(analytics):
     if _name.endswith("_SQL") and hasattr(analytics, f"{_name[:-4].lower()}_job"):
