@@ -494,7 +494,7 @@ def duplicate_link_targets_job(spark, raw_dir):
     return duplicate_link_targets(*_c(spark, raw_dir, "postlinks"))
 
 
-# --- reference SQL (DuckDB) ----------------------------------------------
+# --- the same results in SQL (DuckDB), used by the tests ---------------
 
 _YM = "strftime({c} AT TIME ZONE 'UTC', '%Y-%m')"
 _DTOK = f"list_distinct({TAG_TOKENS_SQL})"

@@ -111,7 +111,7 @@ def stratified_post_sample_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     return stratified_post_sample(load_curated(spark, raw_dir, "posts"))
 
 
-# --- exact reference SQL (DuckDB), for checking the error bounds ----------
+# --- exact results in SQL (DuckDB), for checking the error bounds -------
 
 EXACT_DISTINCT_VOTERS_PER_POST_SQL = CURATED_CTES_SQL + """
 SELECT post_id, count(DISTINCT user_id) AS voters

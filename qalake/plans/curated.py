@@ -167,7 +167,7 @@ def silver_upsert_batch(spark: SparkSession, raw_dir: str) -> DataFrame:
     return lake.read(SILVER, name)
 
 
-# --- reference SQL (DuckDB) for the curated selection --------------------
+# --- the curated selection in SQL (DuckDB), used by the tests ----------
 
 def _curated_select(table: str, source: str | None = None, where: str = "") -> str:
     cols = [n for n, _ in RAW_SCHEMAS[table] if n != "src_file"]

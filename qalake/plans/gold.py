@@ -289,7 +289,7 @@ def _uid() -> str:
     return uuid.uuid4().hex[:8]
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------
+# --- the same results in SQL (DuckDB), used by the tests ---------------
 
 TAG_TOKENS_SQL = ("list_filter(list_transform(string_split(tags, '<'), "
                   "lambda x: trim(replace(x, '>', ''), ' ')), lambda x: length(x) > 1)")

@@ -135,7 +135,7 @@ def tag_communities_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     return tag_communities(load_curated(spark, raw_dir, "posts"))
 
 
-# --- reference SQL (DuckDB) ----------------------------------------------
+# --- the same results in SQL (DuckDB), used by the tests ---------------
 
 DUPLICATE_QUESTION_CLUSTERS_SQL = CURATED_CTES_SQL + """
 , e AS (SELECT post_id AS a, related_post_id AS b FROM c_postlinks WHERE link_type_id = 3

@@ -259,7 +259,7 @@ def quarantine_invalid_posts(spark: SparkSession, raw_dir: str) -> DataFrame:
     return lake.read(QUARANTINE, "posts")
 
 
-# --- reference SQL (DuckDB) --------------------------------------------------
+# --- the same results in SQL (DuckDB), used by the tests ---------------
 
 def _null_profile_sql() -> str:
     parts = []

@@ -1,4 +1,4 @@
-"""Compares a Spark result with DuckDB's answer to reference SQL over the same files."""
+"""Compares a Spark result with DuckDB's answer to SQL statement over the same files."""
 
 from __future__ import annotations
 

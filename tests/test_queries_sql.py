@@ -1,4 +1,4 @@
-"""Every query that has reference SQL, compared with DuckDB on the same raw files.
+"""Every query whose result is also stated in SQL, compared with DuckDB on the same raw files.
 
 Runs over the smallest export and over a copy with NULLs, repeated rows and
 repeated keys.
