@@ -36,18 +36,34 @@ def top_k_ranked(df: DataFrame, order: Sequence[Column], k: int,
 
 
 def exact_median(df: DataFrame, groups: Sequence[str], value: str, tiebreak: str,
-                 out: str = "median") -> DataFrame:
+                 out: str = "median", accuracy: int = 10_000) -> DataFrame:
     """Exact median of ``value`` per group: the middle value, or the mean of the two.
 
-    Rows are numbered from both ends under one total order (``value`` then
-    ``tiebreak``); the middle rows are those whose two numbers differ by at most
-    one.  Both numberings stream through a sorted partition, so no group is
-    held in memory whole, and the result needs no separate count.
+    No group is ranked whole when it is large.  A first aggregate gives each
+    group's size and, from quantile summaries, two values bracketing the middle
+    within a rank window of a few ``n / accuracy`` rows.  Rows below the bracket
+    are only counted; rows inside it are ranked, and their rank plus the count
+    below is their position in the group.  Groups of at most ``accuracy`` rows
+    are ranked whole, as their brackets would be no narrower.
     """
-    asc = Window.partitionBy(*groups).orderBy(F.asc(value), F.asc(tiebreak))
-    desc = Window.partitionBy(*groups).orderBy(F.desc(value), F.desc(tiebreak))
-    numbered = (df.select(*groups, value, tiebreak)
-                .withColumn("__a", F.row_number().over(asc))
-                .withColumn("__d", F.row_number().over(desc)))
-    middle = numbered.filter(F.abs(F.col("__a") - F.col("__d")) <= 1)
+    margin = 3.0 / accuracy
+    stats = df.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("__n"),
+        F.percentile_approx(value, [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)],
+                            accuracy).alias("__b"))
+    small = F.col("__n") <= accuracy
+    bounded = stats.select(*groups, "__n",
+                           F.when(small, F.lit(None)).otherwise(F.col("__b")[0]).alias("__lo"),
+                           F.when(small, F.lit(None)).otherwise(F.col("__b")[1]).alias("__hi"))
+    rows = df.select(*groups, value, tiebreak).join(bounded, list(groups))
+    below_lo = F.col("__lo").isNotNull() & (F.col(value) < F.col("__lo"))
+    inside = (F.col("__lo").isNull()
+              | ((F.col(value) >= F.col("__lo")) & (F.col(value) <= F.col("__hi"))))
+    below = rows.groupBy(*groups).agg(F.count_if(below_lo).alias("__below"))
+    w = Window.partitionBy(*groups).orderBy(F.asc(value), F.asc(tiebreak))
+    ranked = (rows.filter(inside).join(below, list(groups))
+              .withColumn("__pos", F.col("__below") + F.row_number().over(w)))
+    k1 = F.floor((F.col("__n") + 1) / 2)
+    k2 = F.floor((F.col("__n") + 2) / 2)
+    middle = ranked.filter((F.col("__pos") == k1) | (F.col("__pos") == k2))
     return middle.groupBy(*groups).agg(F.avg(value).alias(out))

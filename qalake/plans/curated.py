@@ -6,14 +6,16 @@ NULLs last; exact repeats collapse.  Curated tables are written with a load
 stamp on creation and upserted by id afterwards, so rows already curated and
 absent from a later input are kept.
 
-Analytics read curated tables through :func:`load_curated`, which curates each
-table once per lake and afterwards reads the stored table, so a query touching
-three columns of posts reads three columns rather than re-deduplicating whole
-rows with their bodies.
+Analytics read curated tables through :func:`load_curated`, which curates a
+table when its raw files change and otherwise reads the stored table, so a
+query touching three columns of posts reads three columns rather than
+re-deduplicating whole rows with their bodies.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,12 +24,19 @@ from qalake.operators.merge import STAMP, upsert
 from qalake.sources.raw import (
     RAW_SCHEMAS,
     YEARLY_TABLES,
+    export_path,
     light_years,
     read_export,
     read_export_with_year,
     read_upload_votes,
 )
-from qalake.sources.storage import Lake, lake_root_for
+from qalake.sources.storage import (
+    Lake,
+    file_signatures,
+    lake_root_for,
+    path_exists,
+    write_text,
+)
 
 SILVER = "silver"
 
@@ -85,15 +94,44 @@ def curated_lake(spark: SparkSession, raw_dir: str, variant: str = "full") -> La
     return Lake(spark, lake_root_for(spark, raw_dir), variant)
 
 
+def raw_signature(spark: SparkSession, raw_dir: str, table: str, variant: str = "full"
+                  ) -> str:
+    """Fingerprint of the raw files one curated table is built from."""
+    sources = [table] + (["votes_upload"] if (variant, table) == ("light", "votes") else [])
+    h = hashlib.sha1()
+    for t in sources:
+        for sig in file_signatures(spark, export_path(raw_dir, t)):
+            h.update(f"{t}|{sig}".encode("utf-8"))
+    return h.hexdigest()[:16]
+
+
+def _source_marker(lake: Lake, sig: str, table: str) -> str:
+    return f"{lake.table_dir(SILVER, table)}/_sources/{sig}"
+
+
+def mark_curated_from(lake: Lake, raw_dir: str, table: str, variant: str = "full",
+                      sig: str | None = None) -> None:
+    """Records that a curated table has absorbed the current raw files of its table."""
+    marker = _source_marker(lake, sig or raw_signature(lake.spark, raw_dir, table, variant),
+                            table)
+    if not path_exists(lake.spark, marker):
+        write_text(lake.spark, marker, "")
+
+
 def load_curated(spark: SparkSession, raw_dir: str, table: str,
                  variant: str = "full") -> DataFrame:
-    """The curated table of an export, curated and stored on first use.
+    """The curated table of an export, kept current with the raw files.
 
-    The stamp column is left out; analytics never depend on load time.
+    A curated table records the fingerprint of the raw files it last absorbed;
+    when the files at the export path change, they are curated and upserted
+    before the table is read, so analytics never see a stale table.  The stamp
+    column is left out; analytics never depend on load time.
     """
     lake = curated_lake(spark, raw_dir, variant)
-    if not lake.exists(SILVER, table):
+    sig = raw_signature(spark, raw_dir, table, variant)
+    if not (lake.exists(SILVER, table) and path_exists(spark, _source_marker(lake, sig, table))):
         write_curated(lake, table, curated_in_flight(spark, raw_dir, table, variant))
+        mark_curated_from(lake, raw_dir, table, variant, sig)
     return lake.read(SILVER, table).drop(STAMP)
 
 
@@ -103,7 +141,9 @@ def silver_table_job(spark: SparkSession, raw_dir: str, table: str,
                      variant: str = "full") -> DataFrame:
     """Curates one raw table into the lake and returns the curated table."""
     lake = curated_lake(spark, raw_dir, variant)
+    sig = raw_signature(spark, raw_dir, table, variant)
     write_curated(lake, table, curated_in_flight(spark, raw_dir, table, variant))
+    mark_curated_from(lake, raw_dir, table, variant, sig)
     return lake.read(SILVER, table)
 
 

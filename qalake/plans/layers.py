@@ -30,7 +30,9 @@ from qalake.plans.curated import (
     curate,
     curated_in_flight,
     curated_lake,
+    mark_curated_from,
     raw_for_curation,
+    raw_signature,
 )
 from qalake.plans.quality import check_raw_schemas
 from qalake.sources.raw import (
@@ -235,8 +237,12 @@ def curate_into(lake: Lake, name: str, source: DataFrame) -> int:
     return _table_rows(lake, SILVER, name)
 
 
-def silver_layer(ctx: RunContext, sources: dict[str, Callable[[], DataFrame]]) -> list[tuple]:
-    """Curates each table in turn; the first failure stops the layer."""
+def silver_layer(ctx: RunContext, sources: dict[str, Callable[[], DataFrame]],
+                 absorbed: Callable[[str], None] | None = None) -> list[tuple]:
+    """Curates each table in turn; the first failure stops the layer.
+
+    ``absorbed`` is told each table whose current raw files are now curated.
+    """
     out = []
     for name, make in sources.items():
         info = ctx.done(SILVER, name)
@@ -245,6 +251,8 @@ def silver_layer(ctx: RunContext, sources: dict[str, Callable[[], DataFrame]]) -
                 rows = curate_into(ctx.lake, name, curate(make()))
             except Exception as e:
                 raise StageFailed(f"curating {name} failed: {e}") from e
+            if absorbed:
+                absorbed(name)
             ctx.finish(SILVER, name, rows)
         else:
             rows = info["rows"]
@@ -263,11 +271,18 @@ def _landed_sources(lake: Lake, variant: str) -> dict[str, Callable[[], DataFram
     return {t: (lambda t=t: read_landed_table(lake, t)) for t in tables}
 
 
+def _absorbed(lake: Lake, raw_dir: str, variant: str) -> Callable[[str], None]:
+    sigs = {t: raw_signature(lake.spark, raw_dir, t, variant)
+            for t in (FULL_TABLES if variant == "full" else LIGHT_TABLES)}
+    return lambda t: mark_curated_from(lake, raw_dir, t, variant, sigs[t])
+
+
 def silver_layer_full(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Curates all seven raw tables of the export; rows per curated table."""
     lake = curated_lake(spark, raw_dir, "full")
     ctx = RunContext(lake, f"adhoc-{uuid.uuid4().hex}")
-    rows = silver_layer(ctx, _export_sources(spark, raw_dir, "full"))
+    rows = silver_layer(ctx, _export_sources(spark, raw_dir, "full"),
+                        _absorbed(lake, raw_dir, "full"))
     return _report(spark, rows, "table_name string, rows bigint")
 
 
@@ -275,7 +290,8 @@ def silver_layer_light(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Curates the light variant's posts and votes; rows per curated table."""
     lake = curated_lake(spark, raw_dir, "light")
     ctx = RunContext(lake, f"adhoc-{uuid.uuid4().hex}")
-    rows = silver_layer(ctx, _export_sources(spark, raw_dir, "light"))
+    rows = silver_layer(ctx, _export_sources(spark, raw_dir, "light"),
+                        _absorbed(lake, raw_dir, "light"))
     return _report(spark, rows, "table_name string, rows bigint")
 
 
@@ -339,7 +355,9 @@ def _ensure_silver(spark: SparkSession, raw_dir: str, variant: str) -> Lake:
     tables = FULL_TABLES if variant == "full" else LIGHT_TABLES
     for t in tables:
         if not lake.exists(SILVER, t):
+            sig = raw_signature(spark, raw_dir, t, variant)
             curate_into(lake, t, curated_in_flight(spark, raw_dir, t, variant))
+            mark_curated_from(lake, raw_dir, t, variant, sig)
     return lake
 
 
@@ -400,7 +418,10 @@ def run_lakehouse(spark: SparkSession, raw_dir: str, variant: str = "full",
     else:
         datasets = raw_done["datasets"]
     report += [("raw", d, ctx.done(RAW, d)["rows"]) for d in datasets]
-    report += [("silver", n, r) for n, r in silver_layer(ctx, _landed_sources(lake, variant))]
+    absorbed = _absorbed(lake, raw_dir, variant) if lake.root == curated_lake(
+        spark, raw_dir, variant).root else None
+    report += [("silver", n, r) for n, r in silver_layer(ctx, _landed_sources(lake, variant),
+                                                        absorbed)]
     report += [("gold", n, r) for n, r in gold_layer(ctx, variant)]
     return _report(spark, report, "layer string, table_name string, rows bigint")
 

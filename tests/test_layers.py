@@ -179,3 +179,16 @@ def test_adhoc_sql(spark, small, fresh_lake):
     assert out.count() == len(duck(small).sql(gold.USER_ENGAGEMENT_SQL).fetchall())
     n = layers.adhoc_sql_over_layers(spark, small, "SELECT count(*) FROM silver_posts").first()[0]
     assert n == len(duck(small).sql(CURATED_POSTS_SQL).fetchall())
+
+
+def test_curated_tables_follow_changed_raw_files(spark, fresh_lake):
+    folder = tempfile.mkdtemp(prefix="qalake-moving-")
+    small = os.path.join(data_root(), "sf0.001")
+    bigger = os.path.join(data_root(), "sf0.01")
+    shutil.copy(os.path.join(small, "posts.parquet"), os.path.join(folder, "posts.parquet"))
+    first = {r[0] for r in curated.load_curated(spark, folder, "posts").select("id").collect()}
+    shutil.copy(os.path.join(bigger, "posts.parquet"), os.path.join(folder, "posts.parquet"))
+    later = {r[0] for r in curated.load_curated(spark, folder, "posts").select("id").collect()}
+    newer = {r[0] for r in spark.read.parquet(os.path.join(bigger, "posts.parquet"))
+             .select("id").collect()}
+    assert later == first | newer

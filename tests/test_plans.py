@@ -41,3 +41,24 @@ def test_survivor_dedup_aggregates_partially(spark):
     plan = _plan(curated_in_flight(spark, raw, "votes"))
     assert plan.count("Aggregate") >= 2
     assert "Window" not in plan
+
+
+def test_exact_median_on_large_and_small_groups(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from qalake.operators.ranking import exact_median
+    rng = random.Random(5)
+    rows = [("hot", float(rng.randint(0, 400)), i) for i in range(5001)]
+    rows += [("hot2", float(v), 10_000 + i) for i, v in enumerate([7.0] * 3000 + [1.0] * 2000)]
+    rows += [("one", 2.5, 20_000), ("two", 1.0, 20_001), ("two", 4.0, 20_002)]
+    df = spark.createDataFrame(rows, "g string, v double, id long")
+    got = {r[0]: r[1] for r in exact_median(df, ["g"], "v", "id", accuracy=100).collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        vals = sorted(r[1] for r in rows if r[0] == g)
+        n = len(vals)
+        want[g] = (vals[(n - 1) // 2] + vals[n // 2]) / 2
+    assert got == want
+    assert df.select(F.count_distinct("g")).first()[0] == len(got)
