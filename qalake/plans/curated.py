@@ -83,10 +83,17 @@ def write_curated(lake: Lake, name: str, curated: DataFrame, key: str = "id") ->
     The stamp is written only at creation: updated rows keep theirs and rows
     inserted later carry NULL.  Returns the new version's path.
     """
+    parts = year_partitions(curated)
     if not lake.exists(SILVER, name):
-        return lake.write(curated.withColumn(STAMP, F.current_timestamp()), SILVER, name)
+        return lake.write(curated.withColumn(STAMP, F.current_timestamp()), SILVER, name,
+                          parts)
     target = lake.read(SILVER, name)
-    return lake.write(upsert(target, curated, [key]), SILVER, name)
+    return lake.write(upsert(target, curated, [key]), SILVER, name, parts)
+
+
+def year_partitions(df: DataFrame) -> list[str] | None:
+    """Curated tables with a file year are laid out by it, so year filters prune files."""
+    return ["year"] if "year" in df.columns else None
 
 
 def curated_lake(spark: SparkSession, raw_dir: str, variant: str = "full") -> Lake:
@@ -199,11 +206,11 @@ def silver_upsert_batch(spark: SparkSession, raw_dir: str) -> DataFrame:
     lake = Lake(spark, root, "full")
     raw = read_export_with_year(spark, raw_dir, "posts")
     name = "posts"
-    base = lake.write(curate(raw.filter(F.col("year") < "2021"))
-                      .withColumn(STAMP, F.current_timestamp()), SILVER, name)
+    lake.write(curate(raw.filter(F.col("year") < "2021"))
+               .withColumn(STAMP, F.current_timestamp()), SILVER, name, ["year"])
     later = curate(raw.filter(F.col("year") == "2021"))
-    target = spark.read.parquet(base)
-    lake.write(upsert(target, later, ["id"]), SILVER, name)
+    target = lake.read(SILVER, name)
+    lake.write(upsert(target, later, ["id"]), SILVER, name, ["year"])
     return lake.read(SILVER, name)
 
 

@@ -33,6 +33,7 @@ from qalake.plans.curated import (
     mark_curated_from,
     raw_for_curation,
     raw_signature,
+    year_partitions,
 )
 from qalake.plans.quality import check_raw_schemas
 from qalake.sources.raw import (
@@ -230,10 +231,11 @@ def _table_rows(lake: Lake, layer: str, name: str) -> int:
 
 def curate_into(lake: Lake, name: str, source: DataFrame) -> int:
     """Creates or upserts one curated table; returns its rows afterwards."""
+    parts = year_partitions(source)
     if not lake.exists(SILVER, name):
-        lake.write(source.withColumn(STAMP, F.current_timestamp()), SILVER, name)
+        lake.write(source.withColumn(STAMP, F.current_timestamp()), SILVER, name, parts)
     else:
-        lake.write(upsert(lake.read(SILVER, name), source, ["id"]), SILVER, name)
+        lake.write(upsert(lake.read(SILVER, name), source, ["id"]), SILVER, name, parts)
     return _table_rows(lake, SILVER, name)
 
 

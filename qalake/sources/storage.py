@@ -21,8 +21,11 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 COMMITS = "_commits"
+LAYOUT_SUFFIX = ".layout.json"
 LAKE_ROOT_CONF = "qalake.lake.root"
 # Rows per written file at most, so no task writes one huge file.
 MAX_RECORDS_PER_FILE = 1_000_000
@@ -135,6 +138,28 @@ def lake_root_for(spark: SparkSession, raw_dir: str) -> str:
     return f"{base.rstrip('/')}/lake-{tag}"
 
 
+def read_version(spark: SparkSession, path: str) -> DataFrame:
+    """One table version, with its recorded schema when it was written partitioned.
+
+    Partition values are read with the recorded types (a year stays text), and
+    an empty text value, which a partitioned layout stores as a NULL folder,
+    reads back as ''.  Filters on partition columns prune folders.
+    """
+    text = read_text(spark, f"{path}{LAYOUT_SUFFIX}")
+    if not text:
+        return spark.read.parquet(path)
+    meta = json.loads(text)
+    schema = StructType.fromJson(json.loads(meta["schema"]))
+    df = spark.read.schema(schema).parquet(path)
+    cols = []
+    for f in schema.fields:
+        c = F.col(f"`{f.name}`")
+        if f.name in meta["partition_by"] and isinstance(f.dataType, StringType):
+            c = F.coalesce(c, F.lit(""))
+        cols.append(c.alias(f.name))
+    return df.select(*cols)
+
+
 @dataclass
 class Lake:
     """Tables of one lake, grouped by namespace (variant) and layer."""
@@ -188,11 +213,16 @@ class Lake:
         version = self.current_version(layer, name)
         if version is None:
             raise FileNotFoundError(f"table {self.namespace}.{layer}.{name} does not exist")
-        return self.spark.read.parquet(version)
+        return read_version(self.spark, version)
 
     def write_version(self, df: DataFrame, layer: str, name: str,
                       partition_by: list[str] | None = None) -> str:
-        """Writes ``df`` as a new, not yet visible version; returns its path."""
+        """Writes ``df`` as a new, not yet visible version; returns its path.
+
+        With ``partition_by`` the version is laid out in one folder per value,
+        and its schema and column order are kept beside it so that reads give
+        back the same columns, in the same order and types.
+        """
         tdir = self.table_dir(layer, name)
         taken = [n for n in list_names(self.spark, tdir) if n.startswith("v")]
         seq = int(taken[-1][1:9]) + 1 if taken else 1
@@ -201,6 +231,9 @@ class Lake:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{tdir}/{version}")
+        if partition_by:
+            meta = {"schema": df.schema.json(), "partition_by": list(partition_by)}
+            write_text(self.spark, f"{tdir}/{version}{LAYOUT_SUFFIX}", json.dumps(meta))
         return f"{tdir}/{version}"
 
     def commit_version(self, path: str, layer: str, name: str) -> None:
