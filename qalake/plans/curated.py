@@ -134,12 +134,19 @@ def load_curated(spark: SparkSession, raw_dir: str, table: str,
     before the table is read, so analytics never see a stale table.  The stamp
     column is left out; analytics never depend on load time.
     """
+    lake = ensure_curated(spark, raw_dir, table, variant)
+    return lake.read(SILVER, table).drop(STAMP)
+
+
+def ensure_curated(spark: SparkSession, raw_dir: str, table: str, variant: str = "full"
+                   ) -> Lake:
+    """Curates (creates or upserts) a table unless it already holds the current raw files."""
     lake = curated_lake(spark, raw_dir, variant)
     sig = raw_signature(spark, raw_dir, table, variant)
     if not (lake.exists(SILVER, table) and path_exists(spark, _source_marker(lake, sig, table))):
         write_curated(lake, table, curated_in_flight(spark, raw_dir, table, variant))
         mark_curated_from(lake, raw_dir, table, variant, sig)
-    return lake.read(SILVER, table).drop(STAMP)
+    return lake
 
 
 # --- jobs: curate one table of the export into the lake ------------------

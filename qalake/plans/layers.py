@@ -28,8 +28,8 @@ from qalake.plans import gold
 from qalake.plans.curated import (
     SILVER,
     curate,
-    curated_in_flight,
     curated_lake,
+    ensure_curated,
     mark_curated_from,
     raw_for_curation,
     raw_signature,
@@ -335,6 +335,7 @@ def gold_layer(ctx: RunContext, variant: str) -> list[tuple]:
     tables = FULL_TABLES if variant == "full" else LIGHT_TABLES
     curated = {t: lake.read(SILVER, t).drop(STAMP) for t in tables}
     metrics = _full_metrics(curated) if variant == "full" else _light_metrics(curated)
+
     def refresh(name: str, result: DataFrame, keys: list[str], null_safe: bool) -> tuple:
         info = ctx.done(gold.GOLD, name)
         if info is not None:
@@ -353,14 +354,10 @@ def gold_layer(ctx: RunContext, variant: str) -> list[tuple]:
 
 
 def _ensure_silver(spark: SparkSession, raw_dir: str, variant: str) -> Lake:
-    lake = curated_lake(spark, raw_dir, variant)
-    tables = FULL_TABLES if variant == "full" else LIGHT_TABLES
-    for t in tables:
-        if not lake.exists(SILVER, t):
-            sig = raw_signature(spark, raw_dir, t, variant)
-            curate_into(lake, t, curated_in_flight(spark, raw_dir, t, variant))
-            mark_curated_from(lake, raw_dir, t, variant, sig)
-    return lake
+    """The variant's lake with every curated table holding the export's current files."""
+    for t in (FULL_TABLES if variant == "full" else LIGHT_TABLES):
+        ensure_curated(spark, raw_dir, t, variant)
+    return curated_lake(spark, raw_dir, variant)
 
 
 def gold_layer_full(spark: SparkSession, raw_dir: str) -> DataFrame:
