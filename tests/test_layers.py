@@ -192,3 +192,29 @@ def test_curated_tables_follow_changed_raw_files(spark, fresh_lake):
     newer = {r[0] for r in spark.read.parquet(os.path.join(bigger, "posts.parquet"))
              .select("id").collect()}
     assert later == first | newer
+
+
+def test_full_run_on_odd_tables_matches_sql_counts(spark, fresh_lake):
+    raw = os.path.join(data_root(), "odd")
+    report = {(r[0], r[1]): r[2] for r in layers.lakehouse_full_run(spark, raw).collect()}
+    con = duck(raw)
+
+    def n(sql):
+        return con.sql(f"SELECT count(*) FROM ({sql})").fetchall()[0][0]
+
+    for t, sql in (("posts", curated.CURATED_POSTS_SQL), ("votes", curated.CURATED_VOTES_SQL),
+                   ("comments", curated.CURATED_COMMENTS_SQL),
+                   ("posthistory", curated.CURATED_POSTHISTORY_SQL),
+                   ("users", curated.CURATED_USERS_SQL), ("badges", curated.CURATED_BADGES_SQL),
+                   ("postlinks", curated.CURATED_POSTLINKS_SQL)):
+        assert report[("silver", t)] == n(sql), t
+    for t, sql in (("post_counts_by_user", gold.POST_COUNTS_BY_USER_SQL),
+                   ("vote_stats_per_post", gold.VOTE_STATS_PER_POST_SQL),
+                   ("top_tags", gold.TOP_TAG_SETS_SQL),
+                   ("user_engagement", gold.USER_ENGAGEMENT_SQL),
+                   ("badges_summary", gold.BADGES_SUMMARY_SQL)):
+        assert report[("gold", t)] == n(sql), t
+    raw_rows = sum(v for (layer, _), v in report.items() if layer == "raw")
+    assert raw_rows == sum(n(f"SELECT * FROM {t}") for t in
+                           ("posts", "votes", "comments", "posthistory", "users", "badges",
+                            "postlinks"))
