@@ -125,3 +125,28 @@ def test_survivor_rule_and_input_order(spark):
     shuffled = df.orderBy(F.rand(7))
     got = keep_survivor(shuffled, ["id"], ["year", "s", "t"])
     assert sorted((tuple(r) for r in got.collect()), key=str) == sorted(expected, key=str)
+
+
+def _python_survivors(rows):
+    """Per id, the row first under (year, a, b) each descending with NULLs last."""
+    best = {}
+    for r in rows:
+        key = tuple((v is not None, v) for v in r[1:])
+        if r[0] not in best or key > best[r[0]][0]:
+            best[r[0]] = (key, r)
+    return sorted((v[1] for v in best.values()), key=str)
+
+
+row = st.tuples(st.one_of(st.none(), st.integers(0, 4)), st.sampled_from(["", "2019", "2020"]),
+                st.one_of(st.none(), st.integers(-2, 2)), st.one_of(st.none(), st.sampled_from(
+                    ["x", "y", "xy"])))
+
+
+@settings(max_examples=15, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(row, max_size=30), parts=st.integers(1, 5))
+def test_survivor_matches_rule_for_any_partitioning(spark, rows, parts):
+    df = spark.createDataFrame(rows, "id int, year string, a int, b string").repartition(parts)
+    got = sorted((tuple(r) for r in keep_survivor(df, ["id"], ["year", "a", "b"]).collect()),
+                 key=str)
+    assert got == _python_survivors(rows)
