@@ -153,14 +153,22 @@ def ensure_curated(spark: SparkSession, raw_dir: str, table: str, variant: str =
 
 def silver_table_job(spark: SparkSession, raw_dir: str, table: str,
                      variant: str = "full") -> DataFrame:
-    """Curates one raw table into the lake and returns the curated table."""
-    lake = curated_lake(spark, raw_dir, variant)
-    sig = raw_signature(spark, raw_dir, table, variant)
-    write_curated(lake, table, curated_in_flight(spark, raw_dir, table, variant))
-    mark_curated_from(lake, raw_dir, table, variant, sig)
+    """Curates one raw table into the lake and returns the curated table.
+
+    Files already absorbed are not upserted again: that upsert would change
+    nothing, and skipping it keeps reruns from writing another full version.
+    """
+    lake = ensure_curated(spark, raw_dir, table, variant)
     return lake.read(SILVER, table)
 
 
+def absorbed_current_files(spark: SparkSession, lake: Lake, raw_dir: str, table: str,
+                           variant: str = "full") -> bool:
+    """Whether a curated table already holds the current raw files of its table."""
+    sig = raw_signature(spark, raw_dir, table, variant)
+    return lake.exists(SILVER, table) and path_exists(spark, _source_marker(lake, sig, table))
+
+
 def silver_posts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Curated posts: one row per post id with its file year and load stamp."""
     return silver_table_job(spark, raw_dir, "posts")

@@ -16,6 +16,8 @@ tenth of all votes) costs one partial row per task, not a skewed task.
 
 from __future__ import annotations
 
+import hashlib
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +25,11 @@ from pyspark.sql import functions as F
 
 from qalake.functions.columns import digits_to_long, month_name_es, tag_tokens, utc_month
 from qalake.operators.merge import STAMP, apply_resolution, resolve_merge_keys, upsert
-from qalake.plans.curated import CURATED_CTES_SQL, curated_lake, load_curated
-from qalake.sources.storage import Lake
+from qalake.plans.curated import SILVER, CURATED_CTES_SQL, curated_lake, load_curated
+from qalake.sources.storage import Lake, path_exists, read_text, write_text
 
 GOLD = "gold"
+RESULTS = "results"
 TOP_K = 1000
 
 
@@ -198,9 +201,55 @@ def merge_metric(lake: Lake, name: str, result: DataFrame, keys: Sequence[str],
     return lake.write(upsert(target, source, res.keys, null_safe=null_safe), GOLD, name)
 
 
+def inputs_signature(lake: Lake, tables: Sequence[str]) -> str:
+    """Fingerprint of the curated table versions a metric is computed from."""
+    versions = "|".join(f"{t}={lake.current_version(SILVER, t)}" for t in sorted(tables))
+    return hashlib.sha1(versions.encode("utf-8")).hexdigest()[:16]
+
+
+def _metric_marker(lake: Lake, name: str, sig: str) -> str:
+    return f"{lake.table_dir(GOLD, name)}/_sources/{sig}"
+
+
+def merged_from(lake: Lake, name: str, sig: str) -> dict | None:
+    """What a merge from these inputs recorded, if the metric table already has it."""
+    if not lake.exists(GOLD, name):
+        return None
+    text = read_text(lake.spark, _metric_marker(lake, name, sig))
+    return json.loads(text) if text else None
+
+
+def record_merged_from(lake: Lake, name: str, sig: str, rows: int) -> None:
+    marker = _metric_marker(lake, name, sig)
+    if not path_exists(lake.spark, marker):
+        write_text(lake.spark, marker, json.dumps({"rows": int(rows)}))
+
+
+def publish_metric(lake: Lake, name: str, result: DataFrame, keys: Sequence[str],
+                   inputs: Sequence[str], null_safe: bool = False) -> int:
+    """Merges a new metric result into its table; returns the result's rows.
+
+    The result is written once as a staged version, counted from the stored
+    files and merged from there, so it is computed once.  A metric is a fixed
+    function of its curated inputs: when the table already holds a merge from
+    the same input versions, merging again would change nothing, so it is
+    skipped and reruns write no new versions.
+    """
+    sig = inputs_signature(lake, inputs)
+    done = merged_from(lake, name, sig)
+    if done is not None:
+        return int(done["rows"])
+    staged = lake.write_version(result, RESULTS, name)
+    fresh = lake.spark.read.parquet(staged)
+    rows = fresh.count()
+    merge_metric(lake, name, fresh, keys, null_safe=null_safe)
+    record_merged_from(lake, name, sig, rows)
+    return rows
+
+
 def _publish(lake: Lake, name: str, result: DataFrame, keys: Sequence[str],
-             null_safe: bool = False) -> DataFrame:
-    merge_metric(lake, name, result, keys, null_safe=null_safe)
+             inputs: Sequence[str], null_safe: bool = False) -> DataFrame:
+    publish_metric(lake, name, result, keys, inputs, null_safe)
     return lake.read(GOLD, name).select(*result.columns)
 
 
@@ -210,57 +259,60 @@ def post_counts_by_user_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Full variant: per owner post counts since 2020, merged on id."""
     posts = load_curated(spark, raw_dir, "posts")
     return _publish(curated_lake(spark, raw_dir), "post_counts_by_user",
-                    post_counts_by_user(posts_since_year(posts)), ["id"])
+                    post_counts_by_user(posts_since_year(posts)), ["id"], ["posts"])
 
 
 def post_counts_by_user_light_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Light variant: per owner post counts of 2021, merged on id."""
     posts = load_curated(spark, raw_dir, "posts", "light")
     return _publish(curated_lake(spark, raw_dir, "light"), "post_counts_by_user",
-                    post_counts_by_user(posts_in_year(posts)), ["id"])
+                    post_counts_by_user(posts_in_year(posts)), ["id"], ["posts"])
 
 
 def vote_stats_per_post_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     votes = load_curated(spark, raw_dir, "votes")
     return _publish(curated_lake(spark, raw_dir), "vote_stats_per_post",
-                    vote_stats_per_post(votes), ["post_id"])
+                    vote_stats_per_post(votes), ["post_id"], ["votes"])
 
 
 def top_tag_sets_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     posts = load_curated(spark, raw_dir, "posts")
-    return _publish(curated_lake(spark, raw_dir), "top_tags", top_tag_sets(posts), ["tag"])
+    return _publish(curated_lake(spark, raw_dir), "top_tags", top_tag_sets(posts), ["tag"],
+                    ["posts"])
 
 
 def top_tags_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     posts = load_curated(spark, raw_dir, "posts", "light")
-    return _publish(curated_lake(spark, raw_dir, "light"), "top_tags", top_tags(posts), ["tag"])
+    return _publish(curated_lake(spark, raw_dir, "light"), "top_tags", top_tags(posts), ["tag"],
+                    ["posts"])
 
 
 def user_engagement_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     t = {n: load_curated(spark, raw_dir, n)
          for n in ("users", "posts", "comments", "votes", "badges")}
     result = user_engagement(t["users"], t["posts"], t["comments"], t["votes"], t["badges"])
-    return _publish(curated_lake(spark, raw_dir), "user_engagement", result, ["id"])
+    return _publish(curated_lake(spark, raw_dir), "user_engagement", result, ["id"],
+                    ["users", "posts", "comments", "votes", "badges"])
 
 
 def user_activity_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     posts = load_curated(spark, raw_dir, "posts", "light")
     votes = load_curated(spark, raw_dir, "votes", "light")
     return _publish(curated_lake(spark, raw_dir, "light"), "user_engagement",
-                    user_activity(posts, votes), ["id"], null_safe=True)
+                    user_activity(posts, votes), ["id"], ["posts", "votes"], null_safe=True)
 
 
 def badges_summary_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     badges = load_curated(spark, raw_dir, "badges")
     return _publish(curated_lake(spark, raw_dir), "badges_summary", badges_summary(badges),
-                    ["user_id", "name"])
+                    ["user_id", "name"], ["badges"])
 
 
 def trending_topics_by_month_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     posts = load_curated(spark, raw_dir, "posts", "light")
     result = trending_topics_by_month(posts)
     out = _publish(curated_lake(spark, raw_dir, "light"), "trending_topics_by_month", result,
-                   ["month", "tag"])
+                   ["month", "tag"], ["posts"])
     return out.orderBy(F.asc("month"), F.desc("question_count"), F.asc("tag"))
 
 

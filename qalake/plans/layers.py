@@ -27,6 +27,7 @@ from qalake.operators.merge import STAMP, upsert
 from qalake.plans import gold
 from qalake.plans.curated import (
     SILVER,
+    absorbed_current_files,
     curate,
     curated_lake,
     ensure_curated,
@@ -55,7 +56,6 @@ from qalake.sources.storage import (
 )
 
 RAW = "raw"
-RESULTS = "results"
 # Independent tables of one stage written at the same time.
 PARALLEL_TABLES = 4
 LIGHT_TABLES = ("posts", "votes")
@@ -240,15 +240,20 @@ def curate_into(lake: Lake, name: str, source: DataFrame) -> int:
 
 
 def silver_layer(ctx: RunContext, sources: dict[str, Callable[[], DataFrame]],
-                 absorbed: Callable[[str], None] | None = None) -> list[tuple]:
+                 absorbed: Callable[[str], None] | None = None,
+                 current: Callable[[str], bool] | None = None) -> list[tuple]:
     """Curates each table in turn; the first failure stops the layer.
 
-    ``absorbed`` is told each table whose current raw files are now curated.
+    ``absorbed`` is told each table whose current raw files are now curated;
+    tables for which ``current`` says so already are not upserted again.
     """
     out = []
     for name, make in sources.items():
         info = ctx.done(SILVER, name)
-        if info is None:
+        if info is None and current is not None and current(name):
+            rows = _table_rows(ctx.lake, SILVER, name)
+            ctx.finish(SILVER, name, rows)
+        elif info is None:
             try:
                 rows = curate_into(ctx.lake, name, curate(make()))
             except Exception as e:
@@ -284,7 +289,8 @@ def silver_layer_full(spark: SparkSession, raw_dir: str) -> DataFrame:
     lake = curated_lake(spark, raw_dir, "full")
     ctx = RunContext(lake, f"adhoc-{uuid.uuid4().hex}")
     rows = silver_layer(ctx, _export_sources(spark, raw_dir, "full"),
-                        _absorbed(lake, raw_dir, "full"))
+                        _absorbed(lake, raw_dir, "full"),
+                        lambda t: absorbed_current_files(spark, lake, raw_dir, t, "full"))
     return _report(spark, rows, "table_name string, rows bigint")
 
 
@@ -293,58 +299,64 @@ def silver_layer_light(spark: SparkSession, raw_dir: str) -> DataFrame:
     lake = curated_lake(spark, raw_dir, "light")
     ctx = RunContext(lake, f"adhoc-{uuid.uuid4().hex}")
     rows = silver_layer(ctx, _export_sources(spark, raw_dir, "light"),
-                        _absorbed(lake, raw_dir, "light"))
+                        _absorbed(lake, raw_dir, "light"),
+                        lambda t: absorbed_current_files(spark, lake, raw_dir, t, "light"))
     return _report(spark, rows, "table_name string, rows bigint")
 
 
 # --- metric layer --------------------------------------------------------------
 
-def _full_metrics(c: dict[str, DataFrame]) -> list[tuple[str, DataFrame, list[str], bool]]:
+Metric = tuple[str, DataFrame, list[str], list[str], bool]
+
+
+def _full_metrics(c: dict[str, DataFrame]) -> list[Metric]:
+    """(table, result, keys, curated inputs, null-safe keys) of the full variant."""
     posts = c["posts"]
     return [
         ("post_counts_by_user", gold.post_counts_by_user(gold.posts_since_year(posts)), ["id"],
+         ["posts"], False),
+        ("vote_stats_per_post", gold.vote_stats_per_post(c["votes"]), ["post_id"], ["votes"],
          False),
-        ("vote_stats_per_post", gold.vote_stats_per_post(c["votes"]), ["post_id"], False),
-        ("top_tags", gold.top_tag_sets(posts), ["tag"], False),
+        ("top_tags", gold.top_tag_sets(posts), ["tag"], ["posts"], False),
         ("user_engagement", gold.user_engagement(c["users"], posts, c["comments"], c["votes"],
-                                                 c["badges"]), ["id"], False),
-        ("badges_summary", gold.badges_summary(c["badges"]), ["user_id", "name"], False),
+                                                 c["badges"]), ["id"],
+         ["users", "posts", "comments", "votes", "badges"], False),
+        ("badges_summary", gold.badges_summary(c["badges"]), ["user_id", "name"], ["badges"],
+         False),
     ]
 
 
-def _light_metrics(c: dict[str, DataFrame]) -> list[tuple[str, DataFrame, list[str], bool]]:
+def _light_metrics(c: dict[str, DataFrame]) -> list[Metric]:
+    """(table, result, keys, curated inputs, null-safe keys) of the light variant."""
     posts, votes = c["posts"], c["votes"]
     return [
         ("post_counts_by_user", gold.post_counts_by_user(gold.posts_in_year(posts)), ["id"],
-         False),
-        ("top_tags", gold.top_tags(posts), ["tag"], False),
-        ("user_engagement", gold.user_activity(posts, votes), ["id"], True),
+         ["posts"], False),
+        ("top_tags", gold.top_tags(posts), ["tag"], ["posts"], False),
+        ("user_engagement", gold.user_activity(posts, votes), ["id"], ["posts", "votes"], True),
         ("trending_topics_by_month", gold.trending_topics_by_month(posts), ["month", "tag"],
-         False),
+         ["posts"], False),
     ]
 
 
 def gold_layer(ctx: RunContext, variant: str) -> list[tuple]:
     """Computes each metric once from the curated tables and merges it into its table.
 
-    Each new result is first written as a staged version: its size is then a
-    count of stored rows, and the merge reads the stored result instead of
-    computing the metric a second time.
+    See :func:`qalake.plans.gold.publish_metric`: results are staged, counted
+    from their files and merged, and merges from unchanged inputs are skipped.
     """
     lake = ctx.lake
     tables = FULL_TABLES if variant == "full" else LIGHT_TABLES
     curated = {t: lake.read(SILVER, t).drop(STAMP) for t in tables}
     metrics = _full_metrics(curated) if variant == "full" else _light_metrics(curated)
 
-    def refresh(name: str, result: DataFrame, keys: list[str], null_safe: bool) -> tuple:
+    def refresh(name: str, result: DataFrame, keys: list[str], inputs: list[str],
+                null_safe: bool) -> tuple:
         info = ctx.done(gold.GOLD, name)
         if info is not None:
             return name, info["rows"]
         try:
-            staged = lake.write_version(result, RESULTS, name)
-            fresh = lake.spark.read.parquet(staged)
-            rows = fresh.count()
-            gold.merge_metric(lake, name, fresh, keys, null_safe=null_safe)
+            rows = gold.publish_metric(lake, name, result, keys, inputs, null_safe)
         except Exception as e:
             raise StageFailed(f"refreshing {name} failed: {e}") from e
         ctx.finish(gold.GOLD, name, rows)
@@ -417,10 +429,9 @@ def run_lakehouse(spark: SparkSession, raw_dir: str, variant: str = "full",
     else:
         datasets = raw_done["datasets"]
     report += [("raw", d, ctx.done(RAW, d)["rows"]) for d in datasets]
-    absorbed = _absorbed(lake, raw_dir, variant) if lake.root == curated_lake(
-        spark, raw_dir, variant).root else None
-    report += [("silver", n, r) for n, r in silver_layer(ctx, _landed_sources(lake, variant),
-                                                        absorbed)]
+    report += [("silver", n, r) for n, r in silver_layer(
+        ctx, _landed_sources(lake, variant), _absorbed(lake, raw_dir, variant),
+        lambda t: absorbed_current_files(spark, lake, raw_dir, t, variant))]
     report += [("gold", n, r) for n, r in gold_layer(ctx, variant)]
     return _report(spark, report, "layer string, table_name string, rows bigint")
 

@@ -218,3 +218,26 @@ def test_full_run_on_odd_tables_matches_sql_counts(spark, fresh_lake):
     assert raw_rows == sum(n(f"SELECT * FROM {t}") for t in
                            ("posts", "votes", "comments", "posthistory", "users", "badges",
                             "postlinks"))
+
+
+def test_reruns_over_unchanged_input_write_no_new_versions(spark, small, fresh_lake):
+    from qalake.sources.storage import list_names
+    lake = curated.curated_lake(spark, small)
+
+    def versions():
+        out = {}
+        for layer in ("silver", "gold"):
+            for t in lake.tables(layer):
+                out[(layer, t)] = [n for n in list_names(spark, lake.table_dir(layer, t))
+                                   if n.startswith("v") and not n.endswith(".json")]
+        return out
+
+    first = _rows(gold.post_counts_by_user_job(spark, small))
+    layers.silver_layer_full(spark, small)
+    report = _rows(layers.gold_layer_full(spark, small))
+    before = versions()
+    assert _rows(gold.post_counts_by_user_job(spark, small)) == first
+    curated.silver_posts(spark, small)
+    assert _rows(layers.silver_layer_full(spark, small))
+    assert _rows(layers.gold_layer_full(spark, small)) == report
+    assert versions() == before
