@@ -18,10 +18,10 @@ def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=lambda r: tuple(map(str, r)))
 
 
-@pytest.fixture(scope="module")
-def arriving(spark):
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def arriving(spark, request):
     """An export folder whose tables arrive as four files each; two are there at first."""
-    src = os.path.join(data_root(), "sf0.01")
+    src = os.path.join(data_root(), request.param)
     root = tempfile.mkdtemp(prefix="qalake-stream-")
     later = {}
     for table in ("votes", "comments", "posts", "posthistory"):
