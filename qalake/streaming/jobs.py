@@ -212,8 +212,8 @@ def hot_post_vote_alerts(spark: SparkSession, raw_dir: str,
     """
     log = _run(spark, raw_dir, "votes", "hot_post_alerts", _alerts_handler,
                max_files_per_trigger)
-    pd_ = log.read("post_days").filter(F.col("votes") >= ALERT_THRESHOLD)
-    return pd_.select("post_id", "day", "votes",
+    hot = log.read("post_days").filter(F.col("votes") >= ALERT_THRESHOLD)
+    return hot.select("post_id", "day", "votes",
                       (F.col("downvotes") / F.col("votes")).alias("downvote_share"))
 
 
