@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qalake.functions.columns import distinct_tag_tokens, utc_year, year_from_path
+from qalake.operators.dedup import keep_survivor
 from qalake.plans import gold
 from qalake.plans.curated import (
     CURATED_CTES_SQL,
@@ -400,3 +401,54 @@ BADGE_NAME_VARIANTS_SQL = CURATED_CTES_SQL + """
 f AS (SELECT name_key, count(*) AS names FROM b GROUP BY 1 HAVING count(*) > 1)
 SELECT b.name_key, b.name, b.awards, b.users, f.names FROM b JOIN f USING (name_key)
 """
+
+
+# --- corrections across years ----------------------------------------------------
+
+def correction_report(raw_posts: DataFrame) -> DataFrame:
+    """Posts that arrive again in a later year's file, and how many came back changed.
+
+    Per (first file year, last file year) of an id seen in two or more dated
+    years: ids, corrected (the last year's row differs from the first year's
+    in some column), and the mean score change over ids with both scores.
+    Each id's year rows are reduced by the curation rule first, so repeated
+    copies in one file year count once.
+    """
+    rows = with_file_year(raw_posts).drop("src_file").filter(F.col("year") != "")
+    cols = [c for c in rows.columns if c not in ("id", "year")]
+    per_year = keep_survivor(rows, ["id", "year"], cols)
+    packed = F.struct(*[F.col(f"`{c}`") for c in cols])
+    spans = (per_year.groupBy("id")
+             .agg(F.min("year").alias("first_year"), F.max("year").alias("last_year"),
+                  F.min_by(packed, "year").alias("first"), F.max_by(packed, "year").alias("last"))
+             .filter(F.col("first_year") != F.col("last_year")))
+    change = (F.col("last.score") - F.col("first.score")).cast("double")
+    return (spans.groupBy("first_year", "last_year")
+            .agg(F.count(F.lit(1)).alias("ids"),
+                 F.count_if(~F.col("first").eqNullSafe(F.col("last"))).alias("corrected"),
+                 F.avg(change).alias("avg_score_change")))
+
+
+def correction_report_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return correction_report(read_export(spark, raw_dir, "posts"))
+
+
+def _correction_sql() -> str:
+    cols = [n for n, _ in RAW_SCHEMAS["posts"] if n not in ("id", "src_file")]
+    order = ", ".join(f'"{c}" DESC NULLS LAST' for c in cols)
+    packed = "{" + ", ".join(f"'{c}': \"{c}\"" for c in cols) + "}"
+    return f"""
+WITH r AS (SELECT *, regexp_extract(src_file, '_(\\d+)/[^/]*$', 1) AS year FROM posts),
+y AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id, year ORDER BY {order}) AS rn
+                     FROM r WHERE year <> '') q WHERE rn = 1),
+s AS (SELECT id, min(year) AS first_year, max(year) AS last_year,
+             arg_min({packed}, year) AS f, arg_max({packed}, year) AS l
+      FROM y GROUP BY id HAVING min(year) <> max(year))
+SELECT first_year, last_year, count(*) AS ids,
+       CAST(sum(CASE WHEN f IS DISTINCT FROM l THEN 1 ELSE 0 END) AS BIGINT) AS corrected,
+       avg(CAST(l.score - f.score AS DOUBLE)) AS avg_score_change
+FROM s GROUP BY 1, 2
+"""
+
+
+CORRECTION_REPORT_SQL = _correction_sql()

@@ -37,6 +37,7 @@ CASES = {
     "tag_spelling_variants": (quality.tag_spelling_variants_job,
                               quality.TAG_SPELLING_VARIANTS_SQL),
     "badge_name_variants": (quality.badge_name_variants_job, quality.BADGE_NAME_VARIANTS_SQL),
+    "correction_report": (quality.correction_report_job, quality.CORRECTION_REPORT_SQL),
 }
 for _name in dir(analytics):
     if _name.endswith("_SQL") and hasattr(analytics, f"{_name[:-4].lower()}_job"):
