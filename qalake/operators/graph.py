@@ -26,34 +26,40 @@ def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFram
                          ).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Component of every vertex, named by its smallest vertex id: (id, component).
 
-    Min-label propagation with pointer jumping: each round a vertex takes the
-    smallest label among itself and its neighbours, then the label of its
-    label.  Labels are vertex ids of the same component that never increase,
-    so at the fixed point every vertex carries its component's minimum; the
-    jump makes long chains converge in logarithmically many rounds.
+    Alternates two ways of rewiring until nothing changes.  The large star links a
+    vertex's larger neighbours to its smallest one, the small star its smaller
+    neighbours and itself.  Both keep components whole, and the number of rounds grows
+    with the logarithm of the component's size, for chains too.
     """
-    e = _cut(undirected(edges))
-    labels = _cut(e.select(F.col("src").alias("id")).distinct()
-                  .withColumn("label", F.col("id")))
-    for _ in range(max_rounds):
-        offers = (e.join(labels.withColumnRenamed("id", "src"), "src")
-                  .select(F.col("dst").alias("id"), "label"))
-        spread = labels.unionByName(offers).groupBy("id").agg(F.min("label").alias("label"))
-        jumped = (spread.alias("a")
-                  .join(spread.alias("b"), F.col("a.label") == F.col("b.id"), "left")
-                  .select(F.col("a.id").alias("id"),
-                          F.least(F.col("a.label"),
-                                  F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label")))
-        new = _cut(jumped)
-        changed = (new.alias("n").join(labels.alias("o"), "id")
-                   .filter(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = new
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    pairs = edges.select(F.col("src").cast("long"), F.col("dst").cast("long"))
+    pairs = pairs.filter(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    vertices = _cut(pairs.select(F.explode(F.array("src", "dst")).alias("id")).distinct())
+    links = _cut(_downwards(pairs.select(F.greatest("src", "dst").alias("u"),
+                                         F.least("src", "dst").alias("v"))))
+    state = None
+    while True:
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
+        large = _downwards(both.filter(F.col("v") > F.col("u")).join(least, "u")
+                           .select(F.col("v").alias("u"), F.col("m").alias("v")))
+        large = _cut(large)
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        links = _cut(_downwards(small.unionByName(least.select("u", F.col("m").alias("v")))))
+        new = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if new == state:
+            break
+        state = new
+    return (vertices.join(links.withColumnRenamed("u", "id"), "id", "left")
+            .select("id", F.coalesce("v", "id").alias("component")))
+
+
+def _downwards(links: DataFrame) -> DataFrame:
+    """Each link from a larger to a smaller vertex once; links to oneself go."""
+    return links.filter(F.col("u") > F.col("v")).distinct()
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5,
