@@ -7,10 +7,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qalake.llm import contamination, quality, simhash, tokens
+from qalake.llm import contamination, credentials, quality, simhash, tokens
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,3 +53,20 @@ def quality_votes(spark: SparkSession, folder: str) -> DataFrame:
                 "base_failed"]
     return scored.select("doc_id", *[f"quality.{m}" for m in measures],
                          quality.keeps(F.col("quality")).alias("kept"), "quality.p_good")
+
+
+def credential_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how many credentials of each known form it holds, and where all are."""
+    found = credentials.find_credentials(table(spark, folder, "documents"))
+    known = F.filter("spans", lambda s: s.kind != "random")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", s.kind, s.start.cast("string"), s.stop.cast("string"))), ",")
+
+    return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in credentials.FORMS],
+                        F.sha2(listed(known), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
