@@ -10,7 +10,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qalake.llm import contamination, credentials, quality, simhash, tokens
+from qalake.llm import (
+    contamination,
+    credentials,
+    html_text,
+    language_model,
+    licenses,
+    lines,
+    mixture,
+    quality,
+    simhash,
+    tokens,
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -70,3 +81,40 @@ def credential_spans(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in credentials.FORMS],
                         F.sha2(listed(known), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the licence passages in it and the licence that fits best."""
+    found = licenses.find_licenses(table(spark, folder, "documents"))
+    best = F.array_max(F.transform("licenses", lambda f: F.struct(f.dice, f.license)))
+    return found.select("doc_id", "licenses", best.license.alias("license"), best.dice.alias("dice"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its number of lines and the places of those that repeat earlier ones."""
+    return lines.count_repeated_lines(table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per web page, the main text without menus, adverts and the like."""
+    pages = table(spark, folder, "pages")
+    return pages.select("page_id", "url", html_text.main_text_column(F.col("html")).alias("text")
+                        ).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def mixture_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its chance of being sampled for the mixture, and whether it was."""
+    mixed = mixture.mix_documents(table(spark, folder, "documents"))
+    return mixed.select("doc_id", "source", "lang", "mix.*")
+
+
+def likeness_to_good_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its losses under a model of documents labelled good and one of all.
+
+    The lower ``difference`` is, the more a document reads like good ones.
+    """
+    docs = table(spark, folder, "documents")
+    good = table(spark, folder, "labels").filter("quality = 1 and toxic = 0").select("doc_id")
+    scored = docs.select("doc_id", language_model.loss_difference(docs, good).alias("loss"))
+    return scored.select("doc_id", "loss.*", (F.col("loss.target_loss") - F.col(
+        "loss.background_loss")).alias("difference"))
