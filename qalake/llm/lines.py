@@ -26,12 +26,12 @@ CLASS_BITS = 57
 
 def words_of(line: Column) -> Column:
     """The different words of a line, in lower case."""
-    return F.array_distinct(F.filter(F.split(F.lower(line), r"\s+"), lambda w: w != ""))
+    return F.array_distinct(F.split(F.btrim(F.lower(line), F.lit(" \t\r\f\v")), r"\s+"))
 
 
 def is_long(line: Column) -> Column:
     """Whether a line has enough words for its repetition to mean anything."""
-    return F.regexp_count(line, F.lit(r"\S+")) >= MIN_WORDS
+    return line.rlike(rf"^\s*(?:\S+\s+){{{MIN_WORDS - 1}}}\S")
 
 
 def long_lines(docs: DataFrame, text: str, key: str) -> DataFrame:
@@ -127,7 +127,10 @@ def lines_to_keep(docs: DataFrame, text: str = "text", key: str = "doc_id",
     firsts = lines.groupBy("line").agg(F.min("place").alias("place"))
     pairs = cut(candidate_pairs(firsts, classes, similarity))
     again = similar_to_earlier(pairs, lines, similarity)
-    kept = firsts.select("place").join(again, "place", "left_anti").select("place.*")
+    # Equal lines once more, by 128 bits of hashes: their texts needn't be shuffled again.
+    first = lines.groupBy(F.xxhash64("line").alias("h"), F.xxhash64(F.reverse("line")).alias("r")
+                          ).agg(F.min("place").alias("place"))
+    kept = first.select("place").join(again, "place", "left_anti").select("place.*")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("at") % 64)
     return (kept.groupBy("doc", F.floor(F.col("at") / 64).cast("int").alias("block"))
             .agg(F.bit_or(bit).alias("bits")).groupBy("doc")

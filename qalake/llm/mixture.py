@@ -134,7 +134,7 @@ def mix_documents(docs: DataFrame, text: str = "text", key: str = "doc_id",
     given = targets or {}
     goals = {c: given[c] if c in given else cut(tempered_targets(cells, c, exponent))
              for c in CELL}
-    raked = rake(cells, goals)
+    raked = rake(cells, goals, tolerance=0.01)
     budget = share * (cells.agg(F.sum("tokens")).first()[0] or 0)
     chance = F.least(F.lit(1.0), F.col("weight") * calibrate(raked, budget))
     odds = raked.select(F.struct(*CELL).alias("cell"), chance.alias("chance"))
