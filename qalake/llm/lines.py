@@ -25,8 +25,9 @@ CLASS_BITS = 57
 
 
 def words_of(line: Column) -> Column:
-    """The different words of a line, in lower case."""
-    return F.array_distinct(F.split(F.btrim(F.lower(line), F.lit(" \t\r\f\v")), r"\s+"))
+    """The different words of a line in lower case, as 64-bit hashes."""
+    words = F.split(F.btrim(F.lower(line), F.lit(" \t\r\f\v")), r"\s+")
+    return F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))
 
 
 def is_long(line: Column) -> Column:
@@ -44,7 +45,7 @@ def long_lines(docs: DataFrame, text: str, key: str) -> DataFrame:
 
 def frequency_classes(lines: DataFrame) -> bytes:
     """For each bucket of words, one byte that grows with the logarithm of their frequency."""
-    bucket = F.pmod(F.xxhash64("word"), F.lit(BUCKETS))
+    bucket = F.col("word").bitwiseAND(F.lit(BUCKETS - 1))
     counts = (lines.select(F.explode(words_of(F.col("line"))).alias("word"))
               .groupBy(bucket.alias("id")).count())
     level = F.coalesce(F.floor(F.log2("count")) + 1, F.lit(0)).cast("int")
@@ -59,9 +60,8 @@ def rare_first(words: Column, classes: bytes) -> Column:
     """Numbers of the words, rare words first; equal words have equal numbers."""
     table = F.lit(bytearray(classes))
 
-    def number(word: Column) -> Column:
-        code = F.xxhash64(word)
-        at = F.pmod(code, F.lit(BUCKETS)).cast("int")
+    def number(code: Column) -> Column:
+        at = code.bitwiseAND(F.lit(BUCKETS - 1)).cast("int")
         level = F.ascii(F.substring(table, at + 1, F.lit(1)).cast("string")) - 48
         return F.shiftleft(level.cast("long"), CLASS_BITS).bitwiseOR(
             F.shiftrightunsigned(code, 64 - CLASS_BITS))
@@ -102,17 +102,28 @@ def candidate_pairs(firsts: DataFrame, classes: bytes, similarity: float) -> Dat
 
 
 def similar_to_earlier(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """The later places of the pairs whose lines are similar by their whole word sets."""
+    """The later places of the pairs whose lines are similar by their whole word sets.
+
+    Each line is compared with its earliest partner first.  In a group of versions of one
+    line that settles nearly all, and only the others are compared with all their partners.
+    """
     places = cut(pairs.select(F.explode(F.array("a", "b")).alias("place")).distinct())
     # A million places take some 50 MB; beyond that, the lines are shuffled.
     few = places.count() <= 1_000_000
     sets = cut(lines.join(F.broadcast(places) if few else places, "place", "left_semi")
-               .select("place", F.transform(words_of(F.col("line")), lambda w: F.xxhash64(w)).alias("words")))
-    joined = (pairs.join(sets.select(F.col("place").alias("a"), F.col("words").alias("wa")), "a")
-              .join(sets.select(F.col("place").alias("b"), F.col("words").alias("wb")), "b"))
-    common = F.size(F.array_intersect("wa", "wb"))
-    alike = common >= similarity * (F.size("wa") + F.size("wb") - common) - 1e-9
-    return joined.filter(alike).select(F.col("b").alias("place")).distinct()
+               .select("place", words_of(F.col("line")).alias("words")))
+
+    def alike(some: DataFrame) -> DataFrame:
+        joined = (some.join(sets.select(F.col("place").alias("a"), F.col("words").alias("wa")), "a")
+                  .join(sets.select(F.col("place").alias("b"), F.col("words").alias("wb")), "b"))
+        common = F.size(F.array_intersect("wa", "wb"))
+        union = F.size("wa") + F.size("wb") - common
+        return joined.filter(common >= similarity * union - 1e-9).select(
+            F.col("b").alias("place")).distinct()
+
+    settled = cut(alike(pairs.groupBy("b").agg(F.min("a").alias("a"))))
+    open_ = pairs.join(settled, F.col("b") == F.col("place"), "left_anti")
+    return settled.unionByName(alike(open_))
 
 
 def lines_to_keep(docs: DataFrame, text: str = "text", key: str = "doc_id",
