@@ -101,19 +101,24 @@ def candidate_pairs(firsts: DataFrame, classes: bytes, similarity: float) -> Dat
     return pairs.select(F.col("a.place").alias("a"), F.col("b.place").alias("b")).distinct()
 
 
+def _at_places_of(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows whose place is in one of the pairs."""
+    places = cut(pairs.select(F.explode(F.array("a", "b")).alias("place")).distinct())
+    # A million places take some 50 MB; beyond that, the rows are shuffled.
+    few = places.count() <= 1_000_000
+    return rows.join(F.broadcast(places) if few else places, "place", "left_semi")
+
+
 def similar_to_earlier(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """The later places of the pairs whose lines are similar by their whole word sets.
 
     Each line is compared with its earliest partner first.  In a group of versions of one
     line that settles nearly all, and only the others are compared with all their partners.
     """
-    places = cut(pairs.select(F.explode(F.array("a", "b")).alias("place")).distinct())
-    # A million places take some 50 MB; beyond that, the lines are shuffled.
-    few = places.count() <= 1_000_000
-    sets = cut(lines.join(F.broadcast(places) if few else places, "place", "left_semi")
-               .select("place", words_of(F.col("line")).alias("words")))
+    sets = cut(_at_places_of(pairs, lines).select(
+        "place", F.transform(words_of(F.col("line")), lambda w: w.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")).alias("words")))
 
-    def alike(some: DataFrame) -> DataFrame:
+    def alike(some: DataFrame, sets: DataFrame) -> DataFrame:
         joined = (some.join(sets.select(F.col("place").alias("a"), F.col("words").alias("wa")), "a")
                   .join(sets.select(F.col("place").alias("b"), F.col("words").alias("wb")), "b"))
         common = F.size(F.array_intersect("wa", "wb"))
@@ -121,9 +126,9 @@ def similar_to_earlier(pairs: DataFrame, lines: DataFrame, similarity: float) ->
         return joined.filter(common >= similarity * union - 1e-9).select(
             F.col("b").alias("place")).distinct()
 
-    settled = cut(alike(pairs.groupBy("b").agg(F.min("a").alias("a"))))
-    open_ = pairs.join(settled, F.col("b") == F.col("place"), "left_anti")
-    return settled.unionByName(alike(open_))
+    settled = cut(alike(pairs.groupBy("b").agg(F.min("a").alias("a")), sets))
+    open_ = cut(pairs.join(settled, F.col("b") == F.col("place"), "left_anti"))
+    return settled.unionByName(alike(open_, _at_places_of(open_, sets)))
 
 
 def lines_to_keep(docs: DataFrame, text: str = "text", key: str = "doc_id",
