@@ -10,7 +10,6 @@ switch from the old version to the new one in one step.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -20,90 +19,27 @@ STAMP = "load_date"
 _IN_SOURCE = "__in_source"
 _IN_TARGET = "__in_target"
 
-# Names under which a user key may appear, in the order key resolution tries them.
-USER_KEY_ALIASES = ("owner_user_id", "user_id", "owner_id")
+# Other names under which a source may deliver a key of the target.
+KEY_SPELLINGS = {"id": ("owner_user_id", "user_id")}
 
 
 class MergeError(ValueError):
     """A merge that cannot be carried out as asked."""
 
 
-@dataclass
-class KeyResolution:
-    """How requested merge keys were matched to source columns."""
+def with_target_keys(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``source`` with its key columns named as in the target.
 
-    keys: list[str]
-    renames: dict[str, str] = field(default_factory=dict)
-    rules: dict[str, int] = field(default_factory=dict)
-
-
-def resolve_merge_keys(source_cols: Sequence[str], target_cols: Sequence[str],
-                       keys: Sequence[str], strict: bool = False) -> KeyResolution:
-    """Reconciles merge-key names between a source and its target table.
-
-    Each requested key takes the first rule that fits:
-
-    1. the key is a column of both sides;
-    2. the source has ``id``: it is renamed to the first of owner_user_id,
-       user_id, owner_id that the target has and the source lacks;
-    3. the key is ``id``, the target has ``id`` and the source has
-       ``owner_user_id``: that column is renamed to ``id``;
-    4. the first source column also in the target whose name contains the key;
-    5. the key is in the target: the first other source column named id,
-       user_id, owner_user_id or owner_id is renamed to it;
-    6. otherwise the merge fails, naming both column sets.
-
-    ``strict`` allows only rules 1, 3 and 5, which never pick a column whose
-    name merely resembles the key.
+    A key that the source lacks may have one of its KEY_SPELLINGS there.  Anything else is an
+    error: a column whose name merely resembles the key is never taken for it.
     """
-    src = list(source_cols)
-    tgt = set(target_cols)
-    res = KeyResolution(keys=[])
-
-    def rename(old: str, new: str) -> None:
-        src[src.index(old)] = new
-        res.renames[old] = new
-
     for key in keys:
-        if key in src and key in tgt:
-            res.keys.append(key)
-            res.rules[key] = 1
-            continue
-        if not strict and "id" in src:
-            cand = next((a for a in USER_KEY_ALIASES if a in tgt and a not in src), None)
-            if cand is not None:
-                rename("id", cand)
-                res.keys.append(cand)
-                res.rules[key] = 2
-                continue
-        if key == "id" and "id" in tgt and "owner_user_id" in src:
-            rename("owner_user_id", "id")
-            res.keys.append("id")
-            res.rules[key] = 3
-            continue
-        if not strict:
-            cand = next((c for c in src if c in tgt and key in c), None)
-            if cand is not None:
-                res.keys.append(cand)
-                res.rules[key] = 4
-                continue
-        if key in tgt:
-            cand = next((c for c in src if c != key and c in ("id",) + USER_KEY_ALIASES), None)
-            if cand is not None:
-                rename(cand, key)
-                res.keys.append(key)
-                res.rules[key] = 5
-                continue
-        raise MergeError(
-            f"cannot match merge key {key!r}: source columns {sorted(src)}, "
-            f"target columns {sorted(tgt)}")
-    return res
-
-
-def apply_resolution(source: DataFrame, res: KeyResolution) -> DataFrame:
-    """Renames source columns as a key resolution decided."""
-    for old, new in res.renames.items():
-        source = source.withColumnRenamed(old, new)
+        spellings = [key] if key in source.columns else [
+            c for c in KEY_SPELLINGS.get(key, ()) if c in source.columns]
+        if key not in target.columns or len(spellings) != 1:
+            raise MergeError(f"no single column for merge key {key!r}: source {source.columns}, "
+                             f"target {target.columns}")
+        source = source.withColumnRenamed(spellings[0], key)
     return source
 
 

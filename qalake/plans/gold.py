@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qalake.functions.columns import digits_to_long, month_name_es, tag_tokens, utc_month
-from qalake.operators.merge import STAMP, apply_resolution, resolve_merge_keys, upsert
+from qalake.operators.merge import STAMP, upsert, with_target_keys
 from qalake.plans.curated import SILVER, CURATED_CTES_SQL, curated_lake, load_curated
 from qalake.sources.storage import Lake, path_exists, read_text, write_text
 
@@ -186,19 +186,18 @@ def users_reputation_clean(users: DataFrame) -> DataFrame:
 # --- publishing into metric tables ---------------------------------------
 
 def merge_metric(lake: Lake, name: str, result: DataFrame, keys: Sequence[str],
-                 null_safe: bool = False, strict: bool = False) -> str:
+                 null_safe: bool = False) -> str:
     """Creates the metric table with a load stamp, or merges ``result`` into it.
 
     Key names are reconciled with the table first (see
-    :func:`qalake.operators.merge.resolve_merge_keys`); only columns both sides
+    :func:`qalake.operators.merge.with_target_keys`); only columns both sides
     have are written, and keys absent from ``result`` stay in the table.
     """
     if not lake.exists(GOLD, name):
         return lake.write(result.withColumn(STAMP, F.current_timestamp()), GOLD, name)
     target = lake.read(GOLD, name)
-    res = resolve_merge_keys(result.columns, target.columns, keys, strict=strict)
-    source = apply_resolution(result, res)
-    return lake.write(upsert(target, source, res.keys, null_safe=null_safe), GOLD, name)
+    source = with_target_keys(result, target, keys)
+    return lake.write(upsert(target, source, keys, null_safe=null_safe), GOLD, name)
 
 
 def inputs_signature(lake: Lake, tables: Sequence[str]) -> str:
@@ -219,10 +218,10 @@ def merged_from(lake: Lake, name: str, sig: str) -> dict | None:
     return json.loads(text) if text else None
 
 
-def record_merged_from(lake: Lake, name: str, sig: str, rows: int) -> None:
+def record_merged_from(lake: Lake, name: str, sig: str, rows: int, result: str) -> None:
     marker = _metric_marker(lake, name, sig)
     if not path_exists(lake.spark, marker):
-        write_text(lake.spark, marker, json.dumps({"rows": int(rows)}))
+        write_text(lake.spark, marker, json.dumps({"rows": int(rows), "result": result}))
 
 
 def publish_metric(lake: Lake, name: str, result: DataFrame, keys: Sequence[str],
@@ -243,14 +242,16 @@ def publish_metric(lake: Lake, name: str, result: DataFrame, keys: Sequence[str]
     fresh = lake.spark.read.parquet(staged)
     rows = fresh.count()
     merge_metric(lake, name, fresh, keys, null_safe=null_safe)
-    record_merged_from(lake, name, sig, rows)
+    record_merged_from(lake, name, sig, rows, staged)
     return rows
 
 
 def _publish(lake: Lake, name: str, result: DataFrame, keys: Sequence[str],
              inputs: Sequence[str], null_safe: bool = False) -> DataFrame:
+    """Merges a metric into its table and returns the new result without older keys."""
     publish_metric(lake, name, result, keys, inputs, null_safe)
-    return lake.read(GOLD, name).select(*result.columns)
+    done = merged_from(lake, name, inputs_signature(lake, inputs))
+    return lake.spark.read.schema(result.schema).parquet(done["result"])
 
 
 # --- jobs: (spark, raw export folder) -> metric table after the merge -----

@@ -39,6 +39,7 @@ from qalake.plans.curated import (
 from qalake.plans.quality import check_raw_schemas
 from qalake.sources.raw import (
     FULL_TABLES,
+    RAW_SCHEMAS,
     UPLOAD_VOTE_NAMES,
     WHOLE_TABLES,
     YEARLY_TABLES,
@@ -105,7 +106,8 @@ def land_by_dataset(lake: Lake, df: DataFrame, dataset: F.Column) -> dict[str, i
     (df.withColumn("__dataset", dataset).drop("src_file")
      .write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
      .partitionBy("__dataset").parquet(staging))
-    counts = {str(r[0]): int(r[1]) for r in lake.spark.read.parquet(staging)
+    columns = df.drop("src_file").schema.add("__dataset", "string")
+    counts = {str(r[0]): int(r[1]) for r in lake.spark.read.schema(columns).parquet(staging)
               .groupBy(F.col("__dataset").cast("string")).count().collect()}
     landed = {}
     for part in list_names(lake.spark, staging):
@@ -191,9 +193,10 @@ def read_landed_table(lake: Lake, table: str) -> DataFrame:
     """A raw table read back from its landed datasets, with ``year`` from each name."""
     if table in WHOLE_TABLES:
         return lake.read(RAW, table)
-    prefix = f"{table}_"
-    names = [n for n in lake.tables(RAW) if n.startswith(prefix)
-             and "_" not in n[len(prefix):]]
+    def owner(dataset: str) -> str:
+        return max((t for t in RAW_SCHEMAS if dataset.startswith(f"{t}_")), key=len, default="")
+
+    names = [n for n in lake.tables(RAW) if owner(n) == table]
     if not names:
         raise FileNotFoundError(f"no landed datasets for {table}")
     ddl = schema_ddl(table, without=("src_file",))

@@ -76,7 +76,7 @@ def check_raw_schemas(spark: SparkSession, raw_dir: str,
     bad = []
     for table in tables:
         expected = RAW_SCHEMAS[table]
-        if list(found[table]) != list(expected):
+        if dict(found[table]) != dict(expected):
             exp, got = dict(expected), dict(found[table])
             diff = sorted(set(exp.items()) ^ set(got.items()))
             bad.append(f"{table}: {diff}")
@@ -178,10 +178,13 @@ def orphan_counts(tables: dict[str, DataFrame]) -> DataFrame:
         return refs(pairs).join(ids, "value", "left")
 
     both = check(POST_REFERENCES, "posts").unionByName(check(USER_REFERENCES, "users"))
-    return (both.groupBy("reference")
-            .agg(F.sum("n").cast("bigint").alias("refs"),
-                 F.coalesce(F.sum(F.when(F.col("found").isNull(), F.col("n"))), F.lit(0))
-                 .cast("bigint").alias("orphans")))
+    counts = both.groupBy("reference").agg(
+        F.sum("n").alias("refs"), F.sum(F.when(F.col("found").isNull(), F.col("n"))).alias("lost"))
+    names = both.sparkSession.createDataFrame(
+        [(f"{t}.{c}",) for t, c in POST_REFERENCES + USER_REFERENCES], "reference string")
+    return names.join(counts, "reference", "left").select(
+        "reference", F.coalesce("refs", F.lit(0)).cast("bigint").alias("refs"),
+        F.coalesce("lost", F.lit(0)).cast("bigint").alias("orphans"))
 
 
 def orphan_references(spark: SparkSession, raw_dir: str) -> DataFrame:

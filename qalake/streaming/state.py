@@ -36,7 +36,8 @@ def read_table_stream(spark: SparkSession, raw_dir: str, table: str,
     A table stored as a folder is watched as such; a table stored as one file
     in the export folder is watched through a file-name filter on that folder.
     """
-    reader = spark.readStream.schema(schema_ddl(table))
+    # By default files much older than the newest one would be ignored.
+    reader = spark.readStream.schema(schema_ddl(table)).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = export_path(raw_dir, table)

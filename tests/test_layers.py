@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from qalake.plans import curated, gold, layers, quality
 from qalake.plans.curated import CURATED_POSTS_SQL
-from qalake.sources.raw import RAW_TABLES
+from qalake.sources.raw import RAW_TABLES, read_export
 from qalake.sources.storage import LAKE_ROOT_CONF, Lake
 from tests.conftest import data_root
 from tests.oracle import assert_same, duck
@@ -145,7 +145,7 @@ def test_light_run(spark, small, fresh_lake):
 def test_schema_mismatch_stops_before_curation(spark, small, fresh_lake):
     bad = tempfile.mkdtemp(prefix="qalake-badraw-")
     for t in RAW_TABLES:
-        shutil.copy(os.path.join(small, f"{t}.parquet"), os.path.join(bad, f"{t}.parquet"))
+        shutil.copyfile(os.path.join(small, f"{t}.parquet"), os.path.join(bad, f"{t}.parquet"))
     votes = pq.read_table(os.path.join(small, "votes.parquet"))
     pq.write_table(votes.rename_columns(["Id"] + votes.column_names[1:]),
                    os.path.join(bad, "votes.parquet"))
@@ -185,9 +185,9 @@ def test_curated_tables_follow_changed_raw_files(spark, fresh_lake):
     folder = tempfile.mkdtemp(prefix="qalake-moving-")
     small = os.path.join(data_root(), "sf0.001")
     bigger = os.path.join(data_root(), "sf0.01")
-    shutil.copy(os.path.join(small, "posts.parquet"), os.path.join(folder, "posts.parquet"))
+    shutil.copyfile(os.path.join(small, "posts.parquet"), os.path.join(folder, "posts.parquet"))
     first = {r[0] for r in curated.load_curated(spark, folder, "posts").select("id").collect()}
-    shutil.copy(os.path.join(bigger, "posts.parquet"), os.path.join(folder, "posts.parquet"))
+    shutil.copyfile(os.path.join(bigger, "posts.parquet"), os.path.join(folder, "posts.parquet"))
     later = {r[0] for r in curated.load_curated(spark, folder, "posts").select("id").collect()}
     newer = {r[0] for r in spark.read.parquet(os.path.join(bigger, "posts.parquet"))
              .select("id").collect()}
@@ -241,3 +241,11 @@ def test_reruns_over_unchanged_input_write_no_new_versions(spark, small, fresh_l
     assert _rows(layers.silver_layer_full(spark, small))
     assert _rows(layers.gold_layer_full(spark, small)) == report
     assert versions() == before
+
+
+def test_landing_without_rows_and_with_longer_names(spark, sf001, tmp_path):
+    lake = Lake(spark, str(tmp_path), "landing")
+    posts = read_export(spark, sf001, "posts")
+    assert layers.land_by_dataset(lake, posts.filter("id < -5"), F.lit("posts_2020")) == {}
+    layers.land_by_dataset(lake, posts, F.lit("posts_eu_2020"))
+    assert layers.read_landed_table(lake, "posts").count() == posts.count()

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from qalake.operators.dedup import keep_survivor
-from qalake.operators.merge import MergeError, resolve_merge_keys, upsert
+from qalake.operators.merge import MergeError, upsert, with_target_keys
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -61,26 +61,16 @@ def test_upsert_rejects_repeated_source_keys(spark):
         upsert(target, source, ["id"], check_unique=True)
 
 
-@pytest.mark.parametrize("key,src,tgt,keys,renames", [
-    ("id", ["id", "n"], ["id", "n"], ["id"], {}),
-    ("id", ["id", "n"], ["owner_user_id", "n"], ["owner_user_id"], {"id": "owner_user_id"}),
-    ("id", ["owner_user_id", "n"], ["id", "n"], ["id"], {"owner_user_id": "id"}),
-    ("id", ["post_id", "n"], ["post_id", "n"], ["post_id"], {}),
-    ("user_id", ["owner_id", "n"], ["user_id", "n"], ["user_id"], {"owner_id": "user_id"}),
-])
-def test_resolve_merge_keys(key, src, tgt, keys, renames):
-    res = resolve_merge_keys(src, tgt, [key])
-    assert res.keys == keys and res.renames == renames
+def test_keys_are_matched_by_their_known_names(spark):
+    def columns(source, target, key):
+        tables = [spark.createDataFrame([(1, 2)], f"{c} int, n int") for c in (source, target)]
+        return with_target_keys(*tables, [key]).columns
 
-
-def test_resolve_merge_keys_fails_without_match():
-    with pytest.raises(MergeError):
-        resolve_merge_keys(["x", "n"], ["y", "n"], ["tag"])
-
-
-def test_strict_resolution_skips_lookalike_columns():
-    with pytest.raises(MergeError):
-        resolve_merge_keys(["post_id", "n"], ["post_id", "n"], ["id"], strict=True)
+    for source in ("id", "owner_user_id", "user_id"):
+        assert columns(source, "id", "id") == ["id", "n"]
+    for source, target, key in (("post_id", "id", "id"), ("id", "post_id", "id"), ("x", "tag", "tag")):
+        with pytest.raises(MergeError):
+            columns(source, target, key)
 
 
 keys = st.integers(min_value=0, max_value=6)
