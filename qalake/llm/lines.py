@@ -15,19 +15,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from qalake.llm.texts import column, cut, free_name
+from qalake.llm.texts import column, free_name, stored
 
 SIMILARITY = 0.8
 MIN_WORDS = 5
 # Word frequencies are kept per bucket of words, so their table has a fixed size.
 BUCKETS = 1 << 18
-CLASS_BITS = 57
+CLASS_BITS = 56
+
+
+def split_words(line: Column) -> Column:
+    return F.split(F.btrim(F.lower(line), F.lit(" \t\r\f\v")), r"\s+")
 
 
 def words_of(line: Column) -> Column:
     """The different words of a line in lower case, as 64-bit hashes."""
-    words = F.split(F.btrim(F.lower(line), F.lit(" \t\r\f\v")), r"\s+")
-    return F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))
+    return F.array_distinct(F.transform(split_words(line), lambda w: F.xxhash64(w)))
 
 
 def is_long(line: Column) -> Column:
@@ -45,13 +48,13 @@ def long_lines(docs: DataFrame, text: str, key: str) -> DataFrame:
 
 def frequency_classes(lines: DataFrame) -> bytes:
     """For each bucket of words, one byte that grows with the logarithm of their frequency."""
-    bucket = F.col("word").bitwiseAND(F.lit(BUCKETS - 1))
-    counts = (lines.select(F.explode(words_of(F.col("line"))).alias("word"))
+    bucket = F.xxhash64("word").bitwiseAND(F.lit(BUCKETS - 1))
+    counts = (lines.select(F.explode(split_words(F.col("line"))).alias("word"))
               .groupBy(bucket.alias("id")).count())
     level = F.coalesce(F.floor(F.log2("count")) + 1, F.lit(0)).cast("int")
     table = (lines.sparkSession.range(BUCKETS).join(counts, "id", "left")
              .select(F.struct("id", F.char(level + 48).alias("level")).alias("b")))
-    row = table.agg(F.array_join(F.transform(F.array_sort(F.collect_list("b")),
+    row = table.agg(F.array_join(F.transform(F.sort_array(F.collect_list("b")),
                                              lambda b: b.level), "")).first()
     return row[0].encode("ascii")
 
@@ -62,11 +65,11 @@ def rare_first(words: Column, classes: bytes) -> Column:
 
     def number(code: Column) -> Column:
         at = code.bitwiseAND(F.lit(BUCKETS - 1)).cast("int")
-        level = F.ascii(F.substring(table, at + 1, F.lit(1)).cast("string")) - 48
+        level = F.ascii(F.substring(table, at + 1, F.lit(1)).cast("string"))
         return F.shiftleft(level.cast("long"), CLASS_BITS).bitwiseOR(
             F.shiftrightunsigned(code, 64 - CLASS_BITS))
 
-    return F.array_sort(F.transform(words, number))
+    return F.sort_array(F.transform(words, number))
 
 
 def signature(numbers: Column) -> Column:
@@ -87,8 +90,9 @@ def candidate_pairs(firsts: DataFrame, classes: bytes, similarity: float) -> Dat
     sets = firsts.select("place", rare_first(words_of(F.col("line")), classes).alias("words"))
     n = F.size("words")
     prefix = n - F.ceil(n * similarity - 1e-9).cast("int") + 1
-    prefixes = sets.select("place", n.alias("n"), signature(F.col("words")).alias("bits"),
-                           F.posexplode(F.slice("words", F.lit(1), prefix)).alias("i", "word"))
+    prefixes = stored(sets.select(
+        "place", n.alias("n"), signature(F.col("words")).alias("bits"),
+        F.posexplode(F.slice("words", F.lit(1), prefix)).alias("i", "word")))
     a, b = prefixes.alias("a"), prefixes.alias("b")
     both = F.col("a.n") + F.col("b.n")
     shared = both * (similarity / (1 + similarity)) - 1e-9  # words that such lines share at least
@@ -103,7 +107,7 @@ def candidate_pairs(firsts: DataFrame, classes: bytes, similarity: float) -> Dat
 
 def _at_places_of(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     """The rows whose place is in one of the pairs."""
-    places = cut(pairs.select(F.explode(F.array("a", "b")).alias("place")).distinct())
+    places = stored(pairs.select(F.explode(F.array("a", "b")).alias("place")).distinct())
     # A million places take some 50 MB; beyond that, the rows are shuffled.
     few = places.count() <= 1_000_000
     return rows.join(F.broadcast(places) if few else places, "place", "left_semi")
@@ -115,7 +119,7 @@ def similar_to_earlier(pairs: DataFrame, lines: DataFrame, similarity: float) ->
     Each line is compared with its earliest partner first.  In a group of versions of one
     line that settles nearly all, and only the others are compared with all their partners.
     """
-    sets = cut(_at_places_of(pairs, lines).select(
+    sets = stored(_at_places_of(pairs, lines).select(
         "place", F.transform(words_of(F.col("line")), lambda w: w.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")).alias("words")))
 
     def alike(some: DataFrame, sets: DataFrame) -> DataFrame:
@@ -126,8 +130,8 @@ def similar_to_earlier(pairs: DataFrame, lines: DataFrame, similarity: float) ->
         return joined.filter(common >= similarity * union - 1e-9).select(
             F.col("b").alias("place")).distinct()
 
-    settled = cut(alike(pairs.groupBy("b").agg(F.min("a").alias("a")), sets))
-    open_ = cut(pairs.join(settled, F.col("b") == F.col("place"), "left_anti"))
+    settled = stored(alike(pairs.groupBy("b").agg(F.min("a").alias("a")), sets))
+    open_ = stored(pairs.join(settled, F.col("b") == F.col("place"), "left_anti"))
     return settled.unionByName(alike(open_, _at_places_of(open_, sets)))
 
 
@@ -141,7 +145,7 @@ def lines_to_keep(docs: DataFrame, text: str = "text", key: str = "doc_id",
     lines = long_lines(docs, text, key)
     classes = frequency_classes(lines)
     firsts = lines.groupBy("line").agg(F.min("place").alias("place"))
-    pairs = cut(candidate_pairs(firsts, classes, similarity))
+    pairs = stored(candidate_pairs(firsts, classes, similarity))
     again = similar_to_earlier(pairs, lines, similarity)
     # Equal lines once more, by 128 bits of hashes: their texts needn't be shuffled again.
     first = lines.groupBy(F.xxhash64("line").alias("h"), F.xxhash64(F.reverse("line")).alias("r")
