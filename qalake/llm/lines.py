@@ -82,18 +82,22 @@ def signature(numbers: Column) -> Column:
         F.call_function("shiftleft", one, n.bitwiseAND(F.lit(63)).cast("int"))))
 
 
-def candidate_pairs(firsts: DataFrame, classes: bytes, similarity: float) -> DataFrame:
-    """Pairs of places (a, b), a before b, whose lines may be similar.
+def rare_prefixes(firsts: DataFrame, classes: bytes, similarity: float) -> DataFrame:
+    """The rarest words of each line, as many as a similar line can't all lack.
 
-    ``firsts`` holds each different line once, as (place, line).
+    ``firsts`` holds each different line once, as (place, line).  Each word comes with its
+    position ``i`` and the line's number of words and signature.
     """
     sets = firsts.select("place", rare_first(words_of(F.col("line")), classes).alias("words"))
     n = F.size("words")
     prefix = n - F.ceil(n * similarity - 1e-9).cast("int") + 1
-    prefixes = stored(sets.select(
-        "place", n.alias("n"), signature(F.col("words")).alias("bits"),
-        F.posexplode(F.slice("words", F.lit(1), prefix)).alias("i", "word")))
-    a, b = prefixes.alias("a"), prefixes.alias("b")
+    return sets.select("place", n.alias("n"), signature(F.col("words")).alias("bits"),
+                       F.posexplode(F.slice("words", F.lit(1), prefix)).alias("i", "word"))
+
+
+def candidate_pairs(earlier: DataFrame, later: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of places (a, b), a before b, of lines that share a prefix word and may be similar."""
+    a, b = earlier.alias("a"), later.alias("b")
     both = F.col("a.n") + F.col("b.n")
     shared = both * (similarity / (1 + similarity)) - 1e-9  # words that such lines share at least
     left = F.least(F.col("a.n") - F.col("a.i"), F.col("b.n") - F.col("b.i"))
@@ -113,26 +117,32 @@ def _at_places_of(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(places) if few else places, "place", "left_semi")
 
 
-def similar_to_earlier(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """The later places of the pairs whose lines are similar by their whole word sets.
+def similar(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """The later places of the pairs whose lines are similar by their whole word sets."""
+    pairs = stored(pairs)
+    sets = stored(_at_places_of(pairs, lines).select("place", F.transform(
+        words_of(F.col("line")), lambda w: w.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")).alias("words")))
+    joined = (pairs.join(sets.select(F.col("place").alias("a"), F.col("words").alias("wa")), "a")
+              .join(sets.select(F.col("place").alias("b"), F.col("words").alias("wb")), "b"))
+    common = F.size(F.array_intersect("wa", "wb"))
+    union = F.size("wa") + F.size("wb") - common
+    return stored(joined.filter(common >= similarity * union - 1e-9)
+                  .select(F.col("b").alias("place")).distinct())
 
-    Each line is compared with its earliest partner first.  In a group of versions of one
-    line that settles nearly all, and only the others are compared with all their partners.
-    """
-    sets = stored(_at_places_of(pairs, lines).select(
-        "place", F.transform(words_of(F.col("line")), lambda w: w.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")).alias("words")))
 
-    def alike(some: DataFrame, sets: DataFrame) -> DataFrame:
-        joined = (some.join(sets.select(F.col("place").alias("a"), F.col("words").alias("wa")), "a")
-                  .join(sets.select(F.col("place").alias("b"), F.col("words").alias("wb")), "b"))
-        common = F.size(F.array_intersect("wa", "wb"))
-        union = F.size("wa") + F.size("wb") - common
-        return joined.filter(common >= similarity * union - 1e-9).select(
-            F.col("b").alias("place")).distinct()
+def similar_to_earlier(prefixes: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """Places of lines that are similar to an earlier, different one.
 
-    settled = stored(alike(pairs.groupBy("b").agg(F.min("a").alias("a")), sets))
-    open_ = stored(pairs.join(settled, F.col("b") == F.col("place"), "left_anti"))
-    return settled.unionByName(alike(open_, _at_places_of(open_, sets)))
+    Each line first meets only the earliest line of each of its prefix words.  That settles
+    most versions of a much repeated line without pairing them with each other; the lines
+    left open then meet all earlier ones.
+    """
+    first = F.min(F.struct("place", "n", "bits", "i")).alias("first")
+    leaders = prefixes.groupBy("word").agg(first).select("word", "first.*")
+    settled = similar(candidate_pairs(leaders, prefixes, similarity), lines, similarity)
+    left = prefixes.join(settled, "place", "left_anti")
+    return settled.unionByName(
+        similar(candidate_pairs(prefixes, left, similarity), lines, similarity))
 
 
 def lines_to_keep(docs: DataFrame, text: str = "text", key: str = "doc_id",
@@ -145,8 +155,7 @@ def lines_to_keep(docs: DataFrame, text: str = "text", key: str = "doc_id",
     lines = long_lines(docs, text, key)
     classes = frequency_classes(lines)
     firsts = lines.groupBy("line").agg(F.min("place").alias("place"))
-    pairs = stored(candidate_pairs(firsts, classes, similarity))
-    again = similar_to_earlier(pairs, lines, similarity)
+    again = similar_to_earlier(stored(rare_prefixes(firsts, classes, similarity)), lines, similarity)
     # Equal lines once more, by 128 bits of hashes: their texts needn't be shuffled again.
     first = lines.groupBy(F.xxhash64("line").alias("h"), F.xxhash64(F.reverse("line")).alias("r")
                           ).agg(F.min("place").alias("place"))
