@@ -1,8 +1,8 @@
 """Removes lines that repeat an earlier line, word for word or nearly.
 
-An exact set-similarity join on the lines' words.  Equal lines are merged first.  The words
-of each different line are ordered from rare to frequent; two lines with a Jaccard
-similarity of t must share one of their first few words, so only those prefixes are joined.
+An exact set-similarity join on the lines' words.  The words of each line are ordered from
+rare to frequent, and lines of equal words are merged.  Two lines with a Jaccard similarity
+of t must share one of their first few words, so only those prefixes are joined.
 Lengths, the shared word's positions and a 64-bit signature of each word set then rule out
 most pairs before the remaining ones are compared in full.
 
@@ -21,16 +21,16 @@ SIMILARITY = 0.8
 MIN_WORDS = 5
 # Word frequencies are kept per bucket of words, so their table has a fixed size.
 BUCKETS = 1 << 18
-CLASS_BITS = 56
+LEVELS = 32
 
 
 def split_words(line: Column) -> Column:
-    return F.split(F.btrim(F.lower(line), F.lit(" \t\r\f\v")), r"\s+")
-
-
-def words_of(line: Column) -> Column:
-    """The different words of a line in lower case, as 64-bit hashes."""
-    return F.array_distinct(F.transform(split_words(line), lambda w: F.xxhash64(w)))
+    """The words of a line in lower case.  Lines with single spaces only need no pattern."""
+    uneven = line.startswith(" ") | line.endswith(" ")
+    for gap in ["  ", "\t", "\r", "\f", "\v"]:
+        uneven = uneven | line.contains(gap)
+    return F.when(uneven, F.split(F.btrim(F.lower(line), F.lit(" \t\r\f\v")), r"\s+")
+                  ).otherwise(F.split(F.lower(line), " "))
 
 
 def is_long(line: Column) -> Column:
@@ -46,30 +46,39 @@ def long_lines(docs: DataFrame, text: str, key: str) -> DataFrame:
     return lines.filter(is_long(F.col("line"))).select(F.struct("doc", "at").alias("place"), "line")
 
 
-def frequency_classes(lines: DataFrame) -> bytes:
-    """For each bucket of words, one byte that grows with the logarithm of their frequency."""
+def frequency_classes(texts: DataFrame) -> bytes:
+    """For each bucket of words, one byte that grows with the logarithm of their frequency.
+
+    ``texts`` has one column.  Words are cut at spaces and line breaks only: the classes
+    decide in which order words are compared, never what is found.
+    """
+    text = F.replace(F.lower(texts[0]), F.lit("\n"), F.lit(" "))
     bucket = F.xxhash64("word").bitwiseAND(F.lit(BUCKETS - 1))
-    counts = (lines.select(F.explode(split_words(F.col("line"))).alias("word"))
+    counts = (texts.select(F.explode(F.split(text, " ")).alias("word"))
               .groupBy(bucket.alias("id")).count())
-    level = F.coalesce(F.floor(F.log2("count")) + 1, F.lit(0)).cast("int")
-    table = (lines.sparkSession.range(BUCKETS).join(counts, "id", "left")
-             .select(F.struct("id", F.char(level + 48).alias("level")).alias("b")))
+    level = F.least(F.coalesce(F.floor(F.log2("count")) + 1, F.lit(0)), F.lit(LEVELS - 1))
+    table = (texts.sparkSession.range(BUCKETS).join(counts, "id", "left")
+             .select(F.struct("id", F.char(level.cast("int") + 48).alias("level")).alias("b")))
     row = table.agg(F.array_join(F.transform(F.sort_array(F.collect_list("b")),
                                              lambda b: b.level), "")).first()
     return row[0].encode("ascii")
 
 
-def rare_first(words: Column, classes: bytes) -> Column:
-    """Numbers of the words, rare words first; equal words have equal numbers."""
+def rare_first(line: Column, classes: bytes) -> Column:
+    """The different words of a line as 32-bit numbers, rare words first.
+
+    The upper 5 bits are the word's frequency class, the others are from its hash.
+    """
     table = F.lit(bytearray(classes))
 
     def number(code: Column) -> Column:
         at = code.bitwiseAND(F.lit(BUCKETS - 1)).cast("int")
-        level = F.ascii(F.substring(table, at + 1, F.lit(1)).cast("string"))
-        return F.shiftleft(level.cast("long"), CLASS_BITS).bitwiseOR(
-            F.shiftrightunsigned(code, 64 - CLASS_BITS))
+        level = F.ascii(F.substring(table, at + 1, F.lit(1)).cast("string")) - 48
+        return F.shiftleft(level - LEVELS // 2, 27).bitwiseOR(
+            F.shiftrightunsigned(code, 37).cast("int"))
 
-    return F.sort_array(F.transform(words, number))
+    codes = F.transform(split_words(line), lambda w: F.xxhash64(w))
+    return F.sort_array(F.array_distinct(F.transform(codes, number)))
 
 
 def signature(numbers: Column) -> Column:
@@ -82,16 +91,14 @@ def signature(numbers: Column) -> Column:
         F.call_function("shiftleft", one, n.bitwiseAND(F.lit(63)).cast("int"))))
 
 
-def rare_prefixes(firsts: DataFrame, classes: bytes, similarity: float) -> DataFrame:
+def rare_prefixes(sets: DataFrame, similarity: float) -> DataFrame:
     """The rarest words of each line, as many as a similar line can't all lack.
 
-    ``firsts`` holds each different line once, as (place, line).  Each word comes with its
-    position ``i`` and the line's number of words and signature.
+    Each word comes with its position ``i`` and the line's number of words and signature.
     """
-    sets = firsts.select("place", rare_first(words_of(F.col("line")), classes).alias("words"))
     n = F.size("words")
     prefix = n - F.ceil(n * similarity - 1e-9).cast("int") + 1
-    return sets.select("place", n.alias("n"), signature(F.col("words")).alias("bits"),
+    return sets.select("place", n.alias("n"), "bits",
                        F.posexplode(F.slice("words", F.lit(1), prefix)).alias("i", "word"))
 
 
@@ -117,11 +124,10 @@ def _at_places_of(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(places) if few else places, "place", "left_semi")
 
 
-def similar(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+def similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The later places of the pairs whose lines are similar by their whole word sets."""
     pairs = stored(pairs)
-    sets = stored(_at_places_of(pairs, lines).select("place", F.transform(
-        words_of(F.col("line")), lambda w: w.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")).alias("words")))
+    sets = _at_places_of(pairs, sets)
     joined = (pairs.join(sets.select(F.col("place").alias("a"), F.col("words").alias("wa")), "a")
               .join(sets.select(F.col("place").alias("b"), F.col("words").alias("wb")), "b"))
     common = F.size(F.array_intersect("wa", "wb"))
@@ -130,19 +136,21 @@ def similar(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
                   .select(F.col("b").alias("place")).distinct())
 
 
-def similar_to_earlier(prefixes: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """Places of lines that are similar to an earlier, different one.
+def similar_to_earlier(sets: DataFrame, similarity: float) -> DataFrame:
+    """Places of lines that are similar to an earlier one of other words.
 
+    ``sets`` holds each word set once: its first place, its words and their signature.
     Each line first meets only the earliest line of each of its prefix words.  That settles
     most versions of a much repeated line without pairing them with each other; the lines
     left open then meet all earlier ones.
     """
+    prefixes = rare_prefixes(sets, similarity)
     first = F.min(F.struct("place", "n", "bits", "i")).alias("first")
     leaders = prefixes.groupBy("word").agg(first).select("word", "first.*")
-    settled = similar(candidate_pairs(leaders, prefixes, similarity), lines, similarity)
+    settled = similar(candidate_pairs(leaders, prefixes, similarity), sets, similarity)
     left = prefixes.join(settled, "place", "left_anti")
     return settled.unionByName(
-        similar(candidate_pairs(prefixes, left, similarity), lines, similarity))
+        similar(candidate_pairs(prefixes, left, similarity), sets, similarity))
 
 
 def lines_to_keep(docs: DataFrame, text: str = "text", key: str = "doc_id",
@@ -152,14 +160,13 @@ def lines_to_keep(docs: DataFrame, text: str = "text", key: str = "doc_id",
     A line goes if a line before it, by key and then by place in the text, has the same
     words but for a Jaccard similarity of ``similarity``, whether that line stays or not.
     """
-    lines = long_lines(docs, text, key)
-    classes = frequency_classes(lines)
-    firsts = lines.groupBy("line").agg(F.min("place").alias("place"))
-    again = similar_to_earlier(stored(rare_prefixes(firsts, classes, similarity)), lines, similarity)
-    # Equal lines once more, by 128 bits of hashes: their texts needn't be shuffled again.
-    first = lines.groupBy(F.xxhash64("line").alias("h"), F.xxhash64(F.reverse("line")).alias("r")
-                          ).agg(F.min("place").alias("place"))
-    kept = first.select("place").join(again, "place", "left_anti").select("place.*")
+    classes = frequency_classes(docs.select(column(docs, text)))
+    sets = (long_lines(docs, text, key)
+            .select("place", rare_first(F.col("line"), classes).alias("words"))
+            .groupBy("words").agg(F.min("place").alias("place")))
+    sets = stored(sets.select("place", "words", signature(F.col("words")).alias("bits")))
+    again = similar_to_earlier(sets, similarity)
+    kept = sets.select("place").join(again, "place", "left_anti").select("place.*")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("at") % 64)
     return (kept.groupBy("doc", F.floor(F.col("at") / 64).cast("int").alias("block"))
             .agg(F.bit_or(bit).alias("bits")).groupBy("doc")
