@@ -15,6 +15,8 @@ from qalake.sources.storage import shared_scratch
 
 # Rows turned into Python objects at a time.
 ROWS_AT_A_TIME = 256
+# Makes Spark delete a query's shuffle files when it ends, not when the driver collects garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def utf8_texts(batch: pa.Array) -> Iterator[bytes | None]:
@@ -70,7 +72,16 @@ def cut(df: DataFrame) -> DataFrame:
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """Like ``cut``, but as a compressed table, which takes far less disk for many rows."""
-    path = f"{shared_scratch(df.sparkSession)}/stored-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Like ``cut``, but as a compressed table, which takes far less disk for many rows.
+
+    The shuffle files behind the table are deleted once it is written.
+    """
+    spark = df.sparkSession
+    path = f"{shared_scratch(spark)}/stored-{uuid.uuid4().hex}"
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
