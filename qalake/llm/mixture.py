@@ -29,6 +29,8 @@ CELL = ["source", "language", "topic"]
 # Multipliers tried per step of the calibration; each step narrows the range to one gap.
 GRID = 32
 ROUNDS_PER_JOB = 3
+# Up to so many cells (a few MB) are raked in one task, without shuffles.
+FEW_CELLS = 100_000
 
 
 def topic_of(text: Column) -> Column:
@@ -50,6 +52,11 @@ def topic_of(text: Column) -> Column:
     return F.coalesce(F.element_at(F.transform(F.array(found), best), 1), F.lit("general"))
 
 
+def gathered(rows: DataFrame) -> DataFrame:
+    """``rows`` in one partition if they are few, else as they are."""
+    return rows.coalesce(1) if rows.count() <= FEW_CELLS else rows
+
+
 def token_weight(text: Column) -> Column:
     """Words of a text, as the measure of its tokens; 0 for NULL."""
     return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
@@ -73,9 +80,10 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 0.0
     other end with the last table's shares.
     """
     total = cells.agg(F.sum("tokens").cast("double")).first()[0] or 0.0
-    out = cells.withColumn("weight", F.lit(1.0))
+    out = gathered(cells).withColumn("weight", F.lit(1.0))
     for name, table in targets.items():
-        goal = table.select(F.col(name).alias("v"), F.col("target").alias(f"{name}_target"))
+        goal = gathered(table.select(F.col(name).alias("v"),
+                                     F.col("target").alias(f"{name}_target")))
         out = out.join(goal, F.col(name).eqNullSafe(F.col("v")), "left").drop("v")
     for _ in range(0, rounds, ROUNDS_PER_JOB):
         for _ in range(ROUNDS_PER_JOB):
@@ -85,7 +93,7 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 0.0
                 goal = F.coalesce(f"{name}_target", F.lit(0.0)) * total
                 out = out.withColumn("now", now).withColumn("weight", F.when(
                     F.col("now") > 0, F.col("weight") * goal / F.col("now")).otherwise(0.0))
-        out = cut(out)
+        out = gathered(cut(out))
         worst = out.filter("weight > 0").agg(
             F.max(F.abs(F.col("before") / F.col("weight") - 1))).first()[0]
         if worst is None or worst <= tolerance:
@@ -129,8 +137,8 @@ def mix_documents(docs: DataFrame, text: str = "text", key: str = "doc_id",
     found = F.struct(column(docs, source).alias("source"), column(docs, language)
                      .alias("language"), (topic_of(body) if topic is None else topic)
                      .alias("topic"), token_weight(body).alias("tokens"))
-    cells = cut(docs.select(found.alias("c")).groupBy(*[f"c.{c}" for c in CELL])
-                .agg(F.sum("c.tokens").alias("tokens")))
+    cells = gathered(cut(docs.select(found.alias("c")).groupBy(*[f"c.{c}" for c in CELL])
+                         .agg(F.sum("c.tokens").alias("tokens"))))
     given = targets or {}
     goals = {c: given[c] if c in given else cut(tempered_targets(cells, c, exponent))
              for c in CELL}
@@ -142,7 +150,7 @@ def mix_documents(docs: DataFrame, text: str = "text", key: str = "doc_id",
     odds = odds.withColumnsRenamed({"cell": f"{cell}_", "chance": p})
     mixed = docs.withColumn(cell, found)
     same = F.struct(*[F.col(cell)[c].alias(c) for c in CELL]).eqNullSafe(F.col(f"{cell}_"))
-    mixed = mixed.join(F.broadcast(odds) if odds.count() <= 100_000 else odds, same, "left")
+    mixed = mixed.join(F.broadcast(odds) if odds.count() <= FEW_CELLS else odds, same, "left")
     draw = F.pmod(F.xxhash64(column(mixed, key), F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
     return mixed.select(*[column(mixed, c) for c in docs.columns if c != into], F.struct(
         F.col(cell).topic.alias("topic"), F.col(cell).tokens.alias("tokens"),
