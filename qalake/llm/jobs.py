@@ -115,6 +115,6 @@ def likeness_to_good_text(spark: SparkSession, folder: str) -> DataFrame:
     """
     docs = table(spark, folder, "documents")
     good = table(spark, folder, "labels").filter("quality = 1 and toxic = 0").select("doc_id")
-    scored = docs.select("doc_id", language_model.loss_difference(docs, good).alias("loss"))
+    scored = language_model.score_likeness(docs, good)
     return scored.select("doc_id", "loss.*", (F.col("loss.target_loss") - F.col(
         "loss.background_loss")).alias("difference"))

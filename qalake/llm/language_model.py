@@ -5,186 +5,98 @@ over those of a chosen domain, the background model over all.  A document's scor
 mean difference of the two losses per word, so general difficulty cancels out and what is
 left is likeness to the target.
 
-What each task counts is cut to its heaviest entries before the shuffle, and so is the
-sum, so that the models have a bounded size and can be broadcast.  An entry that is cut
-falls back to the single word's frequency.
+Every word and every pair of words counts, however rare.  The models are tables that grow
+with the documents and are joined to them, so no machine has to hold a whole model.  Words
+and pairs are told apart by 64-bit hashes.  All work is done by DataFrame expressions.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from qalake.llm.texts import column, text_function, utf8_texts
+from qalake.llm.texts import column, free_name, stored
 
-VOCABULARY = 50_000
-PAIRS = 1_000_000
 DISCOUNT = 0.75
-LOSSES = StructType([StructField("n_words", LongType(), False),
-                     StructField("target_loss", DoubleType()),
-                     StructField("background_loss", DoubleType())])
+START = 0  # stands before the first word of a text
 
 
-def words_of(text: bytes | None) -> list[bytes]:
-    return (text or b"").lower().split()
+def words_of(text: Column) -> Column:
+    """The words of a text in lower case; none for NULL."""
+    words = F.filter(F.split(F.lower(text), r"\s+"), lambda w: w != "")
+    return F.coalesce(words, F.array().cast("array<string>"))
 
 
-def frequent_words(docs: DataFrame, size: int = VOCABULARY) -> list[bytes]:
-    """The most frequent words of a one-column table of texts; every text is counted."""
+def neighbours(texts: DataFrame) -> DataFrame:
+    """A row (before, word) for each word of the column ``text``, with the other columns."""
+    others = [c for c in texts.columns if c != "text"]
+    hashed = texts.select(*others, F.transform(words_of(F.col("text")), lambda w: F.xxhash64(w))
+                          .alias("words"))
+    start = F.array(F.lit(START).cast("long"))
+    pairs = F.arrays_zip(F.concat(start, "words").alias("before"), F.col("words").alias("word"))
+    return hashed.select(*others, F.inline(pairs).alias("before", "word")).filter(
+        F.col("word").isNotNull())
 
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
-        for batch in batches:
-            for text in utf8_texts(batch.column(0)):
-                counts.update(words_of(text))
-            if len(counts) > 20 * size:
-                counts = Counter(dict(counts.most_common(10 * size)))
-        top = [(w, n) for w, n in counts.most_common(size) if len(w) <= 100]
-        yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in top], pa.binary()),
-                                          pa.array([n for _, n in top], pa.int64())],
-                                         names=["word", "n"])
 
-    top = (docs.mapInArrow(summarise, "word binary, n bigint").groupBy("word")
-           .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(size))
-    return [bytes(r.word) for r in top.collect()]
+def count_pairs(texts: DataFrame) -> DataFrame:
+    """Exact counts (before, word, n, n_target) over a table of (text, target)."""
+    return neighbours(texts).groupBy("before", "word").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("target").alias("n_target"))
 
 
-def numbered(text: bytes | None, vocabulary: dict[bytes, int]) -> np.ndarray:
-    """A text's words by number; 0 stands before the first and for words not listed."""
-    words = words_of(text)
-    number = vocabulary.get
-    ids = np.zeros(len(words) + 1, np.int64)
-    ids[1:] = np.fromiter((number(w, 0) for w in words), np.int64, len(words))
-    return ids
+def pair_losses(pairs: DataFrame) -> DataFrame:
+    """Each counted pair's loss under both models: (before, word, background, target).
 
+    Absolute discounting: what the discounts leave of a word's followers is spread over all
+    words by frequency, so the probabilities after each word add up to 1.
+    """
+    words = pairs.groupBy("word").agg(F.sum("n").alias("w"), F.sum("n_target").alias("w_target"))
+    totals = words.agg(F.count(F.lit(1)).alias("size"), F.sum("w").alias("all"),
+                       F.sum("w_target").alias("all_target"))
+    share = [((F.col(w) + 1) / (F.col(total) + F.col("size"))).alias(w)
+             for w, total in (("w", "all"), ("w_target", "all_target"))]
+    words = words.join(F.broadcast(totals), F.lit(True)).select("word", *share)
 
-def pairs_of(ids: np.ndarray) -> np.ndarray:
-    return ids[:-1] << 20 | ids[1:]
+    def taken(n: str) -> Column:
+        return F.greatest(F.col(n) - DISCOUNT, F.lit(0.0))
 
+    before = pairs.groupBy("before").agg(
+        *[(F.sum(n) + 1).alias(f"seen_{n}") for n in ("n", "n_target")],
+        *[F.sum(taken(n)).alias(f"taken_{n}") for n in ("n", "n_target")])
 
-def merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Sums the counts (all, target) of equal keys."""
-    unique, at = np.unique(np.concatenate(keys), return_inverse=True)
-    both = np.concatenate(counts)
-    return unique, np.stack([np.bincount(at, both[:, i], len(unique)) for i in (0, 1)], 1)
+    def loss(n: str, w: str) -> Column:
+        seen = F.col(f"seen_{n}")
+        return -F.log((taken(n) + (seen - F.col(f"taken_{n}")) * F.col(w)) / seen)
 
+    return pairs.join(before, "before").join(words, "word").select(
+        "before", "word", loss("n", "w").alias("background"),
+        loss("n_target", "w_target").alias("target"))
 
-def count_pairs(docs: DataFrame, vocabulary: dict[bytes, int], keep: int) -> DataFrame:
-    """Counts (key, n, n_target) of word pairs and, as keys below 0, of single words.
 
-    ``docs`` has the columns text and target.  A task passes on its ``keep`` heaviest
-    pairs and all single words.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = shared.value
-        keys, counts, held = [np.zeros(0, np.int64)], [np.zeros((0, 2))], 0
-        single = np.zeros((len(numbers) + 1, 2))
-        for batch in batches:
-            for text, target in zip(utf8_texts(batch.column(0)), batch.column(1).to_pylist(),
-                                    strict=True):
-                ids = numbered(text, numbers)
-                weight = np.array([1.0, float(bool(target))])
-                single += np.bincount(ids[1:], minlength=len(single))[:, None] * weight
-                keys.append(pairs_of(ids))
-                counts.append(np.tile(weight, (len(ids) - 1, 1)))
-                held += len(ids)
-                if held > 2_000_000:
-                    key, n = merged(keys, counts)
-                    if len(key) > 4 * keep:
-                        heavy = np.argpartition(-n[:, 0], 2 * keep)[:2 * keep]
-                        key, n = key[heavy], n[heavy]
-                    keys, counts, held = [key], [n], 0
-        key, n = merged(keys, counts)
-        if len(key) > keep:
-            heavy = np.argpartition(-n[:, 0], keep)[:keep]
-            key, n = key[heavy], n[heavy]
-        key, n = np.concatenate([key, -1 - np.arange(len(single))]), np.concatenate([n, single])
-        yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(n[:, 0].astype(np.int64)),
-                                          pa.array(n[:, 1].astype(np.int64))],
-                                         names=["key", "n", "n_target"])
-
-    return (docs.mapInArrow(count, "key bigint, n bigint, n_target bigint").groupBy("key")
-            .agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")))
-
-
-@dataclass
-class Models:
-    """Log-probabilities of both models, background first."""
-
-    vocabulary: dict[bytes, int]
-    word: np.ndarray  # of each word
-    rest: np.ndarray  # left after each word for pairs that are not listed
-    keys: np.ndarray  # listed pairs, in order
-    pair: np.ndarray
-
-    def losses(self, text: bytes | None) -> tuple[int, float | None, float | None]:
-        """Words, and the mean loss per word under the target and the background model."""
-        ids = numbered(text, self.vocabulary)
-        n = len(ids) - 1
-        if not n:
-            return 0, None, None
-        pairs = pairs_of(ids)
-        logs = self.rest[ids[:-1]] + self.word[ids[1:]]
-        if len(self.keys):
-            at = np.minimum(np.searchsorted(self.keys, pairs), len(self.keys) - 1)
-            known = self.keys[at] == pairs
-            logs[known] = self.pair[at[known]]
-        background, target = -logs.mean(0)
-        return n, float(target), float(background)
-
-
-def build_models(vocabulary: dict[bytes, int], keys: np.ndarray, counts: np.ndarray,
-                 single: np.ndarray) -> Models:
-    """Models with absolute discounting; a listed pair also gets its share of the fallback.
-
-    What a word's listed pairs leave of its followers, and their discounts, is spread over
-    all words by frequency, so the probabilities after each word add up to 1.
-    """
-    order = np.argsort(keys)
-    keys, counts = keys[order], counts[order].astype(float)
-    word = (single + 1) / (single.sum(0) + len(single))
-    before, after = keys >> 20, keys & ((1 << 20) - 1)
-    taken = np.maximum(counts - DISCOUNT, 0)
-    listed = np.stack([np.bincount(before, taken[:, i], len(single)) for i in (0, 1)], 1)
-    # A word at the end of a text has no follower; 0 also stands for the start.
-    seen = np.maximum(single, listed) + 1
-    rest = 1 - listed / seen
-    pair = taken / seen[before] + rest[before] * word[after]
-    return Models(vocabulary, np.log(word), np.log(rest), keys, np.log(pair))
-
-
-def loss_difference(docs: DataFrame, target: DataFrame, text: str = "text", key: str = "doc_id",
-                    vocabulary: int = VOCABULARY, pairs: int = PAIRS) -> Column:
-    """Column of n_words, target_loss and background_loss for the texts of ``docs``.
+def score_likeness(docs: DataFrame, target: DataFrame, text: str = "text", key: str = "doc_id",
+                   into: str = "loss") -> DataFrame:
+    """``docs`` with a struct column ``into``: n_words, target_loss and background_loss.
 
     ``target`` lists the keys of the target domain's documents in its only column.  The
     background is all of ``docs``.  NULL texts and texts without words have NULL losses.
     """
-    numbers = {w: i + 1 for i, w in enumerate(
-        frequent_words(docs.select(column(docs, text)), vocabulary))}
     chosen = target.toDF("chosen").filter(F.col("chosen").isNotNull()).distinct()
-    # Ids of up to a million documents are a few MB; beyond, Spark chooses the join.
-    if chosen.limit(1_000_001).count() <= 1_000_000:
-        chosen = F.broadcast(chosen)
     flagged = docs.select(column(docs, text).alias("text"), column(docs, key).alias("key")).join(
         chosen, F.col("key") == F.col("chosen"), "left").select(
         "text", F.col("chosen").isNotNull().alias("target"))
-    counts = count_pairs(flagged, numbers, pairs // 4)
-    heavy = counts.orderBy(F.desc(F.col("key") < 0), F.desc("n"), "key").limit(
-        pairs + len(numbers) + 1).toArrow()
-    keys = heavy["key"].to_numpy()
-    both = np.stack([heavy["n"].to_numpy(), heavy["n_target"].to_numpy()], 1)
-    single = np.zeros((len(numbers) + 1, 2))
-    single[-1 - keys[keys < 0]] = both[keys < 0]
-    models = docs.sparkSession.sparkContext.broadcast(
-        build_models(numbers, keys[keys >= 0], both[keys >= 0], single))
-    return text_function(lambda t: models.value.losses(t), LOSSES)(column(docs, text))
+    losses = stored(pair_losses(stored(count_pairs(flagged))).select(
+        F.xxhash64("before", "word").alias("pair"), "background", "target"))
+    # Rows of equal key and text have equal losses, so they may share a row here.
+    row = F.xxhash64(column(docs, key), column(docs, text))
+    met = neighbours(docs.select(row.alias("row"), column(docs, text).alias("text"))).select(
+        "row", F.xxhash64("before", "word").alias("pair"))
+    means = met.join(losses, "pair").groupBy("row").agg(
+        F.avg("target").alias("target_loss"), F.avg("background").alias("background_loss"))
+    at, n = free_name(docs, "row"), free_name(docs, "n_words")
+    means = means.select(F.col("row").alias(f"{at}_"), F.struct("target_loss", "background_loss")
+                         .alias("means"))
+    scored = docs.withColumns({at: row, n: F.size(words_of(column(docs, text))).cast("long")})
+    scored = scored.join(means, F.col(at) == F.col(f"{at}_"), "left")
+    return scored.select(*[column(scored, c) for c in docs.columns if c != into], F.struct(
+        F.col(n).alias("n_words"), F.col("means.target_loss"), F.col("means.background_loss"))
+        .alias(into))

@@ -1,27 +1,45 @@
-"""Language models: probabilities add up, and scores tell domains apart on held-out texts."""
+"""Language models: losses equal plain counting, and scores tell domains apart on held-out texts."""
 
 import random
+from collections import Counter
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from qalake.llm import language_model as lm
 from tests.llm.rows import ODD_TEXTS, documents, no_documents
 
 
-def test_probabilities_add_up():
-    rng = np.random.default_rng(2)
-    ids = rng.integers(0, 6, 4000)
-    keys, n = np.unique(lm.pairs_of(ids), return_counts=True)
-    single = np.bincount(ids[1:], minlength=6).astype(float)
-    listed = rng.random(len(keys)) < 0.7
-    models = lm.build_models({}, keys[listed], np.stack([n, n // 3], 1)[listed],
-                             np.stack([single, single // 3], 1))
-    pairs = dict(zip(models.keys.tolist(), np.exp(models.pair), strict=True))
-    for before in range(6):
-        total = sum(pairs.get(before << 20 | after, np.exp(models.rest[before] + models.word[after]))
-                    for after in range(6))
-        assert np.allclose(total, 1)
+def test_losses_equal_plain_counting(spark):
+    """Rare words and pairs count too, wherever the texts lie."""
+    rng = random.Random(2)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.5))}" for _ in range(60)) for _ in range(50)]
+    rows = [(t, i % 3 == 0) for i, t in enumerate(texts)]
+    counts = [Counter(), Counter()]
+    for text, target in rows:
+        words = text.split()
+        for model in counts[:1 + target]:
+            model.update(zip([None, *words], words, strict=False))
+    vocabulary = {w for _, w in counts[0]}
+
+    def chance(model, before, word):
+        after = {w: n for (b, w), n in model.items() if b == before}
+        seen = sum(after.values()) + 1
+        left = 1 - sum(n - 0.75 for n in after.values()) / seen
+        single = sum(n for (_, w), n in model.items() if w == word) + 1
+        return (max(after.get(word, 0) - 0.75, 0) / seen
+                + left * single / (sum(model.values()) + len(vocabulary)))
+
+    for model in counts:
+        assert np.isclose(sum(chance(model, "w1", w) for w in vocabulary), 1)
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)],
+                                 "doc_id int, text string, target boolean").repartition(7)
+    scored = lm.score_likeness(docs, docs.filter("target").select("doc_id")).collect()
+    assert len(scored) == len(texts)
+    for r in scored[:8]:
+        words = r.text.split()
+        background, target = (-np.mean([np.log(chance(m, b, w)) for b, w in zip(
+            [None, *words], words, strict=False)]) for m in counts)
+        assert np.allclose([r.loss.background_loss, r.loss.target_loss], [background, target])
 
 
 def test_scores_tell_domains_apart(spark):
@@ -38,7 +56,7 @@ def test_scores_tell_domains_apart(spark):
     # Both domains use the same words, in different order.
     docs = documents(spark, [text(1 if i % 2 else 7) for i in range(600)] + ODD_TEXTS)
     target = docs.filter("doc_id < 300 and doc_id % 2 = 1").select("doc_id")
-    rows = docs.select("doc_id", lm.loss_difference(docs, target).alias("l")).collect()
+    rows = lm.score_likeness(docs, target, into="l").collect()
     assert len(rows) == 601 + len(ODD_TEXTS)
     score = {r.doc_id: r.l.target_loss - r.l.background_loss for r in rows if r.l.n_words}
     held_out = [(score[i], i % 2) for i in range(300, 600)]
@@ -49,9 +67,6 @@ def test_scores_tell_domains_apart(spark):
     assert all(r.l.target_loss is None for r in rows if not r.l.n_words)
 
 
-def test_frequent_words_and_no_documents(spark):
-    docs = spark.createDataFrame([("a b a",), ("A c",), (None,)], "text string")
-    assert lm.frequent_words(docs, 2) == [b"a", b"b"]
+def test_no_documents(spark):
     none = no_documents(spark)
-    scored = none.select(lm.loss_difference(none, none.select("doc_id")).alias("l"))
-    assert scored.filter(F.col("l").isNotNull()).count() == 0
+    assert lm.score_likeness(none, none.select("doc_id")).count() == 0
