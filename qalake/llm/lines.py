@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from qalake.llm.texts import column, free_name, stored
 
 SIMILARITY = 0.8
-MIN_WORDS = 5
 # Word frequencies are kept per bucket of words, so their table has a fixed size.
 BUCKETS = 1 << 18
 LEVELS = 32
@@ -33,17 +32,17 @@ def split_words(line: Column) -> Column:
                   ).otherwise(F.split(F.lower(line), " "))
 
 
-def is_long(line: Column) -> Column:
-    """Whether a line has enough words for its repetition to mean anything."""
-    return line.rlike(rf"^\s*(?:\S+\s+){{{MIN_WORDS - 1}}}\S")
+def has_words(line: Column) -> Column:
+    return line.rlike(r"\S")
 
 
-def long_lines(docs: DataFrame, text: str, key: str) -> DataFrame:
-    """Lines of MIN_WORDS words or more with their places (doc, at), where there is a key."""
+def lines_with_words(docs: DataFrame, text: str, key: str) -> DataFrame:
+    """Lines that aren't blank, with their places (doc, at), where there is a key."""
     lines = docs.filter(column(docs, key).isNotNull()).select(
         column(docs, key).alias("doc"),
         F.posexplode(F.split(column(docs, text), "\n")).alias("at", "line"))
-    return lines.filter(is_long(F.col("line"))).select(F.struct("doc", "at").alias("place"), "line")
+    return lines.filter(has_words(F.col("line"))).select(
+        F.struct("doc", "at").alias("place"), "line")
 
 
 def frequency_classes(texts: DataFrame) -> bytes:
@@ -142,8 +141,10 @@ def similar_to_earlier(sets: DataFrame, similarity: float) -> DataFrame:
     ``sets`` holds each word set once: its first place, its words and their signature.
     Each line first meets only the earliest line of each of its prefix words.  That settles
     most versions of a much repeated line without pairing them with each other; the lines
-    left open then meet all earlier ones.
+    left open then meet all earlier ones.  Sets so small that one word more or less makes
+    them dissimilar need no comparison.
     """
+    sets = sets.filter(F.size("words") * (1 - similarity) >= similarity - 1e-9)
     prefixes = rare_prefixes(sets, similarity)
     first = F.min(F.struct("place", "n", "bits", "i")).alias("first")
     leaders = prefixes.groupBy("word").agg(first).select("word", "first.*")
@@ -155,13 +156,13 @@ def similar_to_earlier(sets: DataFrame, similarity: float) -> DataFrame:
 
 def lines_to_keep(docs: DataFrame, text: str = "text", key: str = "doc_id",
                   similarity: float = SIMILARITY) -> DataFrame:
-    """Which long lines stay: (doc, kept), as bits of 64 lines each.
+    """Which lines with words stay: (doc, kept), as bits of 64 lines each.
 
     A line goes if a line before it, by key and then by place in the text, has the same
     words but for a Jaccard similarity of ``similarity``, whether that line stays or not.
     """
     classes = frequency_classes(docs.select(column(docs, text)))
-    sets = (long_lines(docs, text, key)
+    sets = (lines_with_words(docs, text, key)
             .select("place", rare_first(F.col("line"), classes).alias("words"))
             .groupBy("words").agg(F.min("place").alias("place")))
     sets = stored(sets.select("place", "words", signature(F.col("words")).alias("bits")))
@@ -174,18 +175,18 @@ def lines_to_keep(docs: DataFrame, text: str = "text", key: str = "doc_id",
 
 
 def stays(line: Column, at: Column, kept: Column) -> Column:
-    """Whether the line at a place of its text is short or among those to keep."""
+    """Whether the line at a place of its text is blank or among those to keep."""
     bits = F.coalesce(F.try_element_at(kept, F.floor(at / 64).cast("int")), F.lit(0).cast("long"))
-    return ~is_long(line) | (F.call_function("shiftright", bits, at % 64).bitwiseAND(F.lit(1)) == 1)
+    return ~has_words(line) | (F.call_function("shiftright", bits, at % 64).bitwiseAND(F.lit(1)) == 1)
 
 
 def drop_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id",
                         similarity: float = SIMILARITY) -> DataFrame:
     """``docs`` without the lines that repeat an earlier one, other columns unchanged.
 
-    Lines of fewer than MIN_WORDS words stay, and so does everything in rows without a key.
-    Rows that share a key share their verdicts, so repeated rows stay alike.  A text whose
-    lines all go becomes empty; NULL stays NULL.
+    Blank lines stay, and so does everything in rows without a key.  Rows that share a key
+    share their verdicts, so repeated rows stay alike.  A text whose lines all go keeps its
+    blank ones only; NULL stays NULL.
     """
     doc, kept = free_name(docs, "doc"), free_name(docs, "kept")
     keep = lines_to_keep(docs, text, key, similarity).toDF(doc, kept)
@@ -201,13 +202,12 @@ def count_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id
                          similarity: float = SIMILARITY) -> DataFrame:
     """Per row of ``docs``: its key, its number of lines, and the places of repeated ones."""
     split = F.split(column(docs, text), "\n")
-    places = F.filter(F.transform(split, lambda line, at: F.when(is_long(line), at)),
+    places = F.filter(F.transform(split, lambda line, at: F.when(has_words(line), at)),
                       lambda at: at.isNotNull())
     rows = docs.select(column(docs, key).alias(key), F.coalesce(F.size(split), F.lit(0)).alias("n_lines"),
-                       F.coalesce(places, F.array().cast("array<int>")).alias("long"))
+                       F.coalesce(places, F.array().cast("array<int>")).alias("places"))
     keep = lines_to_keep(docs, text, key, similarity)
     joined = rows.join(keep, column(rows, key) == F.col("doc"), "left")
-    words = F.lit(" ".join("w" * MIN_WORDS))
     known = column(joined, key).isNotNull()
-    gone = F.filter("long", lambda at: known & ~stays(words, at, F.col("kept")))
+    gone = F.filter("places", lambda at: known & ~stays(F.lit("w"), at, F.col("kept")))
     return joined.select(column(joined, key), "n_lines", gone.alias("repeated"))

@@ -15,7 +15,7 @@ def plain(texts, similarity=0.8):
         kept = []
         for line in text.split("\n"):
             words = set(line.lower().split())
-            if len(line.split()) >= 5:
+            if words:
                 repeated = any(len(words & e) >= similarity * len(words | e) for e in earlier)
                 earlier.append(words)
                 if repeated:
@@ -61,3 +61,11 @@ def test_no_documents_and_no_keys(spark):
                                  "doc_id bigint, text string")
     got = sorted(map(tuple, lines.drop_repeated_lines(docs).collect()), key=str)
     assert got == [(1, line), (2, ""), (None, line), (None, line)]
+
+
+def test_copies_with_short_lines_leave_no_shred(spark):
+    text = "Bread\n\nflour and water\nknead it well and let it rest for an hour\nbake"
+    docs = spark.createDataFrame([(1, text), (2, text), (3, "bake\na cake")],
+                                 "doc_id bigint, text string")
+    got = {r.doc_id: r.text for r in lines.drop_repeated_lines(docs).collect()}
+    assert got[1] == text and not got[2].strip() and got[3] == "a cake"
