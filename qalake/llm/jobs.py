@@ -103,7 +103,7 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixture_sample(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, its chance of being sampled for the mixture, and whether it was."""
+    """Per document, how often it is drawn for the mixture, on average and in fact."""
     mixed = mixture.mix_documents(table(spark, folder, "documents"))
     return mixed.select("doc_id", "source", "lang", "mix.*")
 

@@ -2,9 +2,10 @@
 
 Documents fall into cells of equal source, language and topic.  Starting from the tokens
 that each cell has, cell weights are raked: scaled to the target shares of the sources,
-then of the languages, then of the topics, again and again until all three agree.  A
-document is then sampled with its cell's probability, which is calibrated so that the
-expected number of tokens meets the budget.  All work is done by DataFrame expressions.
+then of the languages, then of the topics, again and again until all three agree.  The
+weights, scaled to the token budget, say how often a cell's documents are drawn on average.
+Documents of scarce cells may be drawn more than once, as the targets could not be met
+otherwise.  All work is done by DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -26,8 +27,6 @@ TOPICS = {
         recherche énergie eau estudio energía agua""",
 }
 CELL = ["source", "language", "topic"]
-# Multipliers tried per step of the calibration; each step narrows the range to one gap.
-GRID = 32
 ROUNDS_PER_JOB = 3
 # Up to so many cells (a few MB) are raked in one task, without shuffles.
 FEW_CELLS = 100_000
@@ -102,37 +101,20 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 0.0
     return out.select(*cells.columns, "weight")
 
 
-def calibrate(cells: DataFrame, budget: float) -> float:
-    """The multiplier of the weights at which the expected tokens meet ``budget``.
-
-    Probabilities end at 1, so expected tokens grow with the multiplier until all cells
-    with a weight are taken whole.
-    """
-    high = cells.filter("weight > 0").agg(F.max(1 / F.col("weight"))).first()[0]
-    if high is None:
-        return 0.0
-    low = 0.0
-    for _ in range(6):
-        tries = [low + (high - low) * i / GRID for i in range(1, GRID + 1)]
-        sums = cells.agg(*[F.sum(F.least(F.lit(1.0), t * F.col("weight")) * F.col("tokens"))
-                           for t in tries]).first()
-        at = next((i for i, s in enumerate(sums) if s >= budget), GRID - 1)
-        low, high = tries[at] - (high - low) / GRID, tries[at]
-    return high
-
-
 def mix_documents(docs: DataFrame, text: str = "text", key: str = "doc_id",
                   source: str = "source", language: str = "lang", topic: Column | None = None,
                   share: float = 0.5, exponent: float = 0.5,
                   targets: dict[str, DataFrame] | None = None, seed: int = 7,
                   into: str = "mix") -> DataFrame:
-    """``docs`` with a struct column ``into``: topic, tokens, probability, sampled.
+    """``docs`` with a struct column ``into``: topic, tokens, expected, draws.
+
+    ``draws`` is how often the document is in the sample, ``expected`` the mean of that.
 
     ``targets`` may hold tables (source | language | topic, target) of token shares; for
     the rest, present shares are flattened by ``exponent``.  The sample's expected tokens
-    are ``share`` of all.  Whether a document is sampled depends on its key and ``seed``
-    only, so repeated rows stay or go together.  NULL counts as a source, language or topic
-    of its own.  Texts without words have no tokens and the probability of their cell.
+    are ``share`` of all.  Chance depends on a document's key and ``seed`` only, so repeated
+    rows stay or go together.  NULL counts as a source, language or topic of its own.  Texts
+    without words have no tokens and are drawn like the others of their cell.
     """
     body = column(docs, text)
     found = F.struct(column(docs, source).alias("source"), column(docs, language)
@@ -144,22 +126,24 @@ def mix_documents(docs: DataFrame, text: str = "text", key: str = "doc_id",
     goals = {c: given[c] if c in given else cut(tempered_targets(cells, c, exponent))
              for c in CELL}
     raked = rake(cells, goals, tolerance=0.01)
-    budget = share * (cells.agg(F.sum("tokens")).first()[0] or 0)
-    chance = F.least(F.lit(1.0), F.col("weight") * calibrate(raked, budget))
-    odds = raked.select(F.struct(*CELL).alias("cell"), chance.alias("chance"))
-    cell, p = free_name(docs, "cell"), free_name(docs, "chance")
-    odds = odds.withColumnsRenamed({"cell": f"{cell}_", "chance": p})
+    total, weighted = raked.agg(F.sum("tokens"), F.sum(F.col("tokens") * F.col("weight"))).first()
+    scale = share * total / weighted if weighted else 0.0
+    cell, mean = free_name(docs, "cell"), free_name(docs, "expected")
+    odds = raked.select(F.struct(*CELL).alias(f"{cell}_"), (F.col("weight") * scale).alias(mean))
     mixed = docs.withColumn(cell, found)
     same = F.struct(*[F.col(cell)[c].alias(c) for c in CELL]).eqNullSafe(F.col(f"{cell}_"))
     mixed = mixed.join(F.broadcast(odds) if odds.count() <= FEW_CELLS else odds, same, "left")
-    draw = F.pmod(F.xxhash64(column(mixed, key), F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
+    chance = F.pmod(F.xxhash64(column(mixed, key), F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
     return mixed.select(*[column(mixed, c) for c in docs.columns if c != into], F.struct(
         F.col(cell).topic.alias("topic"), F.col(cell).tokens.alias("tokens"),
-        F.col(p).alias("probability"), (draw < F.col(p)).alias("sampled")).alias(into))
+        F.col(mean).alias("expected"), (F.floor(mean) + (chance < F.col(mean) - F.floor(mean))
+                                        .cast("int")).cast("int").alias("draws")).alias(into))
 
 
 def sample_mixture(docs: DataFrame, **settings) -> DataFrame:
-    """The documents that ``mix_documents`` samples, columns unchanged."""
+    """The documents that ``mix_documents`` draws, each as often as drawn, columns unchanged."""
     into = free_name(docs, "mix")
     mixed = mix_documents(docs, into=into, **settings)
-    return mixed.filter(column(mixed, into).sampled).drop(into)
+    draws = F.array_repeat(F.lit(True), column(mixed, into).draws)
+    return mixed.select(*[column(mixed, c) for c in docs.columns], F.explode(draws).alias(into)
+                        ).drop(into)

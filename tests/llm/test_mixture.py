@@ -38,16 +38,28 @@ def test_sample_meets_budget_and_targets(spark):
     even = spark.createDataFrame([("big", 0.5), ("small", 0.5)], "source string, target double")
     mixed = mixture.mix_documents(docs, share=0.3, targets={"source": even}).select("source", "mix.*")
     total = mixed.agg({"tokens": "sum"}).first()[0]
-    kept = dict(mixed.filter("sampled").groupBy("source").sum("tokens").collect())
+    kept = dict(mixed.selectExpr("source", "tokens * draws t").groupBy("source").sum("t").collect())
     assert sum(kept.values()) / total == pytest.approx(0.3, abs=0.03)
     assert kept["small"] / sum(kept.values()) == pytest.approx(0.5, abs=0.05)
 
 
+def test_scarce_documents_meet_their_target(spark):
+    rows = [(i, prose(i, 30), "big" if i % 20 else "small", "en") for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, lang string")
+    goal = spark.createDataFrame([("big", 0.7), ("small", 0.3)], "source string, target double")
+    kept = mixture.sample_mixture(docs, share=0.5, targets={"source": goal})
+    words = dict(kept.select("source", mixture.token_weight(kept.text).alias("n"))
+                 .groupBy("source").sum("n").collect())
+    total = docs.select(mixture.token_weight(docs.text).alias("n")).agg({"n": "sum"}).first()[0]
+    assert sum(words.values()) / total == pytest.approx(0.5, abs=0.03)
+    assert words["small"] / sum(words.values()) == pytest.approx(0.3, abs=0.02)
+
+
 def test_odd_rows(spark):
     docs = documents(spark, ODD_TEXTS).selectExpr("*", "if(doc_id % 2 = 0, null, 's') source",
                                                   "cast(null as string) lang")
     mixed = mixture.mix_documents(docs).collect()
-    assert len(mixed) == len(ODD_TEXTS) + 1 and all(r.mix.probability is not None for r in mixed)
+    assert len(mixed) == len(ODD_TEXTS) + 1 and all(r.mix.draws is not None for r in mixed)
     kept = mixture.sample_mixture(docs, share=1.0, exponent=1.0)
     assert kept.columns == docs.columns and kept.count() == len(mixed)
     none = no_documents(spark).selectExpr("*", "'' source", "'' lang")
