@@ -27,6 +27,11 @@ EXAMPLES = [
     f"""<div class="cookie-notice">We use cookies. {LONG}<a>Accept</a></div><article><header><h1>+Salt
     </h1><p>+By a cook</p></header><p>+{LONG}</p><blockquote>+Never too much.</blockquote></article>
     <div class="sidebar"><h3>Most read</h3><p>{LONG}</p></div>""",
+    f"""<article><h1>+On wells</h1><p>+{LONG}</p><p>+{LONG}{LONG}</p><ul><li><a>Water</a></li><li><a>
+    Wells</a></li><li><a>Stone work</a></li><li><a>All subjects</a></li></ul></article>""",
+    f"""<main><p><a>Front page</a></p><p><a>Country</a></p><p><a>Rivers</a></p><h1>+The ferry</h1><p>+{LONG}
+    </p><p>+It still runs.</p></main>""",
+    f"<div><p>+{LONG}{LONG}</p><p>+{LONG}</p><p>+{LONG}{LONG}</p></div>",
     "<article>+Closed today.</article>",
     "<main><p>+<a>Read the report</a></p></main>",
     f"<article><p>+{LONG}</article>",

@@ -38,6 +38,10 @@ SIDE_NAMES = re.compile(
     r"contentinfo|cookies?|disqus|footer|header|login|masthead|menu|navbar|nav|navigation|"
     r"newsletter|notices?|pagination|popup|promo\w*|related|replies|reply|search|share|sharing|"
     r"sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+# Says that a page has or lacks such an element elsewhere.
+LAYOUT_NAMES = re.compile(r"(?:^|(?<=\s))(?:\S*[_-])?(?:has|no|with|without)[_-]\S+", re.I)
+# Articles in these are not the page's own.
+OTHERS_NAMES = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|related|replies|reply)(?:$|[\s_-])", re.I)
 MAIN_NAMES = re.compile(r"(?:^|[\s_-])(?:article|content|entry|main|post|story)(?:$|[\s_-])", re.I)
 
 
@@ -46,7 +50,7 @@ class Block:
     text: str
     words: int
     linked: int
-    role: int  # 1 in main text, -1 in an element beside it, 0 unknown
+    role: int  # 1 in main text, -1 or less in an element beside it, 0 unknown
 
 
 @dataclass
@@ -72,19 +76,25 @@ class Reader:
             self.links += 1
         inside = self.roles[-1][1] if self.roles else 0
         names = " ".join(m[1].strip("\"'") for m in NAMES.finditer(attributes))
+        names = LAYOUT_NAMES.sub("", names)
         if tag in ("html", "body") or tag in VOID:
             return
         if inside == 1 and tag == "header":
             role = 0  # an article's own heading
-        elif tag in SIDE_TAGS or SIDE_NAMES.search(names):
+        elif tag in SIDE_TAGS or OTHERS_NAMES.search(names):
+            role = -2
+        elif tag != "main" and SIDE_NAMES.search(names):
             role = -1
         elif tag in MAIN_TAGS or MAIN_NAMES.search(names):
             role = 1
         else:
             role = 0
         if role or any(t == tag for t, _ in self.roles):
-            # Nothing within a menu or a comment becomes main text again.
-            self.roles.append((tag, -1 if inside == -1 else role or inside))
+            # Nothing within a menu or a comment becomes main text again.  Within an element
+            # that only has a name of that kind, an article does.
+            regained = inside == -1 and role == 1 and tag in MAIN_TAGS
+            self.roles.append((tag, role if regained else min(inside, role) if inside < 0
+                               else role or inside))
 
     def close(self, tag: str) -> None:
         if tag == "a":
@@ -128,7 +138,7 @@ def features(blocks: list[Block]) -> np.ndarray:
     """Per block: role, then words and link density of itself, the one before and the one after."""
     own = np.array([[b.words, b.linked / b.words] for b in blocks], float).reshape(-1, 2)
     none = np.zeros((1, 2))
-    role = np.array([[b.role] for b in blocks], float).reshape(-1, 1)
+    role = np.array([[max(b.role, -1)] for b in blocks], float).reshape(-1, 1)
     return np.hstack([role, own, np.vstack([none, own])[:len(own)],
                       np.vstack([own[1:], none])[:len(own)]])
 

@@ -29,6 +29,21 @@ def test_pages_without_named_elements():
     assert extract(page) == "\n".join(text)
 
 
+def test_names_of_wrappers_do_not_decide():
+    text = [" ".join(prose(i, 60).split()) for i in range(3)]
+    body = "".join(f"<p>{t}</p>" for t in text)
+    for page in ("<main class='content has-sidebar'>{}</main>", "<div class='page no-sidebar'>{}</div>",
+                 "<div class='widget'><article>{}</article></div>"):
+        assert extract(page.format(body)) == "\n".join(text)
+
+
+def test_links_within_an_article_are_left_out():
+    text = [" ".join(prose(i, 60).split()) for i in range(3)]
+    links = "".join(f"<li><a>subject {i}</a></li>" for i in range(5))
+    page = "<article>" + "".join(f"<p>{t}</p>" for t in text) + f"<ul>{links}</ul></article>"
+    assert extract(page) == "\n".join(text)
+
+
 def test_odd_pages(spark):
     odd = [None, "", "<", "<article>a < b &am", "<script>never closed", "no tags at all",
            "<article>" + "<p>word " * 20_000]
