@@ -33,6 +33,8 @@ HEX = "0123456789abcdef"
 BASE36 = "0123456789" + LETTERS
 BASE64 = LETTERS.upper() + LETTERS + "0123456789+/"
 BINS = 100
+# Fewer strings than this say little about how many of them are random.
+FEW_STRINGS = 30
 STEP = 64
 
 
@@ -143,19 +145,23 @@ def thresholds(counts: list[tuple[int, int, int]], false_share: float) -> dict[i
 
     Random strings spread evenly over the bins and ordinary ones crowd the lowest, so the
     upper half tells how many random ones there are.  The threshold is the lowest at which
-    at most ``false_share`` of the strings above it are in excess of that number.
+    at most ``false_share`` of the strings above it are in excess of that number.  Classes of
+    few strings take the threshold of all classes together.
     """
     classes: dict[int, list[int]] = {}
     for kind, at, n in counts:
         classes.setdefault(kind, [0] * BINS)[min(at, BINS - 1)] += n
-    found = {}
-    for kind, bins in classes.items():
+
+    def threshold(bins: list[int]) -> float:
         random = 2 * sum(bins[BINS // 2:])
         above = [sum(bins[i:]) for i in range(BINS)]
         fits = [i for i in range(BINS // 2 + 1)
                 if above[i] and random * (1 - i / BINS) >= (1 - false_share) * above[i]]
-        found[kind] = min(fits, default=BINS // 2) / BINS
-    return found
+        return min(fits, default=BINS // 2) / BINS
+
+    common = threshold([sum(n) for n in zip(*classes.values(), strict=True)] or [0] * BINS)
+    return {kind: common if sum(bins) < FEW_STRINGS else threshold(bins)
+            for kind, bins in classes.items()}
 
 
 def find_credentials(docs: DataFrame, text: str = "text", key: str = "doc_id",
