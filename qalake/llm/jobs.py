@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qalake.llm import (
+    alignment,
     contamination,
     credentials,
     html_text,
@@ -118,3 +119,19 @@ def likeness_to_good_text(spark: SparkSession, folder: str) -> DataFrame:
     scored = language_model.score_likeness(docs, good)
     return scored.select("doc_id", "loss.*", (F.col("loss.target_loss") - F.col(
         "loss.background_loss")).alias("difference"))
+
+
+def token_alignment(spark: SparkSession, folder: str, a_file: str | None = None,
+                    b_file: str | None = None) -> DataFrame:
+    """Per document, how the tokens of two tokenizers overlap and how common those overlaps are."""
+    tokenizers = os.environ.get("TOKENIZER_DIR", "")
+    aligned = alignment.align_tokens(
+        table(spark, folder, "documents"), a_file or os.path.join(tokenizers, "byte_bpe_50k.json"),
+        b_file or os.path.join(tokenizers, "piece_bpe_32k.model"))
+    groups = F.col("alignment.groups")
+    facts = aligned.select(
+        "doc_id", *[f"alignment.{c}" for c in ("n_a", "n_b", "n_groups", "n_links")],
+        F.when(groups == "", "").otherwise(F.sha2(groups, 256)).alias("groups_sha256"),
+        F.struct(*[f"alignment.{c}" for c in ("link_a", "link_b", "link_n")]).alias("links"))
+    return alignment.weigh_links(facts).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
