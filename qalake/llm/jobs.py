@@ -19,6 +19,7 @@ from qalake.llm import (
     licenses,
     lines,
     mixture,
+    personal_data,
     quality,
     simhash,
     tokens,
@@ -69,8 +70,18 @@ def quality_votes(spark: SparkSession, folder: str) -> DataFrame:
 
 def credential_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how many credentials of each known form it holds, and where all are."""
-    found = credentials.find_credentials(table(spark, folder, "documents"))
-    known = F.filter("spans", lambda s: s.kind != "random")
+    return list_spans(credentials.find_credentials(table(spark, folder, "documents")),
+                      list(credentials.FORMS))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how much personal data of each known form it holds, and where all is."""
+    return list_spans(personal_data.find_personal_data(table(spark, folder, "documents")),
+                      list(personal_data.FORMS))
+
+
+def list_spans(found: DataFrame, forms: list[str]) -> DataFrame:
+    """Counts per form, a digest of the spans of these forms, and all spans as text."""
 
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long")
@@ -79,7 +90,8 @@ def credential_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(
             ":", s.kind, s.start.cast("string"), s.stop.cast("string"))), ",")
 
-    return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in credentials.FORMS],
+    known = F.filter("spans", lambda s: s.kind.isin(forms))
+    return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in forms],
                         F.sha2(listed(known), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
 
