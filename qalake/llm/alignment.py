@@ -34,9 +34,8 @@ ALIGNMENT = StructType([
 IRREGULAR = re.compile(r"\A |\s | \Z")
 # Ends merged by one piece.
 PIECE = 1 << 16
-# Encoded words that a worker keeps, none of them longer than LONG_WORD.
-CACHE_SIZE = 400_000
-LONG_WORD = 100
+# Bytes of known words, 100 more for each, at which a worker forgets them.
+CACHE_SIZE = 100_000_000
 # Links sent to all workers at most; the others are joined.
 FREQUENT_LINKS = 500_000
 
@@ -60,67 +59,106 @@ def piece_bytes(piece: str) -> bytes:
 
 
 def words(text: str) -> list[str]:
-    """Parts that both tokenizers encode on their own; joined they are a space and the text.
+    """Parts of a text, to be joined by spaces, that both tokenizers encode on their own.
 
     Neither has tokens that go on over a space after a visible character.  Texts with other
     white space around spaces stay whole.
     """
     if IRREGULAR.search(text):
-        return [" " + text]
-    return [" " + part for part in text.split(" ")]
+        return [text]
+    return text.split(" ")
+
+
+class Side:
+    """Tokens of known words on one side, as one long array and each word's place in it."""
+
+    def __init__(self, token_bytes: list[bytes]):
+        self.bytes = token_bytes
+        self.sizes = np.array(list(map(len, token_bytes)), np.int64)
+        self.ids, self.stops = np.zeros(0, np.int64), np.zeros(1, np.int64)
+
+    def learn(self, tokens: list[list[int]], raw: list[bytes]) -> np.ndarray:
+        """Adds words; returns which of them their tokens spell."""
+        ids = np.fromiter(chain.from_iterable(tokens), np.int64)
+        stops = np.cumsum(np.fromiter(map(len, tokens), np.int64, len(tokens)))
+        ends = np.append(0, np.cumsum(self.sizes[ids]))[stops]
+        self.stops = np.append(self.stops, len(self.ids) + stops)
+        self.ids = np.append(self.ids, ids)
+        joined = b"".join(map(self.bytes.__getitem__, ids.tolist()))
+        if joined == b"".join(raw):
+            return ends == np.cumsum(np.fromiter(map(len, raw), np.int64, len(raw)))
+        return np.array([b"".join(map(self.bytes.__getitem__, t)) == r
+                         for t, r in zip(tokens, raw, strict=True)])
+
+    def tokens(self, words: np.ndarray, text: np.ndarray, n_texts: int
+               ) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of words one after the other, and how many each text has."""
+        sizes = self.stops[words + 1] - self.stops[words]
+        shift = self.stops[words] - (np.cumsum(sizes) - sizes)
+        ids = self.ids[np.repeat(shift, sizes) + np.arange(sizes.sum())]
+        return ids, np.bincount(text, sizes, n_texts).astype(np.int64)
 
 
 class Encoders:
     """Both tokenizers with the tokens of words that were met before."""
 
     def __init__(self, a_json: str, b_model: bytes):
-        self.a = Tokenizer.from_str(a_json)
-        self.a.encode_special_tokens = True
-        self.a.no_truncation()
-        self.a.no_padding()
-        self.b = SentencePieceProcessor(model_proto=b_model)
+        self.a_tokenizer = Tokenizer.from_str(a_json)
+        self.a_tokenizer.encode_special_tokens = True
+        self.a_tokenizer.no_truncation()
+        self.a_tokenizer.no_padding()
+        self.b_tokenizer = SentencePieceProcessor(model_proto=b_model)
         byte = byte_of_symbol()
-        symbols = [self.a.id_to_token(i) or "" for i in range(self.a.get_vocab_size())]
-        self.a_bytes = [bytes(byte.get(c, 0) for c in s) for s in symbols]
-        self.b_bytes = [piece_bytes(self.b.id_to_piece(i)) for i in range(len(self.b))]
-        self.a_sizes = np.array(list(map(len, self.a_bytes)), np.int64)
-        self.b_sizes = np.array(list(map(len, self.b_bytes)), np.int64)
-        self.known_a: dict[str, tuple | None] = {}
-        self.known_b: dict[str, tuple | None] = {}
-        # Text of each token in a group: A inside, A last, B inside, B last.
-        self.written = np.array([f"{i}{mark}" for size, marks in (
-            (len(self.a_bytes), ",|"), (len(self.b_bytes), ",;")) for mark in marks
+        symbols = [self.a_tokenizer.id_to_token(i) or ""
+                   for i in range(self.a_tokenizer.get_vocab_size())]
+        self.vocabularies = (
+            [bytes(byte.get(c, 0) for c in s) for s in symbols],
+            [piece_bytes(self.b_tokenizer.id_to_piece(i)) for i in range(len(self.b_tokenizer))])
+        # Text of each token in a group: a's inside and last ones, b's inside and last ones.
+        self.written = np.array([f"{i}{mark}" for size, marks in zip(
+            map(len, self.vocabularies), (",|", ",;"), strict=True) for mark in marks
             for i in range(size)], object)
+        self.forget()
+
+    def forget(self) -> None:
+        self.a, self.b = map(Side, self.vocabularies)
+        self.places: dict[str, int] = {}
+        self.spelled = np.zeros(0, bool)
+        self.characters = 0
 
     def learn(self, new: list[str]) -> None:
-        """Encodes words; a word whose tokens do not spell it has None."""
-        a = self.a.encode_batch_fast(new, add_special_tokens=False)
-        b = self.b.encode([w[1:] for w in new], num_threads=1)
-        for word, left, right in zip(new, a, b, strict=True):
-            raw, left = word.encode(), left.ids
-            same = (b"".join(map(self.a_bytes.__getitem__, left)) == raw
-                    and b"".join(map(self.b_bytes.__getitem__, right)) == raw)
-            self.known_a[word] = tuple(left) if same else None
-            self.known_b[word] = tuple(right)
-
-    def encode(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Token ids of each text on both sides, none where they do not spell the text."""
+        """Encodes words, each with a space in front."""
+        spaced = [" " + w for w in new]
+        raw = [w.encode() for w in spaced]
+        a = self.a_tokenizer.encode_batch_fast(spaced, add_special_tokens=False)
+        same = self.a.learn([e.ids for e in a], raw)
+        same &= self.b.learn(self.b_tokenizer.encode(new, num_threads=1), raw)
+        self.places.update(zip(new, range(len(self.places), len(self.places) + len(new)),
+                               strict=True))
+        self.spelled = np.append(self.spelled, same)
+        self.characters += sum(map(len, raw)) + 100 * len(new)
+
+    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, ...]:
+        """Token ids of all texts on both sides, and how many each text has of either.
+
+        Texts have none if the tokens of one side do not spell them.
+        """
+        if self.characters > CACHE_SIZE:
+            self.forget()
         parts = [words(t) if t else [] for t in texts]
-        seen = set(chain.from_iterable(parts))
-        if len(self.known_a) > CACHE_SIZE:
-            self.known_a, self.known_b = {}, {}
-        new = list(seen - self.known_a.keys())
-        self.learn(new)
-        found = []
-        for part in parts:
-            a = list(map(self.known_a.__getitem__, part))
-            b = map(self.known_b.__getitem__, part) if None not in a else ()
-            found.append(tuple(np.fromiter(chain.from_iterable(side), np.int64)
-                               for side in (a if None not in a else (), b)))
-        for word in new:
-            if len(word) > LONG_WORD:
-                del self.known_a[word], self.known_b[word]
-        return found
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+        flat = list(chain.from_iterable(parts))
+        places = list(map(self.places.get, flat))
+        if None in places:
+            self.learn(list({w for w, k in zip(flat, places, strict=True) if k is None}))
+            places = map(self.places.__getitem__, flat)
+        places = np.fromiter(places, np.int64, len(flat))
+        text = np.repeat(np.arange(len(texts)), sizes)
+        bad = np.bincount(text, ~self.spelled[places], len(texts)) > 0
+        places, text = places[~bad[text]], text[~bad[text]]
+        a, n_a = self.a.tokens(places, text, len(texts))
+        b, n_b = self.b.tokens(places, text, len(texts))
+        return a, b, n_a, n_b
 
 
 @lru_cache(maxsize=2)
@@ -176,14 +214,12 @@ def written_order(a_shared: np.ndarray, b_shared: np.ndarray) -> tuple[np.ndarra
 
 def align_texts(texts: list[str | None], encoders: Encoders, size: int = PIECE) -> Iterator[tuple]:
     """One value of ALIGNMENT per text."""
-    tokens = encoders.encode(texts)
-    n_a, n_b = (np.array([len(t[side]) for t in tokens], np.int64) for side in (0, 1))
-    a, b = (np.concatenate([t[side] for t in tokens]) for side in (0, 1))
+    a, b, n_a, n_b = encoders.encode(texts)
     # Texts follow each other without gaps, so the ends of each are shared.
-    i, j, a_shared, b_shared = overlaps(np.cumsum(encoders.a_sizes[a]),
-                                        np.cumsum(encoders.b_sizes[b]), size)
+    i, j, a_shared, b_shared = overlaps(np.cumsum(encoders.a.sizes[a]),
+                                        np.cumsum(encoders.b.sizes[b]), size)
     row = np.repeat(np.arange(len(texts)), n_a)
-    na, nb = len(encoders.a_sizes), len(encoders.b_sizes)
+    na, nb = len(encoders.a.sizes), len(encoders.b.sizes)
     links, n = np.unique((row[i] * na + a[i]) * nb + b[j], return_counts=True)
     first = np.searchsorted(links, np.arange(len(texts) + 1) * na * nb).tolist()
     link_a, link_b, n = ((links // nb % na).astype(np.int32), (links % nb).astype(np.int32),
