@@ -19,17 +19,23 @@ from pyspark.sql import functions as F
 
 from qalake.llm.texts import column, stored
 
-LETTERS = r"[A-Za-zÀ-ÿ]+"
+LETTERS = "[A-Za-zÀ-ÿ]"
 # Up to here, counted from the end next to the pivot, text is compared in one part.
 NEAR = 6
 KEYS = "key bigint, pivot boolean, last int, word string, n bigint"
 
 
-def letter_runs(text: Column) -> Column:
-    """The runs of Latin letters in a text, with A-Z in lower case."""
+def letter_runs(text: Column, least_length: int = 1) -> Column:
+    """The runs of Latin letters in a text, from a length on."""
+    return F.regexp_extract_all(text, F.lit(f"{LETTERS}{{{least_length},}}"), F.lit(0))
+
+
+def lower_a_to_z(word: Column) -> Column:
+    """``word`` with A-Z in lower case and all other letters as they are."""
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    return F.transform(F.regexp_extract_all(text, F.lit(LETTERS), F.lit(0)),
-                       lambda run: F.translate(run, upper, upper.lower()))
+    # Changing single characters is slow, and most words have none but these.
+    plain = F.octet_length(word) == F.char_length(word)
+    return F.when(plain, F.lower(word)).otherwise(F.translate(word, upper, upper.lower()))
 
 
 def prefix(word: str, ranks: dict[str, int]) -> tuple[int, list[int]]:

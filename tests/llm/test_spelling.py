@@ -72,7 +72,8 @@ def test_pivots_are_the_cheapest_two_apart():
 
 def test_letter_runs(spark):
     texts = [*ODD_TEXTS, "Straße ÀB-cd×÷ Zz9x"]
-    rows = documents(spark, texts).select("doc_id", spelling.letter_runs(F.col("text")).alias("w"))
+    rows = documents(spark, texts).select("doc_id", F.transform(
+        spelling.letter_runs(F.col("text")), spelling.lower_a_to_z).alias("w"))
     found = {r.doc_id: r.w for r in rows.collect()}
     assert found[0] is None and found[1] == [] and found[len(texts) - 1] == [
         "straße", "Àb", "cd×÷", "zz", "x"]
