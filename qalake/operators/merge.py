@@ -58,6 +58,15 @@ def shared_columns(source: DataFrame, target: DataFrame, keys: Sequence[str],
     return shared
 
 
+def with_new_columns(target: DataFrame, source: DataFrame, stamp: str = STAMP) -> DataFrame:
+    """``target`` with the columns that only ``source`` has, NULL in every row, before the stamp."""
+    known = {c.lower() for c in target.columns}
+    new = [F.lit(None).cast(f.dataType).alias(f.name) for f in source.schema
+           if f.name.lower() not in known]
+    return target.select(*[F.col(f"`{c}`") for c in target.columns if c != stamp], *new,
+                         *[c for c in target.columns if c == stamp])
+
+
 def _key_condition(keys: Sequence[str], null_safe: bool) -> Column:
     parts = []
     for k in keys:

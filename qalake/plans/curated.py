@@ -15,12 +15,13 @@ re-deduplicating whole rows with their bodies.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qalake.operators.dedup import keep_survivor
-from qalake.operators.merge import STAMP, upsert
+from qalake.operators.merge import STAMP, upsert, with_new_columns
 from qalake.sources.raw import (
     RAW_SCHEMAS,
     YEARLY_TABLES,
@@ -34,11 +35,11 @@ from qalake.sources.storage import (
     Lake,
     file_signatures,
     lake_root_for,
-    path_exists,
-    write_text,
 )
 
 SILVER = "silver"
+# Inputs of upserts, written once and never listed as tables.
+BATCHES = "batches"
 
 
 def curate(df: DataFrame, key: str = "id") -> DataFrame:
@@ -77,23 +78,29 @@ def curated_in_flight(spark: SparkSession, raw_dir: str, table: str,
     return curate(raw_for_curation(spark, raw_dir, table, variant))
 
 
-def write_curated(lake: Lake, name: str, curated: DataFrame, key: str = "id") -> str:
+def write_curated(lake: Lake, name: str, curated: DataFrame, key: str = "id",
+                  source: str | None = None) -> str:
     """Creates the curated table with a load stamp, or upserts into it by ``key``.
 
-    The stamp is written only at creation: updated rows keep theirs and rows
-    inserted later carry NULL.  Returns the new version's path.
+    The stamp is written only at creation: updated rows keep theirs and rows inserted later
+    carry NULL.  Columns that the table lacks are added, NULL in rows without them; columns
+    that the input lacks keep their values.  Tables with a file year are split by it, and an
+    upsert writes only the years that had or now have rows of the input.  ``source`` names
+    the files behind the input (see :func:`holds_current_files`).  Returns the new version.
     """
-    parts = year_partitions(curated)
+    by, info = ("year" if "year" in curated.columns else None), {"source": source}
     if not lake.exists(SILVER, name):
-        return lake.write(curated.withColumn(STAMP, F.current_timestamp()), SILVER, name,
-                          parts)
-    target = lake.read(SILVER, name)
-    return lake.write(upsert(target, curated, [key]), SILVER, name, parts)
-
-
-def year_partitions(df: DataFrame) -> list[str] | None:
-    """Curated tables with a file year are laid out by it, so year filters prune files."""
-    return ["year"] if "year" in df.columns else None
+        return lake.write(curated.withColumn(STAMP, F.current_timestamp()), SILVER, name, by, info)
+    target = with_new_columns(lake.read(SILVER, name), curated)
+    if by is None:
+        return lake.write(upsert(target, curated, [key]), SILVER, name, info=info)
+    batch = lake.spark.read.schema(curated.schema).parquet(
+        lake.write_version(curated, BATCHES, name))
+    touched = (target.join(batch.select(key), key, "left_semi").select(by)
+               .union(batch.select(by)).distinct())
+    years = {row[0] for row in touched.collect()}
+    after = upsert(target.filter(F.col(by).isin(*years)), batch, [key])
+    return lake.replace_values(after, SILVER, name, by, years, info)
 
 
 def curated_lake(spark: SparkSession, raw_dir: str, variant: str = "full") -> Lake:
@@ -101,6 +108,11 @@ def curated_lake(spark: SparkSession, raw_dir: str, variant: str = "full") -> La
     return Lake(spark, lake_root_for(spark, raw_dir), variant)
 
 
+def new_lake(spark: SparkSession, raw_dir: str, name: str, variant: str = "full") -> Lake:
+    """A lake of its own beside the export's, for jobs that start from nothing."""
+    return Lake(spark, f"{lake_root_for(spark, raw_dir)}/{name}-{uuid.uuid4().hex[:8]}", variant)
+
+
 def raw_signature(spark: SparkSession, raw_dir: str, table: str, variant: str = "full"
                   ) -> str:
     """Fingerprint of the raw files one curated table is built from."""
@@ -112,17 +124,9 @@ def raw_signature(spark: SparkSession, raw_dir: str, table: str, variant: str =
     return h.hexdigest()[:16]
 
 
-def _source_marker(lake: Lake, sig: str, table: str) -> str:
-    return f"{lake.table_dir(SILVER, table)}/_sources/{sig}"
-
-
-def mark_curated_from(lake: Lake, raw_dir: str, table: str, variant: str = "full",
-                      sig: str | None = None) -> None:
-    """Records that a curated table has absorbed the current raw files of its table."""
-    marker = _source_marker(lake, sig or raw_signature(lake.spark, raw_dir, table, variant),
-                            table)
-    if not path_exists(lake.spark, marker):
-        write_text(lake.spark, marker, "")
+def holds_current_files(lake: Lake, table: str, signature: str) -> bool:
+    """Whether the last upsert into a curated table came from the files of ``signature``."""
+    return lake.commit_info(SILVER, table).get("source") == signature
 
 
 def load_curated(spark: SparkSession, raw_dir: str, table: str,
@@ -143,9 +147,8 @@ def ensure_curated(spark: SparkSession, raw_dir: str, table: str, variant: str =
     """Curates (creates or upserts) a table unless it already holds the current raw files."""
     lake = curated_lake(spark, raw_dir, variant)
     sig = raw_signature(spark, raw_dir, table, variant)
-    if not (lake.exists(SILVER, table) and path_exists(spark, _source_marker(lake, sig, table))):
-        write_curated(lake, table, curated_in_flight(spark, raw_dir, table, variant))
-        mark_curated_from(lake, raw_dir, table, variant, sig)
+    if not holds_current_files(lake, table, sig):
+        write_curated(lake, table, curated_in_flight(spark, raw_dir, table, variant), source=sig)
     return lake
 
 
@@ -162,13 +165,6 @@ def silver_table_job(spark: SparkSession, raw_dir: str, table: str,
     return lake.read(SILVER, table)
 
 
-def absorbed_current_files(spark: SparkSession, lake: Lake, raw_dir: str, table: str,
-                           variant: str = "full") -> bool:
-    """Whether a curated table already holds the current raw files of its table."""
-    sig = raw_signature(spark, raw_dir, table, variant)
-    return lake.exists(SILVER, table) and path_exists(spark, _source_marker(lake, sig, table))
-
-
 def silver_posts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Curated posts: one row per post id with its file year and load stamp."""
     return silver_table_job(spark, raw_dir, "posts")
@@ -217,16 +213,11 @@ def silver_upsert_batch(spark: SparkSession, raw_dir: str) -> DataFrame:
     with a NULL stamp, and leave every other row as it was.  The table is
     replaced through a new version, so readers never see a half-written one.
     """
-    root = f"{lake_root_for(spark, raw_dir)}/upsert-batches"
-    lake = Lake(spark, root, "full")
+    lake = new_lake(spark, raw_dir, "upsert-batch")
     raw = read_export_with_year(spark, raw_dir, "posts")
-    name = "posts"
-    lake.write(curate(raw.filter(F.col("year") < "2021"))
-               .withColumn(STAMP, F.current_timestamp()), SILVER, name, ["year"])
-    later = curate(raw.filter(F.col("year") == "2021"))
-    target = lake.read(SILVER, name)
-    lake.write(upsert(target, later, ["id"]), SILVER, name, ["year"])
-    return lake.read(SILVER, name)
+    write_curated(lake, "posts", curate(raw.filter(F.col("year") < "2021")))
+    write_curated(lake, "posts", curate(raw.filter(F.col("year") == "2021")))
+    return lake.read(SILVER, "posts")
 
 
 # --- the curated selection in SQL (DuckDB), used by the tests ----------

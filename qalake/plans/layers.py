@@ -13,7 +13,7 @@ from __future__ import annotations
 import hashlib
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass
 from functools import reduce
@@ -22,19 +22,19 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qalake.functions.columns import dataset_from_path
-from qalake.operators.merge import STAMP, upsert
+from qalake.functions.columns import dataset_from_path, year_from_path
+from qalake.operators.merge import STAMP
 from qalake.plans import gold
 from qalake.plans.curated import (
     SILVER,
-    absorbed_current_files,
     curate,
     curated_lake,
     ensure_curated,
-    mark_curated_from,
+    holds_current_files,
+    new_lake,
     raw_for_curation,
     raw_signature,
-    year_partitions,
+    write_curated,
 )
 from qalake.plans.quality import check_raw_schemas
 from qalake.sources.raw import (
@@ -46,13 +46,11 @@ from qalake.sources.raw import (
     export_path,
     normalize_columns,
     read_export,
-    schema_ddl,
 )
 from qalake.sources.storage import (
     MAX_RECORDS_PER_FILE,
     Lake,
     file_signatures,
-    lake_root_for,
     list_names,
 )
 
@@ -94,13 +92,15 @@ def run_concurrently(tasks: list[Callable[[], object]], workers: int = PARALLEL_
 
 # --- raw landing -----------------------------------------------------------
 
-def land_by_dataset(lake: Lake, df: DataFrame, dataset: F.Column) -> dict[str, int]:
-    """Lands rows as raw datasets named by ``dataset``, in one pass over the input.
+def land_by_dataset(lake: Lake, df: DataFrame, dataset: F.Column, table: str) -> dict[str, int]:
+    """Lands rows of ``table`` as raw datasets named by ``dataset``, in one pass over the input.
 
     Rows are written once, partitioned by dataset, into a staging folder in the
     lake, and counted per dataset in one job over the staged files; each
     partition folder is then committed as the new version of its dataset,
-    replacing earlier contents whole.  Returns rows landed per dataset.
+    replacing earlier contents whole.  Each dataset records the table it belongs to, as its
+    name need not tell; one folder cannot hold files of two tables.  Returns rows landed per
+    dataset.
     """
     staging = f"{lake.root.rstrip('/')}/{lake.namespace}/_staging/{uuid.uuid4().hex}"
     (df.withColumn("__dataset", dataset).drop("src_file")
@@ -114,14 +114,18 @@ def land_by_dataset(lake: Lake, df: DataFrame, dataset: F.Column) -> dict[str, i
         if not part.startswith("__dataset="):
             continue
         name = unquote(part.split("=", 1)[1])
-        lake.adopt(f"{staging}/{part}", RAW, name)
+        owner = lake.commit_info(RAW, name).get("table", table)
+        if owner != table:
+            raise ValueError(f"folder {name} holds files of {owner} and of {table}")
+        lake.adopt(f"{staging}/{part}", RAW, name, {"table": table})
         landed[name] = counts.get(name, 0)
     return landed
 
 
 def land_whole(lake: Lake, df: DataFrame, name: str) -> dict[str, int]:
     """Lands a table without years as one dataset; returns its rows."""
-    path = lake.write(df.drop("src_file") if "src_file" in df.columns else df, RAW, name)
+    path = lake.write(df.drop("src_file") if "src_file" in df.columns else df, RAW, name,
+                      info={"table": name})
     return {name: lake.spark.read.parquet(path).count()}
 
 
@@ -131,15 +135,20 @@ def landed_report(spark: SparkSession, landed: dict[str, int]) -> DataFrame:
 
 
 def ingest_full(lake: Lake, raw_dir: str,
-                on_table: Callable[[str, dict[str, int]], None] | None = None
-                ) -> dict[str, int]:
-    """Lands the seven raw tables: yearly tables per file directory, others whole."""
+                on_table: Callable[[str, dict[str, int]], None] | None = None,
+                years: Sequence[str] | None = None) -> dict[str, int]:
+    """Lands the seven raw tables: yearly tables per file directory, others whole.
+
+    With ``years`` only files of these years are landed from the yearly tables.
+    """
     spark = lake.spark
 
     def land(t: str) -> dict[str, int]:
         df = read_export(spark, raw_dir, t)
-        names = (land_by_dataset(lake, df, dataset_from_path("src_file")) if t in YEARLY_TABLES
-                 else land_whole(lake, df, t))
+        if t in YEARLY_TABLES and years is not None:
+            df = df.filter(year_from_path("src_file").isin(*years))
+        names = (land_by_dataset(lake, df, dataset_from_path("src_file"), t)
+                 if t in YEARLY_TABLES else land_whole(lake, df, t))
         if on_table:
             on_table(t, names)
         return names
@@ -164,7 +173,7 @@ def ingest_light(lake: Lake, raw_dir: str,
     votes = read_export(spark, raw_dir, "votes").filter(ds == "votes_2021")
     upload = normalize_columns(read_export(spark, raw_dir, "votes_upload"), UPLOAD_VOTE_NAMES)
     def land(t: str, df: DataFrame, dataset: F.Column) -> dict[str, int]:
-        names = land_by_dataset(lake, df, dataset)
+        names = land_by_dataset(lake, df, dataset, t.removesuffix("_upload"))
         if on_table:
             on_table(t, names)
         return names
@@ -189,24 +198,28 @@ def raw_ingest_light(spark: SparkSession, raw_dir: str) -> DataFrame:
     return landed_report(spark, ingest_light(lake, raw_dir))
 
 
-def read_landed_table(lake: Lake, table: str) -> DataFrame:
-    """A raw table read back from its landed datasets, with ``year`` from each name."""
+def read_landed_table(lake: Lake, table: str, years: Sequence[str] | None = None) -> DataFrame:
+    """A raw table read back from its landed datasets, with ``year`` from each name.
+
+    Known columns have their documented types.  Columns that only some datasets have are
+    kept and NULL in the others.  ``years`` limits the datasets read.
+    """
     if table in WHOLE_TABLES:
         return lake.read(RAW, table)
-    def owner(dataset: str) -> str:
-        return max((t for t in RAW_SCHEMAS if dataset.startswith(f"{t}_")), key=len, default="")
-
-    names = [n for n in lake.tables(RAW) if owner(n) == table]
-    if not names:
-        raise FileNotFoundError(f"no landed datasets for {table}")
-    ddl = schema_ddl(table, without=("src_file",))
+    types = {n: t for n, t in RAW_SCHEMAS[table] if n != "src_file"}
     parts = []
-    for n in names:
+    for n in lake.tables(RAW):
         m = _YEAR_OF_DATASET.search(n)
-        version = lake.current_version(RAW, n)
-        parts.append(lake.spark.read.schema(ddl).parquet(version)
-                     .withColumn("year", F.lit(m.group(1) if m else "")))
-    return reduce(DataFrame.unionByName, parts)
+        year = m.group(1) if m else ""
+        if lake.commit_info(RAW, n).get("table") != table or (years is not None and year not in years):
+            continue
+        df = lake.read(RAW, n)
+        parts.append(df.select(*[F.col(f"`{c}`").cast(types[c]).alias(c) if c in types
+                                 else F.col(f"`{c}`") for c in df.columns])
+                     .withColumn("year", F.lit(year)))
+    if not parts:
+        raise FileNotFoundError(f"no landed datasets for {table}")
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 # --- curated layer -----------------------------------------------------------
@@ -232,37 +245,23 @@ def _table_rows(lake: Lake, layer: str, name: str) -> int:
     return lake.read(layer, name).count()
 
 
-def curate_into(lake: Lake, name: str, source: DataFrame) -> int:
-    """Creates or upserts one curated table; returns its rows afterwards."""
-    parts = year_partitions(source)
-    if not lake.exists(SILVER, name):
-        lake.write(source.withColumn(STAMP, F.current_timestamp()), SILVER, name, parts)
-    else:
-        lake.write(upsert(lake.read(SILVER, name), source, ["id"]), SILVER, name, parts)
-    return _table_rows(lake, SILVER, name)
-
-
 def silver_layer(ctx: RunContext, sources: dict[str, Callable[[], DataFrame]],
-                 absorbed: Callable[[str], None] | None = None,
-                 current: Callable[[str], bool] | None = None) -> list[tuple]:
+                 signatures: dict[str, str]) -> list[tuple]:
     """Curates each table in turn; the first failure stops the layer.
 
-    ``absorbed`` is told each table whose current raw files are now curated;
-    tables for which ``current`` says so already are not upserted again.
+    ``signatures`` name the files behind each table; tables whose last upsert came from the
+    same files are not upserted again.
     """
     out = []
     for name, make in sources.items():
         info = ctx.done(SILVER, name)
-        if info is None and current is not None and current(name):
-            rows = _table_rows(ctx.lake, SILVER, name)
-            ctx.finish(SILVER, name, rows)
-        elif info is None:
+        if info is None:
             try:
-                rows = curate_into(ctx.lake, name, curate(make()))
+                if not holds_current_files(ctx.lake, name, signatures[name]):
+                    write_curated(ctx.lake, name, curate(make()), source=signatures[name])
+                rows = _table_rows(ctx.lake, SILVER, name)
             except Exception as e:
                 raise StageFailed(f"curating {name} failed: {e}") from e
-            if absorbed:
-                absorbed(name)
             ctx.finish(SILVER, name, rows)
         else:
             rows = info["rows"]
@@ -276,35 +275,34 @@ def _export_sources(spark: SparkSession, raw_dir: str, variant: str
     return {t: (lambda t=t: raw_for_curation(spark, raw_dir, t, variant)) for t in tables}
 
 
-def _landed_sources(lake: Lake, variant: str) -> dict[str, Callable[[], DataFrame]]:
+def _landed_sources(lake: Lake, variant: str, years: Sequence[str] | None = None
+                    ) -> dict[str, Callable[[], DataFrame]]:
     tables = FULL_TABLES if variant == "full" else LIGHT_TABLES
-    return {t: (lambda t=t: read_landed_table(lake, t)) for t in tables}
+    return {t: (lambda t=t: read_landed_table(lake, t, years)) for t in tables}
 
 
-def _absorbed(lake: Lake, raw_dir: str, variant: str) -> Callable[[str], None]:
-    sigs = {t: raw_signature(lake.spark, raw_dir, t, variant)
+def _signatures(spark: SparkSession, raw_dir: str, variant: str,
+                years: Sequence[str] | None = None) -> dict[str, str]:
+    chosen = "" if years is None else f" of {','.join(sorted(years))}"
+    return {t: raw_signature(spark, raw_dir, t, variant) + (chosen if t in YEARLY_TABLES else "")
             for t in (FULL_TABLES if variant == "full" else LIGHT_TABLES)}
-    return lambda t: mark_curated_from(lake, raw_dir, t, variant, sigs[t])
+
+
+def _silver_report(spark: SparkSession, raw_dir: str, variant: str) -> DataFrame:
+    ctx = RunContext(curated_lake(spark, raw_dir, variant), f"adhoc-{uuid.uuid4().hex}")
+    rows = silver_layer(ctx, _export_sources(spark, raw_dir, variant),
+                        _signatures(spark, raw_dir, variant))
+    return _report(spark, rows, "table_name string, rows bigint")
 
 
 def silver_layer_full(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Curates all seven raw tables of the export; rows per curated table."""
-    lake = curated_lake(spark, raw_dir, "full")
-    ctx = RunContext(lake, f"adhoc-{uuid.uuid4().hex}")
-    rows = silver_layer(ctx, _export_sources(spark, raw_dir, "full"),
-                        _absorbed(lake, raw_dir, "full"),
-                        lambda t: absorbed_current_files(spark, lake, raw_dir, t, "full"))
-    return _report(spark, rows, "table_name string, rows bigint")
+    return _silver_report(spark, raw_dir, "full")
 
 
 def silver_layer_light(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Curates the light variant's posts and votes; rows per curated table."""
-    lake = curated_lake(spark, raw_dir, "light")
-    ctx = RunContext(lake, f"adhoc-{uuid.uuid4().hex}")
-    rows = silver_layer(ctx, _export_sources(spark, raw_dir, "light"),
-                        _absorbed(lake, raw_dir, "light"),
-                        lambda t: absorbed_current_files(spark, lake, raw_dir, t, "light"))
-    return _report(spark, rows, "table_name string, rows bigint")
+    return _silver_report(spark, raw_dir, "light")
 
 
 # --- metric layer --------------------------------------------------------------
@@ -401,18 +399,24 @@ def input_fingerprint(spark: SparkSession, raw_dir: str, tables: tuple[str, ...]
 
 
 def run_lakehouse(spark: SparkSession, raw_dir: str, variant: str = "full",
-                  lake: Lake | None = None, stop_after: tuple[str, str] | None = None
-                  ) -> DataFrame:
+                  lake: Lake | None = None, stop_after: tuple[str, str] | None = None,
+                  years: Sequence[str] | None = None) -> DataFrame:
     """Runs raw landing, curation and metrics for one variant, resuming if interrupted.
 
     Finished tables are recorded under a run id derived from the input files;
     running again over the same input skips them and reports what they
     reported, so a stopped run completes to the same tables.  ``stop_after``
-    halts the run once the named (layer, table) is finished.
+    halts the run once the named (layer, table) is finished.  ``years`` limits the full
+    variant's yearly tables to files of these years, given as text; earlier runs' years stay
+    in the lake, and later years have to be added after earlier ones.
     """
+    if years is not None and (variant != "full" or not years):
+        raise ValueError("only the full variant takes years, one at least")
     lake = lake or curated_lake(spark, raw_dir, variant)
     inputs = FULL_TABLES if variant == "full" else ("posts", "votes", "votes_upload")
-    ctx = RunContext(lake, f"run-{input_fingerprint(spark, raw_dir, inputs)}", stop_after)
+    run_id = f"run-{input_fingerprint(spark, raw_dir, inputs)}"
+    ctx = RunContext(lake, run_id if years is None else f"{run_id}-{'-'.join(sorted(years))}",
+                     stop_after)
     check_raw_schemas(spark, raw_dir, inputs)
     report: list[tuple] = []
 
@@ -422,8 +426,8 @@ def run_lakehouse(spark: SparkSession, raw_dir: str, variant: str = "full",
             for n, rows in names.items():
                 ctx.finish(RAW, n, rows)
         try:
-            datasets = sorted((ingest_full if variant == "full" else ingest_light)(
-                lake, raw_dir, landed))
+            datasets = sorted(ingest_full(lake, raw_dir, landed, years) if variant == "full"
+                              else ingest_light(lake, raw_dir, landed))
         except StopRequested:
             raise
         except Exception as e:
@@ -433,8 +437,7 @@ def run_lakehouse(spark: SparkSession, raw_dir: str, variant: str = "full",
         datasets = raw_done["datasets"]
     report += [("raw", d, ctx.done(RAW, d)["rows"]) for d in datasets]
     report += [("silver", n, r) for n, r in silver_layer(
-        ctx, _landed_sources(lake, variant), _absorbed(lake, raw_dir, variant),
-        lambda t: absorbed_current_files(spark, lake, raw_dir, t, variant))]
+        ctx, _landed_sources(lake, variant, years), _signatures(spark, raw_dir, variant, years))]
     report += [("gold", n, r) for n, r in gold_layer(ctx, variant)]
     return _report(spark, report, "layer string, table_name string, rows bigint")
 
@@ -457,8 +460,7 @@ def lakehouse_restart_after_stop(spark: SparkSession, raw_dir: str,
     Runs in a lake of its own, so the resumed run starts from exactly the
     stopped state; the report equals that of one uninterrupted run.
     """
-    root = f"{lake_root_for(spark, raw_dir)}/restart-{uuid.uuid4().hex[:8]}"
-    lake = Lake(spark, root, "full")
+    lake = new_lake(spark, raw_dir, "restart")
     try:
         run_lakehouse(spark, raw_dir, "full", lake, stop_after=stop_after)
     except StopRequested:

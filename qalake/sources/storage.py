@@ -8,6 +8,10 @@ never a half-written mix, and a job stopped mid-write leaves the previous
 version readable.  Old versions are kept: a lazy DataFrame built before a swap
 still reads the files it was planned against.
 
+A table split by a column keeps its files per value, and its commit marker lists
+which write each value was last written by, so a write replaces single values
+and leaves the files of all others where they are.
+
 Nothing here depends on the file system kind: paths go through Hadoop's
 FileSystem, so the same code serves local disks, HDFS and object stores.
 """
@@ -19,14 +23,17 @@ import json
 import tempfile
 import uuid
 from dataclasses import dataclass
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 COMMITS = "_commits"
-LAYOUT_SUFFIX = ".layout.json"
-LAKE_ROOT_CONF = "qalake.lake.root"
+DATA = "data"
+WRITE = "__write"
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+LAKE_ROOT_CONF = "spark.qalake.lake.root"
 # Rows per written file at most, so no task writes one huge file.
 MAX_RECORDS_PER_FILE = 1_000_000
 
@@ -53,12 +60,15 @@ def is_directory(spark: SparkSession, path: str) -> bool:
 
 
 def file_signatures(spark: SparkSession, path: str) -> list[str]:
-    """Name, size and modification time of each entry under ``path`` (or of the file)."""
+    """Path, size and modification time of each file under ``path``, nested folders included."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
-    return sorted(f"{st.getPath().getName()}|{st.getLen()}|{st.getModificationTime()}"
-                  for st in fs.listStatus(p))
+    found, files = [], fs.listFiles(p, True)
+    while files.hasNext():
+        st = files.next()
+        found.append(f"{st.getPath()}|{st.getLen()}|{st.getModificationTime()}")
+    return sorted(found)
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
@@ -129,7 +139,7 @@ def shared_scratch(spark: SparkSession) -> str:
 def lake_root_for(spark: SparkSession, raw_dir: str) -> str:
     """Lake folder for one raw export.
 
-    ``qalake.lake.root`` names the lake's base when set; otherwise it lies in
+    ``spark.qalake.lake.root`` names the lake's base when set; otherwise it lies in
     the shared checkpoint folder.  Each export gets its own lake, so curating
     one export never upserts into the tables of another.
     """
@@ -138,26 +148,9 @@ def lake_root_for(spark: SparkSession, raw_dir: str) -> str:
     return f"{base.rstrip('/')}/lake-{tag}"
 
 
-def read_version(spark: SparkSession, path: str) -> DataFrame:
-    """One table version, with its recorded schema when it was written partitioned.
-
-    Partition values are read with the recorded types (a year stays text), and
-    an empty text value, which a partitioned layout stores as a NULL folder,
-    reads back as ''.  Filters on partition columns prune folders.
-    """
-    text = read_text(spark, f"{path}{LAYOUT_SUFFIX}")
-    if not text:
-        return spark.read.parquet(path)
-    meta = json.loads(text)
-    schema = StructType.fromJson(json.loads(meta["schema"]))
-    df = spark.read.schema(schema).parquet(path)
-    cols = []
-    for f in schema.fields:
-        c = F.col(f"`{f.name}`")
-        if f.name in meta["partition_by"] and isinstance(f.dataType, StringType):
-            c = F.coalesce(c, F.lit(""))
-        cols.append(c.alias(f.name))
-    return df.select(*cols)
+def _value_folder(by: str, value: str) -> str:
+    """Folder of one value, as Spark names it; an empty text has Spark's folder for NULL."""
+    return f"{by}={quote(value) if value else NO_VALUE}"
 
 
 @dataclass
@@ -187,67 +180,107 @@ class Lake:
         return [n for n in list_names(self.spark, base)
                 if any(c.startswith("v") for c in list_names(self.spark, f"{base}/{n}/{COMMITS}"))]
 
-    def adopt(self, directory: str, layer: str, name: str) -> str:
+    def adopt(self, directory: str, layer: str, name: str, info: dict | None = None) -> str:
         """Commits an already written directory as the table's next version.
 
         The directory is moved next to the table's other versions, then the
         commit marker makes it visible; a crash in between leaves the old
         version current.
         """
-        tdir = self.table_dir(layer, name)
-        taken = [n for n in list_names(self.spark, tdir) if n.startswith("v")]
-        seq = int(taken[-1][1:9]) + 1 if taken else 1
-        version = f"v{seq:08d}-{uuid.uuid4().hex[:8]}"
+        tdir, version = self.table_dir(layer, name), self._next_version(layer, name)
         fs, src = _fs(self.spark, directory)
         dst = _jvm(self.spark).org.apache.hadoop.fs.Path(f"{tdir}/{version}")
         fs.mkdirs(dst.getParent())
         if not fs.rename(src, dst):
             raise OSError(f"could not move {directory} into {tdir}")
-        write_text(self.spark, f"{tdir}/{COMMITS}/{version}", "")
+        self.commit_version(f"{tdir}/{version}", layer, name, info)
         return f"{tdir}/{version}"
 
     def exists(self, layer: str, name: str) -> bool:
         return self.current_version(layer, name) is not None
 
-    def read(self, layer: str, name: str) -> DataFrame:
-        version = self.current_version(layer, name)
+    def commit_info(self, layer: str, name: str, version: str | None = None) -> dict:
+        """What was recorded with a version, the current one by default; empty for none."""
+        version = version or self.current_version(layer, name)
         if version is None:
-            raise FileNotFoundError(f"table {self.namespace}.{layer}.{name} does not exist")
-        return read_version(self.spark, version)
+            return {}
+        marker = f"{self.table_dir(layer, name)}/{COMMITS}/{version.rsplit('/', 1)[1]}"
+        return json.loads(read_text(self.spark, marker) or "{}")
 
-    def write_version(self, df: DataFrame, layer: str, name: str,
-                      partition_by: list[str] | None = None) -> str:
-        """Writes ``df`` as a new, not yet visible version; returns its path.
+    def read(self, layer: str, name: str, version: str | None = None) -> DataFrame:
+        """The table as of one of its versions, the current one by default.
 
-        With ``partition_by`` the version is laid out in one folder per value,
-        and its schema and column order are kept beside it so that reads give
-        back the same columns, in the same order and types.
+        Tables split by a column get back their columns' order and types, and filters on
+        that column prune files.
         """
+        version = version or self.current_version(layer, name)
+        if version is None:
+            raise FileNotFoundError(f"table {self.namespace}.{layer}.{name} does not exist")
+        info = self.commit_info(layer, name, version)
+        if "values" not in info:
+            return self.spark.read.parquet(version)
+        schema = StructType.fromJson(info["schema"])
+        if not info["values"]:
+            return self.spark.createDataFrame([], schema)
+        by, data = info["by"], f"{self.table_dir(layer, name)}/{DATA}"
+        folders = [f"{data}/{_value_folder(by, v)}/{WRITE}={w}" for v, w in info["values"].items()]
+        files = StructType([*schema.fields, StructField(WRITE, StringType())])
+        df = self.spark.read.schema(files).option("basePath", data).parquet(*folders)
+        return df.select(*[F.coalesce(F.col(by), F.lit("")).alias(by) if c == by else F.col(f"`{c}`")
+                           for c in schema.names])
+
+    def _next_version(self, layer: str, name: str) -> str:
         tdir = self.table_dir(layer, name)
-        taken = [n for n in list_names(self.spark, tdir) if n.startswith("v")]
-        seq = int(taken[-1][1:9]) + 1 if taken else 1
-        version = f"v{seq:08d}-{uuid.uuid4().hex[:8]}"
-        writer = df.write.mode("errorifexists").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{tdir}/{version}")
-        if partition_by:
-            meta = {"schema": df.schema.json(), "partition_by": list(partition_by)}
-            write_text(self.spark, f"{tdir}/{version}{LAYOUT_SUFFIX}", json.dumps(meta))
-        return f"{tdir}/{version}"
+        taken = [n for n in [*list_names(self.spark, tdir), *list_names(
+            self.spark, f"{tdir}/{COMMITS}")] if n.startswith("v")]
+        return f"v{max([int(n[1:9]) for n in taken], default=0) + 1:08d}-{uuid.uuid4().hex[:8]}"
+
+    def write_version(self, df: DataFrame, layer: str, name: str) -> str:
+        """Writes ``df`` as a new, not yet visible version; returns its path."""
+        path = f"{self.table_dir(layer, name)}/{self._next_version(layer, name)}"
+        (df.write.mode("errorifexists").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+         .parquet(path))
+        return path
+
+    def replace_values(self, df: DataFrame, layer: str, name: str, by: str,
+                       values: set[str] | None = None, info: dict | None = None) -> str:
+        """Writes ``df`` in place of all rows with one of ``values`` in the text column ``by``.
+
+        Without ``values`` it replaces the whole table.  Files of other values stay, and
+        read NULL in columns that are new in ``df``.  NULL in ``by`` reads back as ''.
+        """
+        version = self._next_version(layer, name)
+        data = f"{self.table_dir(layer, name)}/{DATA}"
+        (df.withColumn(WRITE, F.lit(version)).write.mode("append")
+         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(by, WRITE).parquet(data))
+        kept = {} if values is None else {
+            v: w for v, w in self.commit_info(layer, name).get("values", {}).items()
+            if v not in values}
+        folders = [n for n in list_names(self.spark, data) if n.startswith(f"{by}=")
+                   and path_exists(self.spark, f"{data}/{n}/{WRITE}={version}")]
+        new = [unquote(n.split("=", 1)[1]) for n in folders]
+        if set(new) & set(kept):
+            raise ValueError(f"rows with values that are to stay: {set(new) & set(kept)}")
+        written = {"" if v == NO_VALUE else v: version for v in new}
+        path = f"{self.table_dir(layer, name)}/{version}"
+        self.commit_version(path, layer, name, (info or {}) | {
+            "schema": json.loads(df.schema.json()), "by": by, "values": kept | written})
+        return path
 
-    def commit_version(self, path: str, layer: str, name: str) -> None:
-        """Makes a written version the table's current one."""
+    def commit_version(self, path: str, layer: str, name: str, info: dict | None = None) -> None:
+        """Makes a written version the table's current one and records ``info`` with it."""
         version = path.rstrip("/").rsplit("/", 1)[1]
         marker = f"{self.table_dir(layer, name)}/{COMMITS}/{version}"
         if not path_exists(self.spark, marker):
-            write_text(self.spark, marker, "")
+            write_text(self.spark, marker, json.dumps(info) if info else "")
 
-    def write(self, df: DataFrame, layer: str, name: str,
-              partition_by: list[str] | None = None) -> str:
+    def write(self, df: DataFrame, layer: str, name: str, by: str | None = None,
+              info: dict | None = None) -> str:
         """Writes ``df`` as the table's next version and switches readers to it."""
-        path = self.write_version(df, layer, name, partition_by)
-        self.commit_version(path, layer, name)
+        if by:
+            return self.replace_values(df, layer, name, by, info=info)
+        path = self.write_version(df, layer, name)
+        self.commit_version(path, layer, name, info)
         return path
 
     # -- run markers: which tables a run has already finished ---------------

@@ -24,7 +24,7 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    session.conf.set("qalake.lake.root", f"{scratch}/lakes")
+    session.conf.set("spark.qalake.lake.root", f"{scratch}/lakes")
     yield session
     session.stop()
 

@@ -4,6 +4,8 @@ import os
 import shutil
 import tempfile
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -228,8 +230,8 @@ def test_reruns_over_unchanged_input_write_no_new_versions(spark, small, fresh_l
         out = {}
         for layer in ("silver", "gold"):
             for t in lake.tables(layer):
-                out[(layer, t)] = [n for n in list_names(spark, lake.table_dir(layer, t))
-                                   if n.startswith("v") and not n.endswith(".json")]
+                out[(layer, t)] = [n for n in list_names(spark, f"{lake.table_dir(layer, t)}/_commits")
+                                   if n.startswith("v")]
         return out
 
     first = _rows(gold.post_counts_by_user_job(spark, small))
@@ -246,6 +248,42 @@ def test_reruns_over_unchanged_input_write_no_new_versions(spark, small, fresh_l
 def test_landing_without_rows_and_with_longer_names(spark, sf001, tmp_path):
     lake = Lake(spark, str(tmp_path), "landing")
     posts = read_export(spark, sf001, "posts")
-    assert layers.land_by_dataset(lake, posts.filter("id < -5"), F.lit("posts_2020")) == {}
-    layers.land_by_dataset(lake, posts, F.lit("posts_eu_2020"))
+    assert layers.land_by_dataset(lake, posts.filter("id < -5"), F.lit("posts_2020"), "posts") == {}
+    layers.land_by_dataset(lake, posts, F.lit("posts_eu_2020"), "posts")
     assert layers.read_landed_table(lake, "posts").count() == posts.count()
+
+
+def _export_with(folder, table, rows):
+    """An export like the smallest one, with other rows in one table."""
+    small = os.path.join(data_root(), "sf0.001")
+    os.makedirs(folder)
+    for t in RAW_TABLES:
+        if t != table:
+            shutil.copyfile(os.path.join(small, f"{t}.parquet"), os.path.join(folder, f"{t}.parquet"))
+    pq.write_table(rows, os.path.join(folder, f"{table}.parquet"))
+    return str(folder)
+
+
+def test_files_in_a_folder_named_like_the_table_are_curated(spark, small, fresh_lake, tmp_path):
+    posts = pq.read_table(os.path.join(small, "posts.parquet"))
+    at = posts.column_names.index("src_file")
+    moved = pc.replace_substring(posts["src_file"], "posts_2019", "posts")
+    raw = _export_with(tmp_path / "export", "posts", posts.set_column(at, "src_file", moved))
+    lake = Lake(spark, str(tmp_path / "lake"), "full")
+    layers.ingest_full(lake, raw)
+    assert layers.read_landed_table(lake, "posts").count() == posts.num_rows
+    with pytest.raises(ValueError):
+        layers.land_by_dataset(lake, read_export(spark, raw, "comments"), F.lit("posts"), "comments")
+
+
+def test_an_earlier_export_that_comes_back_counts_again(spark, small, fresh_lake, tmp_path):
+    users = pq.read_table(os.path.join(small, "users.parquet"))
+    path = tmp_path / "users.parquet"
+    for views in (1, 2, 1):
+        at = users.column_names.index("views")
+        same = pa.array([views] * users.num_rows, users.schema.field(at).type)
+        pq.write_table(users.set_column(at, "views", same), path)
+        # The same file as before: name, size and time.
+        os.utime(path, (views, views))
+        found = curated.load_curated(spark, str(tmp_path), "users").select("views").distinct()
+        assert [r[0] for r in found.collect()] == [views]
