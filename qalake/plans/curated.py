@@ -20,7 +20,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qalake.operators.dedup import keep_survivor
+from qalake.operators.dedup import keep_survivor, keep_survivor_of_wide_rows
 from qalake.operators.merge import STAMP, upsert, with_new_columns
 from qalake.sources.raw import (
     RAW_SCHEMAS,
@@ -35,9 +35,12 @@ from qalake.sources.storage import (
     Lake,
     file_signatures,
     lake_root_for,
+    shared_scratch,
 )
 
 SILVER = "silver"
+# Columns of long texts, which are best left where they are.
+WIDE_COLUMNS = ("body", "text", "about_me")
 # Inputs of upserts, written once and never listed as tables.
 BATCHES = "batches"
 
@@ -47,7 +50,11 @@ def curate(df: DataFrame, key: str = "id") -> DataFrame:
     other columns in table order, each descending with NULLs last."""
     rest = [c for c in df.columns if c not in (key, "year")]
     order = (["year"] if "year" in df.columns else []) + rest
-    return keep_survivor(df, [key], order)
+    wide = [c for c in WIDE_COLUMNS if c in df.columns]
+    if not wide:
+        return keep_survivor(df, [key], order)
+    shared_scratch(df.sparkSession)
+    return keep_survivor_of_wide_rows(df, key, order, wide)
 
 
 def raw_for_curation(spark: SparkSession, raw_dir: str, table: str,
