@@ -310,7 +310,7 @@ def silver_layer_light(spark: SparkSession, raw_dir: str) -> DataFrame:
 Metric = tuple[str, DataFrame, list[str], list[str], bool]
 
 
-def _full_metrics(c: dict[str, DataFrame]) -> list[Metric]:
+def full_metrics(c: dict[str, DataFrame]) -> list[Metric]:
     """(table, result, keys, curated inputs, null-safe keys) of the full variant."""
     posts = c["posts"]
     return [
@@ -349,7 +349,7 @@ def gold_layer(ctx: RunContext, variant: str) -> list[tuple]:
     lake = ctx.lake
     tables = FULL_TABLES if variant == "full" else LIGHT_TABLES
     curated = {t: lake.read(SILVER, t).drop(STAMP) for t in tables}
-    metrics = _full_metrics(curated) if variant == "full" else _light_metrics(curated)
+    metrics = full_metrics(curated) if variant == "full" else _light_metrics(curated)
 
     def refresh(name: str, result: DataFrame, keys: list[str], inputs: list[str],
                 null_safe: bool) -> tuple:

@@ -118,3 +118,30 @@ def test_changed_columns(spark, folder):
         want = (a[i].asDict() if i in a else {"favorite_count": None}) | {"content_license": None} | (
             b[i].asDict() if i in b else {})
         assert row.asDict() == want
+
+
+def test_deleted_posts_leave_all_tables(spark, tmp_path):
+    raw = os.path.join(data_root(), "odd")
+    lake = Lake(spark, str(tmp_path), "full")
+    changes.run_lakehouse(spark, raw, "full", lake)
+    before = {t: lake.read(*t).drop("load_date").toPandas() for t in changes.KEYS}
+    changes.remove_deleted_posts(lake)
+    history = before["silver", "posthistory"].query("post_history_type_id in (12, 13)")
+    last = history.sort_values(["creation_date", "id"]).groupby("post_id").tail(1)
+    gone = set(last.query("post_history_type_id == 12").post_id)
+    posts = before["silver", "posts"]
+    gone |= set(posts[(posts.post_type_id == 2) & posts.parent_id.isin(gone)].id)
+    assert gone & set(posts.id)
+    for t, columns in {"posts": ["id"], "comments": ["post_id"], "votes": ["post_id"],
+                       "postlinks": ["post_id", "related_post_id"], "users": []}.items():
+        old = before["silver", t]
+        stay = old[~old[columns].isin(gone).any(axis=1)] if columns else old
+        assert sorted(stay.id) == sorted(r.id for r in lake.read("silver", t).select("id").collect())
+    left = {t: lake.read("silver", t) for t in changes.FULL_TABLES}
+    for name, result, *_ in changes.full_metrics(left):
+        assert _rows(lake.read("gold", name).drop("load_date")) == _rows(result)
+    versions = {t: lake.current_version(*t) for t in changes.KEYS}
+    changes.remove_deleted_posts(lake)
+    assert versions == {t: lake.current_version(*t) for t in changes.KEYS}
+    rows = changes.compare_tables(lake, versions)
+    assert all(r[2] == r[3] and r[4:] == (0, 0, 0) for r in rows)

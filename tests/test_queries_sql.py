@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from qalake.plans import analytics, gold, quality
+from qalake.plans import analytics, gold, quality, threads
 from tests.conftest import data_root
 from tests.oracle import assert_same, duck
 
@@ -37,6 +37,7 @@ CASES = {
     "tag_spelling_variants": (quality.tag_spelling_variants_job,
                               quality.TAG_SPELLING_VARIANTS_SQL),
     "badge_name_variants": (quality.badge_name_variants_job, quality.BADGE_NAME_VARIANTS_SQL),
+    "thread_documents": (threads.thread_documents_job, threads.THREAD_DOCUMENTS_SQL),
     "correction_report": (quality.correction_report_job, quality.CORRECTION_REPORT_SQL),
 }
 for _name in dir(analytics):
