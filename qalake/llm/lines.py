@@ -12,6 +12,8 @@ versions of a line, not with its copies.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ SIMILARITY = 0.8
 # Word frequencies are kept per bucket of words, so their table has a fixed size.
 BUCKETS = 1 << 18
 LEVELS = 32
+PAIRS_AT_A_TIME = 2_000_000
 
 
 def split_words(line: Column) -> Column:
@@ -80,6 +83,12 @@ def rare_first(line: Column, classes: bytes) -> Column:
     return F.sort_array(F.array_distinct(F.transform(codes, number)))
 
 
+def set_digest(line: Column) -> Column:
+    """A 64-bit hash of a line's different words, which tells apart what single numbers don't."""
+    codes = F.transform(split_words(line), lambda w: F.xxhash64(w))
+    return F.xxhash64(F.sort_array(F.array_distinct(codes)))
+
+
 def signature(numbers: Column) -> Column:
     """64 bits, each telling whether an odd number of the words falls on it.
 
@@ -124,9 +133,22 @@ def _at_places_of(pairs: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The later places of the pairs whose lines are similar by their whole word sets."""
+    """The later places of the pairs whose lines are similar by their whole word sets.
+
+    Pairs carry word sets through a shuffle, so they are compared in slices of about
+    PAIRS_AT_A_TIME, each of which frees its disk before the next.
+    """
     pairs = stored(pairs)
     sets = _at_places_of(pairs, sets)
+    slices = pairs.count() // PAIRS_AT_A_TIME + 1
+    if slices > 1:
+        sets = stored(sets)
+    return reduce(DataFrame.union, [similar_slice(
+        pairs.filter(F.pmod(F.xxhash64("a", "b"), F.lit(slices)) == i), sets, similarity)
+        for i in range(slices)]).distinct()
+
+
+def similar_slice(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     joined = (pairs.join(sets.select(F.col("place").alias("a"), F.col("words").alias("wa")), "a")
               .join(sets.select(F.col("place").alias("b"), F.col("words").alias("wb")), "b"))
     common = F.size(F.array_intersect("wa", "wb"))
@@ -163,8 +185,9 @@ def lines_to_keep(docs: DataFrame, text: str = "text", key: str = "doc_id",
     """
     classes = frequency_classes(docs.select(column(docs, text)))
     sets = (lines_with_words(docs, text, key)
-            .select("place", rare_first(F.col("line"), classes).alias("words"))
-            .groupBy("words").agg(F.min("place").alias("place")))
+            .select("place", rare_first(F.col("line"), classes).alias("words"),
+                    set_digest(F.col("line")).alias("digest"))
+            .groupBy("digest", "words").agg(F.min("place").alias("place")))
     sets = stored(sets.select("place", "words", signature(F.col("words")).alias("bits")))
     again = similar_to_earlier(sets, similarity)
     kept = sets.select("place").join(again, "place", "left_anti").select("place.*")

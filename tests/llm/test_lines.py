@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from qalake.llm import lines
 from tests.llm.rows import ODD_TEXTS, documents, no_documents, prose
 
@@ -25,7 +27,9 @@ def plain(texts, similarity=0.8):
     return out
 
 
-def test_equals_comparing_all_lines(spark):
+@pytest.mark.parametrize("at_a_time", [2000, 2_000_000])
+def test_equals_comparing_all_lines(spark, monkeypatch, at_a_time):
+    monkeypatch.setattr(lines, "PAIRS_AT_A_TIME", at_a_time)
     rng = random.Random(6)
     vocabulary = [f"w{i}" for i in range(400)]
     base = [[rng.choice(vocabulary) for _ in range(rng.randrange(3, 40))] for _ in range(60)]
@@ -69,3 +73,10 @@ def test_copies_with_short_lines_leave_no_shred(spark):
                                  "doc_id bigint, text string")
     got = {r.doc_id: r.text for r in lines.drop_repeated_lines(docs).collect()}
     assert got[1] == text and not got[2].strip() and got[3] == "a cake"
+
+
+def test_many_different_short_lines_all_stay(spark):
+    text = "\n".join(f"w{i}" for i in range(300_000))
+    docs = spark.createDataFrame([(1, text), (2, "w7\nw300000")], "doc_id bigint, text string")
+    got = {r.doc_id: r.text for r in lines.drop_repeated_lines(docs).collect()}
+    assert got == {1: text, 2: "w300000"}
