@@ -23,7 +23,7 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, Stru
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from qalake.llm.texts import ROWS_AT_A_TIME, batch_function, column, free_name, stored
+from qalake.llm.texts import batch_function, column, free_name, stored
 
 ALIGNMENT = StructType([
     *[StructField(n, LongType(), False) for n in ("n_a", "n_b", "n_groups", "n_links")],
@@ -35,7 +35,9 @@ IRREGULAR = re.compile(r"\A |\s | \Z")
 # Ends merged by one piece.
 PIECE = 1 << 16
 # Bytes of known words, 100 more for each, at which a worker forgets them.
-CACHE_SIZE = 100_000_000
+CACHE_SIZE = 50_000_000
+# Bytes of text aligned together; their tokens take some fifty times as much memory.
+TEXT_AT_A_TIME = 1_000_000
 # Links sent to all workers at most; the others are joined.
 FREQUENT_LINKS = 500_000
 
@@ -252,11 +254,10 @@ def align_tokens(docs: DataFrame, a_file: str, b_file: str, text: str = "text",
         shared = docs.sparkSession.sparkContext.broadcast((a.read(), b.read()))
 
     def compute(batch: pa.Array) -> Iterator[tuple]:
-        encoders = worker_encoders(*shared.value)
-        for start in range(0, len(batch), ROWS_AT_A_TIME):
-            yield from align_texts(batch.slice(start, ROWS_AT_A_TIME).to_pylist(), encoders)
+        return align_texts(batch.to_pylist(), worker_encoders(*shared.value))
 
-    return docs.withColumn(into, batch_function(compute, ALIGNMENT)(column(docs, text)))
+    align = batch_function(compute, ALIGNMENT, TEXT_AT_A_TIME)
+    return docs.withColumn(into, align(column(docs, text)))
 
 
 def weigh_links(aligned: DataFrame, links: str = "links") -> DataFrame:

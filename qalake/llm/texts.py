@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -25,15 +26,30 @@ def utf8_texts(batch: pa.Array) -> Iterator[bytes | None]:
         yield from batch.slice(start, ROWS_AT_A_TIME).cast(pa.binary()).to_pylist()
 
 
-def batch_function(compute: Callable[[pa.Array], Iterable], returns: DataType) -> Callable:
+def small_slices(batch: pa.Array, size: int) -> Iterator[pa.Array]:
+    """Slices of a batch of texts with about ``size`` bytes, or one longer text, each."""
+    start, total = 0, 0
+    for at, n in enumerate(pc.binary_length(batch).to_pylist()):
+        if at > start and total + (n or 0) > size:
+            yield batch.slice(start, at - start)
+            start, total = at, 0
+        total += n or 0
+    yield batch.slice(start)
+
+
+def batch_function(compute: Callable[[pa.Array], Iterable], returns: DataType,
+                   size: int | None = None) -> Callable:
     """Column function that hands each Arrow batch of texts to ``compute``.
 
     ``compute`` yields one value per text, a tuple of the fields' values for a
     struct.  The function is marked non-deterministic so that Spark evaluates it
-    once per row, even where its result is both filtered and returned.
+    once per row, even where its result is both filtered and returned.  With ``size``, texts
+    are handed over and returned in slices of about so many bytes.
     """
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        if size:
+            batches = (part for batch in batches for part in small_slices(batch, size))
         for batch in batches:
             values = list(compute(batch))
             if isinstance(returns, StructType):
