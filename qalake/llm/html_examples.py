@@ -36,4 +36,7 @@ EXAMPLES = [
     "<main><p>+<a>Read the report</a></p></main>",
     f"<article><p>+{LONG}</article>",
     "<footer>Contact</footer>",
+    f"""<div class="site-header">The Valley Paper, founded in a year of floods</div><section class="
+    banner-text"><p>+{LONG}{LONG}</p><p>+{LONG}{LONG}</p></section><div class="search">Search all
+    years of the paper</div>""",
 ]

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -20,8 +21,10 @@ from pyspark.sql.types import StringType
 from qalake.llm.html_examples import EXAMPLES
 from qalake.llm.texts import text_function
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-                   r"|<[!?][^>]*>|[^<]+|<", re.S)
+# No part gives back what it took, and an unclosed tag ends with the page, as in browsers: the
+# time stays in proportion to the page's length.
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>])*+)
+                   (?:>|\Z)|<[!?][^>]*+(?:>|\Z)|[^<]+|<""", re.S | re.X)
 HIDDEN = re.compile(r"</(script|style|noscript|template|svg|textarea|select|iframe|object|title)"
                     r"\s*>", re.I)
 HIDDEN_TAGS = frozenset("script style noscript template svg textarea select iframe object title"
@@ -34,12 +37,17 @@ MAIN_TAGS = frozenset(["article", "main"])
 SIDE_TAGS = frozenset("nav header footer aside form menu dialog button".split())
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 SIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|"
-    r"contentinfo|cookies?|disqus|footer|header|login|masthead|menu|navbar|nav|navigation|"
-    r"newsletter|notices?|pagination|popup|promo\w*|related|replies|reply|search|share|sharing|"
+    r"(?:^|[\s_-])(?:ads?|advert\w*|breadcrumbs?|comments?|complementary|consent|"
+    r"contentinfo|cookies?|disqus|footer|login|menu|navbar|nav|navigation|"
+    r"newsletter|notices?|pagination|popup|promo\w*|related|replies|reply|share|sharing|"
     r"sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
-# Says that a page has or lacks such an element elsewhere.
-LAYOUT_NAMES = re.compile(r"(?:^|(?<=\s))(?:\S*[_-])?(?:has|no|with|without)[_-]\S+", re.I)
+# Stand beside main text as well as around it, so that words and links have to decide.
+UNSURE_NAMES = re.compile(r"(?:^|[\s_-])(?:banner|header|masthead|search)(?:$|[\s_-])", re.I)
+# Say what kind of page it is, or that it has or lacks such an element elsewhere.
+LAYOUT_NAMES = re.compile(r"(?:^|(?<=\s))(?:(?:\S*[_-])?(?:has|no|with|without)[_-]\S+|"
+                          r"\S+[_-](?:page|open|closed|enabled|disabled)(?=\s|$))", re.I)
+# The heading of an article belongs to it.
+OWN_HEADINGS = re.compile(r"(?:^|(?<=\s))(article|content|entry|post|story)[_-]header(?=\s|$)", re.I)
 # Articles in these are not the page's own.
 OTHERS_NAMES = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|related|replies|reply)(?:$|[\s_-])", re.I)
 MAIN_NAMES = re.compile(r"(?:^|[\s_-])(?:article|content|entry|main|post|story)(?:$|[\s_-])", re.I)
@@ -50,7 +58,7 @@ class Block:
     text: str
     words: int
     linked: int
-    role: int  # 1 in main text, -1 or less in an element beside it, 0 unknown
+    role: int  # 1 in main text, 0 unknown, -1 maybe beside it, -2 or less beside it
 
 
 @dataclass
@@ -62,6 +70,7 @@ class Reader:
     linked: int = 0
     links: int = 0
     roles: list[tuple[str, int]] = field(default_factory=list)
+    opened: Counter[str] = field(default_factory=Counter)  # tags in ``roles``
 
     def end_block(self) -> None:
         words = "".join(self.parts).split()
@@ -76,32 +85,36 @@ class Reader:
             self.links += 1
         inside = self.roles[-1][1] if self.roles else 0
         names = " ".join(m[1].strip("\"'") for m in NAMES.finditer(attributes))
-        names = LAYOUT_NAMES.sub("", names)
+        names = OWN_HEADINGS.sub(r"\1", LAYOUT_NAMES.sub("", names))
         if tag in ("html", "body") or tag in VOID:
             return
         if inside == 1 and tag == "header":
             role = 0  # an article's own heading
         elif tag in SIDE_TAGS or OTHERS_NAMES.search(names):
-            role = -2
+            role = -3
         elif tag != "main" and SIDE_NAMES.search(names):
-            role = -1
+            role = -2
         elif tag in MAIN_TAGS or MAIN_NAMES.search(names):
             role = 1
+        elif UNSURE_NAMES.search(names):
+            role = -1
         else:
             role = 0
-        if role or any(t == tag for t, _ in self.roles):
+        if role or self.opened[tag]:
             # Nothing within a menu or a comment becomes main text again.  Within an element
             # that only has a name of that kind, an article does.
-            regained = inside == -1 and role == 1 and tag in MAIN_TAGS
+            regained = role == 1 and (inside == -1 or inside == -2 and tag in MAIN_TAGS)
             self.roles.append((tag, role if regained else min(inside, role) if inside < 0
                                else role or inside))
+            self.opened[tag] += 1
 
     def close(self, tag: str) -> None:
         if tag == "a":
             self.links = max(0, self.links - 1)
-        for at in range(len(self.roles) - 1, -1, -1):
-            if self.roles[at][0] == tag:
-                del self.roles[at:]
+        while self.opened[tag]:
+            last, _ = self.roles.pop()
+            self.opened[last] -= 1
+            if last == tag:
                 break
 
 
@@ -138,7 +151,7 @@ def features(blocks: list[Block]) -> np.ndarray:
     """Per block: role, then words and link density of itself, the one before and the one after."""
     own = np.array([[b.words, b.linked / b.words] for b in blocks], float).reshape(-1, 2)
     none = np.zeros((1, 2))
-    role = np.array([[max(b.role, -1)] for b in blocks], float).reshape(-1, 1)
+    role = np.array([[max(b.role, -2)] for b in blocks], float).reshape(-1, 1)
     return np.hstack([role, own, np.vstack([none, own])[:len(own)],
                       np.vstack([own[1:], none])[:len(own)]])
 

@@ -1,5 +1,7 @@
 """Main text of made-up pages that the extractor has not seen, and of odd ones."""
 
+import time
+
 from qalake.llm import html_text
 from tests.llm.rows import documents, prose
 
@@ -33,10 +35,25 @@ def test_names_of_wrappers_do_not_decide():
     text = [" ".join(prose(i, 60).split()) for i in range(3)]
     body = "".join(f"<p>{t}</p>" for t in text)
     for page in ("<main class='content has-sidebar'>{}</main>", "<div class='page no-sidebar'>{}</div>",
-                 "<div class='widget'><article>{}</article></div>"):
+                 "<div class='widget'><article>{}</article></div>", "<div class='search-page'>{}</div>",
+                 "<div class='post comments-open'>{}</div>", "<section class='banner-text'>{}</section>"):
         assert extract(page.format(body)) == "\n".join(text)
 
 
+def test_heading_of_an_entry_is_kept():
+    text = " ".join(prose(1, 60).split())
+    for page in ("<article>{}</article>", "{}"):
+        entry = f"<div class='entry-header'><h1>On wells</h1></div><div class='entry'>{text}</div>"
+        assert extract(page.format(entry)) == f"On wells\n{text}"
+
+
+def test_time_grows_with_the_page_only():
+    for part in ("<a", "<a b='", '<a b="', "<!", "<nav>", "</a", "<a =  ", "<div class='menu'>", "<p"):
+        start = time.process_time()
+        extract(part * (1_000_000 // len(part)))
+        assert time.process_time() - start < 20, part
+
+
 def test_links_within_an_article_are_left_out():
     text = [" ".join(prose(i, 60).split()) for i in range(3)]
     links = "".join(f"<li><a>subject {i}</a></li>" for i in range(5))
