@@ -66,7 +66,7 @@ def tempered_targets(cells: DataFrame, name: str, exponent: float) -> DataFrame:
     sums = cells.groupBy(name).agg(F.pow(F.sum("tokens").cast("double"), F.lit(exponent))
                                    .alias("t"))
     return sums.join(F.broadcast(sums.agg(F.sum("t").alias("all"))), F.lit(True)).select(
-        name, (F.col("t") / F.col("all")).alias("target"))
+        name, F.try_divide("t", "all").alias("target"))
 
 
 def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 0.001,
@@ -114,7 +114,8 @@ def mix_documents(docs: DataFrame, text: str = "text", key: str = "doc_id",
     the rest, present shares are flattened by ``exponent``.  The sample's expected tokens
     are ``share`` of all.  Chance depends on a document's key and ``seed`` only, so repeated
     rows stay or go together.  NULL counts as a source, language or topic of its own.  Texts
-    without words have no tokens and are drawn like the others of their cell.
+    without words have no tokens and are drawn like the others of their cell; if no text has
+    words, nothing is drawn.
     """
     body = column(docs, text)
     found = F.struct(column(docs, source).alias("source"), column(docs, language)

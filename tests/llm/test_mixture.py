@@ -66,6 +66,13 @@ def test_odd_rows(spark):
     assert mixture.mix_documents(none).count() == 0
 
 
+def test_texts_without_words_only(spark):
+    docs = documents(spark, ["", None, " ", "\n"]).selectExpr("*", "'s' source", "'en' lang")
+    mixed = mixture.mix_documents(docs).collect()
+    assert len(mixed) == docs.count() and all(r.mix.draws == 0 for r in mixed)
+    assert mixture.sample_mixture(docs).count() == 0
+
+
 def test_topics(spark):
     texts = ["the license and the court", "password, data and price", "", None, "river"]
     docs = documents(spark, texts)
