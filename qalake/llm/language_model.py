@@ -1,24 +1,35 @@
 """Scores documents by how much better a target model predicts them than a background model.
 
-Both are two-word models over one vocabulary, counted over all documents: the target model
-over those of a chosen domain, the background model over all.  A document's score is the
-mean difference of the two losses per word, so general difficulty cancels out and what is
-left is likeness to the target.
-
-Every word and every pair of words counts, however rare.  The models are tables that grow
-with the documents and are joined to them, so no machine has to hold a whole model.  Words
-and pairs are told apart by 64-bit hashes.  All work is done by DataFrame expressions.
+Both are two-word models over one vocabulary: the target model is counted over the documents
+of a chosen domain, the background model over all.  A document's score is the mean difference
+of the two losses per word, so general difficulty cancels out and what is left is likeness to
+the target.
+
+Two things keep the models comparable.  No document is scored by its own words: its counts are
+taken out of both models first, or documents of the target would look like it merely because
+they were counted.  And background counts are scaled down to the size of the target, so that
+both models are smoothed equally and a target chosen at random gives no preference.
+
+Every word and every pair of words counts, however rare.  Without its own counts, a document
+finds nothing in the models for what it alone holds, so only words and pairs of two or more
+documents are stored and joined.  The models are tables that grow with the documents; no
+machine has to hold a whole one.  Words and pairs are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from qalake.llm.texts import column, free_name, stored
 
-DISCOUNT = 0.75
-START = 0  # stands before the first word of a text
+SMOOTHING = 10.0  # weight of single words against the pairs seen after a word
+EDGE = 0  # stands before the first and after the last word of a text
+WORDS_AT_A_TIME = 1_000_000
 
 
 def words_of(text: Column) -> Column:
@@ -27,50 +38,65 @@ def words_of(text: Column) -> Column:
     return F.coalesce(words, F.array().cast("array<string>"))
 
 
-def neighbours(texts: DataFrame) -> DataFrame:
-    """A row (before, word) for each word of the column ``text``, with the other columns."""
-    others = [c for c in texts.columns if c != "text"]
-    hashed = texts.select(*others, F.transform(words_of(F.col("text")), lambda w: F.xxhash64(w))
-                          .alias("words"))
-    start = F.array(F.lit(START).cast("long"))
-    pairs = F.arrays_zip(F.concat(start, "words").alias("before"), F.col("words").alias("word"))
-    return hashed.select(*others, F.inline(pairs).alias("before", "word")).filter(
-        F.col("word").isNotNull())
-
-
-def count_pairs(texts: DataFrame) -> DataFrame:
-    """Exact counts (before, word, n, n_target) over a table of (text, target)."""
-    return neighbours(texts).groupBy("before", "word").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if("target").alias("n_target"))
-
-
-def pair_losses(pairs: DataFrame) -> DataFrame:
-    """Each counted pair's loss under both models: (before, word, background, target).
-
-    Absolute discounting: what the discounts leave of a word's followers is spread over all
-    words by frequency, so the probabilities after each word add up to 1.
-    """
-    words = pairs.groupBy("word").agg(F.sum("n").alias("w"), F.sum("n_target").alias("w_target"))
-    totals = words.agg(F.count(F.lit(1)).alias("size"), F.sum("w").alias("all"),
-                       F.sum("w_target").alias("all_target"))
-    share = [((F.col(w) + 1) / (F.col(total) + F.col("size"))).alias(w)
-             for w, total in (("w", "all"), ("w_target", "all_target"))]
-    words = words.join(F.broadcast(totals), F.lit(True)).select("word", *share)
-
-    def taken(n: str) -> Column:
-        return F.greatest(F.col(n) - DISCOUNT, F.lit(0.0))
-
-    before = pairs.groupBy("before").agg(
-        *[(F.sum(n) + 1).alias(f"seen_{n}") for n in ("n", "n_target")],
-        *[F.sum(taken(n)).alias(f"taken_{n}") for n in ("n", "n_target")])
-
-    def loss(n: str, w: str) -> Column:
-        seen = F.col(f"seen_{n}")
-        return -F.log((taken(n) + (seen - F.col(f"taken_{n}")) * F.col(w)) / seen)
-
-    return pairs.join(before, "before").join(words, "word").select(
-        "before", "word", loss("n", "w").alias("background"),
-        loss("n_target", "w_target").alias("target"))
+def batches_of_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Slices of about WORDS_AT_A_TIME words, or of one longer document."""
+    for batch in batches:
+        ends = np.cumsum(batch["words"].value_lengths().to_numpy(zero_copy_only=False))
+        start = 0
+        while start < len(batch):
+            limit = (ends[start - 1] if start else 0) + WORDS_AT_A_TIME
+            end = max(start + 1, int(np.searchsorted(ends, limit, "right")))
+            yield batch.slice(start, end - start)
+            start = end
+
+
+def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row (row, target, size, word, own) per document and different word."""
+    for batch in batches_of_words(batches):
+        words, document, size = flat(batch)
+        numbers = np.unique(words, return_inverse=True)[1]
+        _, at, own = np.unique(document * len(words) + numbers, return_index=True,
+                               return_counts=True)
+        yield pa.RecordBatch.from_pydict({
+            **about(batch, document[at], size), "word": words[at], "own": own.astype(np.int32)})
+
+
+def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row (row, target, size, before, word, own, own_word) per document and different pair."""
+    for batch in batches_of_words(batches):
+        words, document, size = flat(batch)
+        numbers = np.unique(words, return_inverse=True)[1]
+        _, word, own_word = np.unique(document * len(words) + numbers, return_inverse=True,
+                                      return_counts=True)
+        # Each text ends with an edge, so the first word of the next one follows an edge too.
+        _, at, own = np.unique(word * len(words) + np.roll(numbers, 1), return_index=True,
+                               return_counts=True)
+        yield pa.RecordBatch.from_pydict({
+            **about(batch, document[at], size), "before": np.roll(words, 1)[at],
+            "word": words[at], "own": own.astype(np.int32),
+            "own_word": own_word[word[at]].astype(np.int32)})
+
+
+def flat(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All words of a batch, the number of each one's document, and the documents' sizes."""
+    size = batch["words"].value_lengths().to_numpy(zero_copy_only=False)
+    return (batch["words"].flatten().to_numpy(zero_copy_only=False),
+            np.repeat(np.arange(len(size)), size), size)
+
+
+def about(batch: pa.RecordBatch, document: np.ndarray, size: np.ndarray) -> dict:
+    """The columns that describe the given documents of a batch."""
+    return {"row": batch["row"].take(pa.array(document)),
+            "target": batch["target"].take(pa.array(document)),
+            "size": size[document].astype(np.int32)}
+
+
+def totals(rows: DataFrame, *keys: str) -> DataFrame:
+    """Counts n and n_target per key, of keys that two or more documents hold."""
+    return rows.groupBy(*keys).agg(
+        F.sum("own").alias("n"), F.sum(F.when(F.col("target"), F.col("own")).otherwise(0))
+        .alias("n_target"), F.count(F.lit(1)).alias("documents")).filter(
+        "documents > 1").drop("documents")
 
 
 def score_likeness(docs: DataFrame, target: DataFrame, text: str = "text", key: str = "doc_id",
@@ -78,20 +104,66 @@ def score_likeness(docs: DataFrame, target: DataFrame, text: str = "text", key:
     """``docs`` with a struct column ``into``: n_words, target_loss and background_loss.
 
     ``target`` lists the keys of the target domain's documents in its only column.  The
-    background is all of ``docs``.  NULL texts and texts without words have NULL losses.
+    background is all of ``docs``.  Losses are means over a text's words and its end.  NULL texts
+    and texts without words have NULL losses.  A repeated row counts as another document.
     """
     chosen = target.toDF("chosen").filter(F.col("chosen").isNotNull()).distinct()
-    flagged = docs.select(column(docs, text).alias("text"), column(docs, key).alias("key")).join(
-        chosen, F.col("key") == F.col("chosen"), "left").select(
-        "text", F.col("chosen").isNotNull().alias("target"))
-    losses = stored(pair_losses(stored(count_pairs(flagged))).select(
-        F.xxhash64("before", "word").alias("pair"), "background", "target"))
     # Rows of equal key and text have equal losses, so they may share a row here.
     row = F.xxhash64(column(docs, key), column(docs, text))
-    met = neighbours(docs.select(row.alias("row"), column(docs, text).alias("text"))).select(
-        "row", F.xxhash64("before", "word").alias("pair"))
-    means = met.join(losses, "pair").groupBy("row").agg(
-        F.avg("target").alias("target_loss"), F.avg("background").alias("background_loss"))
+    hashed = docs.select(row.alias("row"), column(docs, key).alias("key"), F.transform(
+        words_of(column(docs, text)), lambda w: F.xxhash64(w)).alias("words")).filter(
+        F.size("words") > 0).join(chosen, F.col("key") == F.col("chosen"), "left").select(
+        "row", F.col("chosen").isNotNull().alias("target"),
+        F.concat("words", F.array(F.lit(EDGE).cast("long"))).alias("words"))
+    described = "row long, target boolean, size int"
+    words = hashed.mapInArrow(count_words, f"{described}, word long, own int")
+    pairs = hashed.mapInArrow(
+        count_pairs, f"{described}, before long, word long, own int, own_word int")
+
+    sizes = hashed.select(F.size("words").cast("long").alias("size"), "target").agg(
+        F.sum("size"), F.sum(F.when(F.col("target"), F.col("size")))).first()
+    every, in_target = (n or 0 for n in sizes)
+    known_words = stored(totals(words, "word"))
+    # Words of one document only are as good as unknown; together they count as one.
+    vocabulary = known_words.count() + 1
+    scale = in_target / every if every else 0.0
+    known_pairs = stored(totals(pairs, "before", "word").join(known_words.select(
+        "word", F.col("n").alias("w"), F.col("n_target").alias("w_target")), "word").select(
+        F.xxhash64("before", "word").alias("pair"), "n", "n_target", "w", "w_target"))
+
+    def others(n: str, own: str, model: str) -> Column:
+        """A model's count without the document's own."""
+        if model == "target":
+            return F.col(f"{n}_target") - F.when(F.col("target"), F.col(own)).otherwise(0)
+        return (F.col(n) - F.col(own)) * F.lit(scale)
+
+    def mass(size: Column, target: Column, model: str) -> Column:
+        """A model's words without the document's own, and one for each of the vocabulary."""
+        if model == "target":
+            return F.lit(in_target) - F.when(target, size).otherwise(0) + vocabulary
+        return (F.lit(every) - size) * F.lit(scale) + vocabulary
+
+    # A pair's chance is (pair + SMOOTHING * single) / (before + SMOOTHING), with single =
+    # (word + 1) / mass.  Its logarithm is split into a part of each word, as the next one's
+    # predecessor and by itself, and a part of the pair that is 0 where no other text has it.
+    models = ("target", "background")
+    by_word = words.join(known_words, "word").select("row", *[
+        (F.col("own") * (F.log1p(others("n", "own", m) / SMOOTHING)
+                         - F.log1p(others("n", "own", m)))).alias(m + "_loss") for m in models])
+    by_pair = pairs.select("row", "target", "size", F.xxhash64("before", "word").alias("pair"),
+                           "own", "own_word").join(known_pairs, "pair").select("row", *[
+        (-F.col("own") * F.log1p(others("n", "own", m) * mass(F.col("size"), F.col("target"), m)
+                                 / SMOOTHING / (others("w", "own_word", m) + 1)))
+        .alias(m + "_loss") for m in models])
+    by_text = hashed.select("row", *[F.size("words") * F.log(mass(
+        F.size("words"), F.col("target"), m)) for m in models], F.size("words")).toDF(
+        "row", *[m + "_loss" for m in models], "size")
+
+    parts = [stored(part.groupBy("row").agg(*[F.sum(m + "_loss").alias(m + "_loss")
+                                              for m in models])) for part in (by_word, by_pair)]
+    # Repeated rows have summed up their parts and their sizes alike.
+    means = by_text.unionByName(parts[0], True).unionByName(parts[1], True).groupBy("row").agg(
+        *[(F.sum(m + "_loss") / F.sum("size")).alias(m + "_loss") for m in models])
     at, n = free_name(docs, "row"), free_name(docs, "n_words")
     means = means.select(F.col("row").alias(f"{at}_"), F.struct("target_loss", "background_loss")
                          .alias("means"))

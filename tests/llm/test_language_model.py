@@ -10,38 +10,55 @@ from tests.llm.rows import ODD_TEXTS, documents, no_documents
 
 
 def test_losses_equal_plain_counting(spark):
-    """Rare words and pairs count too, wherever the texts lie."""
+    """Rare words and pairs count too; each text is scored by models without its own words."""
     rng = random.Random(2)
     texts = [" ".join(f"w{int(rng.paretovariate(0.5))}" for _ in range(60)) for _ in range(50)]
     rows = [(t, i % 3 == 0) for i, t in enumerate(texts)]
-    counts = [Counter(), Counter()]
-    for text, target in rows:
-        words = text.split()
-        for model in counts[:1 + target]:
-            model.update(zip([None, *words], words, strict=False))
-    vocabulary = {w for _, w in counts[0]}
-
-    def chance(model, before, word):
-        after = {w: n for (b, w), n in model.items() if b == before}
-        seen = sum(after.values()) + 1
-        left = 1 - sum(n - 0.75 for n in after.values()) / seen
-        single = sum(n for (_, w), n in model.items() if w == word) + 1
-        return (max(after.get(word, 0) - 0.75, 0) / seen
-                + left * single / (sum(model.values()) + len(vocabulary)))
-
-    for model in counts:
-        assert np.isclose(sum(chance(model, "w1", w) for w in vocabulary), 1)
+    held = Counter(w for t in texts for w in {*t.split(), None})
+    vocabulary = [w for w, n in held.items() if n > 1] + ["of one text only"]
+
+    def pairs_of(text):
+        return list(zip([None, *text.split()], [*text.split(), None], strict=True))
+
+    size = [sum(len(pairs_of(t)) for t, in_target in rows if in_target or m == 0) for m in (0, 1)]
+
+    def chance_without(left_out, m):
+        """The chance of a word after another under model ``m``: 0 background, 1 target."""
+        scale = 1 if m else size[1] / size[0]
+        pairs = Counter(p for i, (t, in_target) in enumerate(rows)
+                        if i != left_out and (in_target or m == 0) for p in pairs_of(t))
+        single, before = Counter(), Counter()
+        for (b, w), n in pairs.items():
+            single[w] += n * scale
+            before[b] += n * scale
+        mass = sum(single.values()) + len(vocabulary)
+        return lambda b, w: (pairs[b, w] * scale + 10 * (single[w] + 1) / mass) / (before[b] + 10)
+
     docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)],
                                  "doc_id int, text string, target boolean").repartition(7)
     scored = lm.score_likeness(docs, docs.filter("target").select("doc_id")).collect()
     assert len(scored) == len(texts)
-    for r in scored[:8]:
-        words = r.text.split()
-        background, target = (-np.mean([np.log(chance(m, b, w)) for b, w in zip(
-            [None, *words], words, strict=False)]) for m in counts)
+    for r in scored:
+        background, target = (-np.mean([np.log(chance(b, w)) for b, w in pairs_of(r.text)])
+                              for chance in (chance_without(r.doc_id, m) for m in (0, 1)))
         assert np.allclose([r.loss.background_loss, r.loss.target_loss], [background, target])
 
 
+def test_random_target_gives_no_preference(spark):
+    """Documents are not taken for good because they were counted as good."""
+    rng = random.Random(4)
+    docs = documents(spark, [" ".join(f"w{int(rng.paretovariate(0.3))}" for _ in range(100))
+                             for _ in range(600)])
+    chosen = set(rng.sample(range(1, 600), 200))
+    target = spark.createDataFrame([(i,) for i in chosen], "doc_id long")
+    rows = lm.score_likeness(docs, target).collect()
+    score = {r.doc_id: r.loss.target_loss - r.loss.background_loss for r in rows}
+    inside = [s for i, s in score.items() if i in chosen]
+    outside = [s for i, s in score.items() if i and i not in chosen]
+    error = np.sqrt(np.var(inside) / len(inside) + np.var(outside) / len(outside))
+    assert abs(np.mean(inside) - np.mean(outside)) < 4 * error
+
+
 def test_scores_tell_domains_apart(spark):
     rng = random.Random(8)
     words = [f"w{i}" for i in range(200)]
