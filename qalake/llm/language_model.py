@@ -13,12 +13,14 @@ both models are smoothed equally and a target chosen at random gives no preferen
 Every word and every pair of words counts, however rare.  Without its own counts, a document
 finds nothing in the models for what it alone holds, so only words and pairs of two or more
 documents are stored and joined.  The models are tables that grow with the documents; no
-machine has to hold a whole one.  Words and pairs are told apart by 64-bit hashes.
+machine has to hold a whole one.  Words and pairs are told apart by 64-bit hashes.  Pairs are
+counted and scored for one slice of the words after another, which divides the disk they take.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +36,7 @@ WORDS_AT_A_TIME = 1_000_000
 
 def words_of(text: Column) -> Column:
     """The words of a text in lower case; none for NULL."""
-    words = F.filter(F.split(F.lower(text), r"\s+"), lambda w: w != "")
+    words = F.array_remove(F.split(F.lower(text), r"\s+"), "")
     return F.coalesce(words, F.array().cast("array<string>"))
 
 
@@ -61,20 +63,25 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             **about(batch, document[at], size), "word": words[at], "own": own.astype(np.int32)})
 
 
-def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row (row, target, size, before, word, own, own_word) per document and different pair."""
+def count_pairs(batches: Iterator[pa.RecordBatch], part: int, slices: int
+                ) -> Iterator[pa.RecordBatch]:
+    """A row (row, target, size, before, word, own, own_word) per document and different pair.
+
+    Only pairs whose second word is in the given one of all slices.
+    """
     for batch in batches_of_words(batches):
         words, document, size = flat(batch)
+        chosen = np.flatnonzero(words % slices == part)
+        # Each text ends with an edge, so the first word of the next one follows an edge too.
+        before, words, document = words[chosen - 1], words[chosen], document[chosen]
         numbers = np.unique(words, return_inverse=True)[1]
         _, word, own_word = np.unique(document * len(words) + numbers, return_inverse=True,
                                       return_counts=True)
-        # Each text ends with an edge, so the first word of the next one follows an edge too.
-        _, at, own = np.unique(word * len(words) + np.roll(numbers, 1), return_index=True,
-                               return_counts=True)
+        numbers = np.unique(before, return_inverse=True)[1]
+        _, at, own = np.unique(word * len(words) + numbers, return_index=True, return_counts=True)
         yield pa.RecordBatch.from_pydict({
-            **about(batch, document[at], size), "before": np.roll(words, 1)[at],
-            "word": words[at], "own": own.astype(np.int32),
-            "own_word": own_word[word[at]].astype(np.int32)})
+            **about(batch, document[at], size), "before": before[at], "word": words[at],
+            "own": own.astype(np.int32), "own_word": own_word[word[at]].astype(np.int32)})
 
 
 def flat(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -100,25 +107,24 @@ def totals(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def score_likeness(docs: DataFrame, target: DataFrame, text: str = "text", key: str = "doc_id",
-                   into: str = "loss") -> DataFrame:
+                   slices: int = 3, into: str = "loss") -> DataFrame:
     """``docs`` with a struct column ``into``: n_words, target_loss and background_loss.
 
     ``target`` lists the keys of the target domain's documents in its only column.  The
     background is all of ``docs``.  Losses are means over a text's words and its end.  NULL texts
     and texts without words have NULL losses.  A repeated row counts as another document.
+    More ``slices`` take less disk and more time; results are the same.
     """
     chosen = target.toDF("chosen").filter(F.col("chosen").isNotNull()).distinct()
     # Rows of equal key and text have equal losses, so they may share a row here.
     row = F.xxhash64(column(docs, key), column(docs, text))
-    hashed = docs.select(row.alias("row"), column(docs, key).alias("key"), F.transform(
+    hashed = stored(docs.select(row.alias("row"), column(docs, key).alias("key"), F.transform(
         words_of(column(docs, text)), lambda w: F.xxhash64(w)).alias("words")).filter(
         F.size("words") > 0).join(chosen, F.col("key") == F.col("chosen"), "left").select(
         "row", F.col("chosen").isNotNull().alias("target"),
-        F.concat("words", F.array(F.lit(EDGE).cast("long"))).alias("words"))
+        F.concat("words", F.array(F.lit(EDGE).cast("long"))).alias("words")))
     described = "row long, target boolean, size int"
     words = hashed.mapInArrow(count_words, f"{described}, word long, own int")
-    pairs = hashed.mapInArrow(
-        count_pairs, f"{described}, before long, word long, own int, own_word int")
 
     sizes = hashed.select(F.size("words").cast("long").alias("size"), "target").agg(
         F.sum("size"), F.sum(F.when(F.col("target"), F.col("size")))).first()
@@ -127,9 +133,6 @@ def score_likeness(docs: DataFrame, target: DataFrame, text: str = "text", key:
     # Words of one document only are as good as unknown; together they count as one.
     vocabulary = known_words.count() + 1
     scale = in_target / every if every else 0.0
-    known_pairs = stored(totals(pairs, "before", "word").join(known_words.select(
-        "word", F.col("n").alias("w"), F.col("n_target").alias("w_target")), "word").select(
-        F.xxhash64("before", "word").alias("pair"), "n", "n_target", "w", "w_target"))
 
     def others(n: str, own: str, model: str) -> Column:
         """A model's count without the document's own."""
@@ -150,25 +153,38 @@ def score_likeness(docs: DataFrame, target: DataFrame, text: str = "text", key:
     by_word = words.join(known_words, "word").select("row", *[
         (F.col("own") * (F.log1p(others("n", "own", m) / SMOOTHING)
                          - F.log1p(others("n", "own", m)))).alias(m + "_loss") for m in models])
-    by_pair = pairs.select("row", "target", "size", F.xxhash64("before", "word").alias("pair"),
-                           "own", "own_word").join(known_pairs, "pair").select("row", *[
-        (-F.col("own") * F.log1p(others("n", "own", m) * mass(F.col("size"), F.col("target"), m)
-                                 / SMOOTHING / (others("w", "own_word", m) + 1)))
-        .alias(m + "_loss") for m in models])
-    by_text = hashed.select("row", *[F.size("words") * F.log(mass(
+
+    def summed(losses: DataFrame) -> DataFrame:
+        return stored(losses.groupBy("row").agg(*[F.sum(m + "_loss").alias(m + "_loss")
+                                                  for m in models]))
+
+    parts = [summed(by_word)]
+    for part in range(slices):
+        pairs = hashed.mapInArrow(partial(count_pairs, part=part, slices=slices),
+                                  f"{described}, before long, word long, own int, own_word int")
+        known = stored(totals(pairs, "before", "word").join(known_words.select(
+            "word", F.col("n").alias("w"), F.col("n_target").alias("w_target")), "word").select(
+            F.xxhash64("before", "word").alias("pair"), "n", "n_target", "w", "w_target"))
+        met = pairs.select("row", "target", "size", F.xxhash64("before", "word").alias("pair"),
+                           "own", "own_word").join(known, "pair")
+        parts.append(summed(met.select("row", *[
+            (-F.col("own") * F.log1p(
+                others("n", "own", m) * mass(F.col("size"), F.col("target"), m)
+                / SMOOTHING / (others("w", "own_word", m) + 1))).alias(m + "_loss")
+            for m in models])))
+    sums = hashed.select("row", *[F.size("words") * F.log(mass(
         F.size("words"), F.col("target"), m)) for m in models], F.size("words")).toDF(
         "row", *[m + "_loss" for m in models], "size")
-
-    parts = [stored(part.groupBy("row").agg(*[F.sum(m + "_loss").alias(m + "_loss")
-                                              for m in models])) for part in (by_word, by_pair)]
+    for losses in parts:
+        sums = sums.unionByName(losses, allowMissingColumns=True)
     # Repeated rows have summed up their parts and their sizes alike.
-    means = by_text.unionByName(parts[0], True).unionByName(parts[1], True).groupBy("row").agg(
-        *[(F.sum(m + "_loss") / F.sum("size")).alias(m + "_loss") for m in models])
-    at, n = free_name(docs, "row"), free_name(docs, "n_words")
-    means = means.select(F.col("row").alias(f"{at}_"), F.struct("target_loss", "background_loss")
-                         .alias("means"))
-    scored = docs.withColumns({at: row, n: F.size(words_of(column(docs, text))).cast("long")})
-    scored = scored.join(means, F.col(at) == F.col(f"{at}_"), "left")
+    means = sums.groupBy("row").agg(F.max("size").alias("size"), *[
+        (F.sum(m + "_loss") / F.sum("size")).alias(m + "_loss") for m in models])
+    at = free_name(docs, "row")
+    means = means.select(F.col("row").alias(f"{at}_"), F.struct(
+        (F.col("size") - 1).cast("long").alias("n_words"), "target_loss", "background_loss")
+        .alias("means"))
+    scored = docs.withColumn(at, row).join(means, F.col(at) == F.col(f"{at}_"), "left")
     return scored.select(*[column(scored, c) for c in docs.columns if c != into], F.struct(
-        F.col(n).alias("n_words"), F.col("means.target_loss"), F.col("means.background_loss"))
-        .alias(into))
+        F.coalesce("means.n_words", F.lit(0).cast("long")).alias("n_words"),
+        F.col("means.target_loss"), F.col("means.background_loss")).alias(into))
