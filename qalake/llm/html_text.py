@@ -23,7 +23,7 @@ from qalake.llm.texts import text_function
 
 # No part gives back what it took, and an unclosed tag ends with the page, as in browsers: the
 # time stays in proportion to the page's length.
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>])*+)
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')|=)*+)
                    (?:>|\Z)|<[!?][^>]*+(?:>|\Z)|[^<]+|<""", re.S | re.X)
 HIDDEN = re.compile(r"</(script|style|noscript|template|svg|textarea|select|iframe|object|title)"
                     r"\s*>", re.I)
