@@ -191,15 +191,15 @@ def _alerts_handler(log: BatchLog, batch: DataFrame, batch_id: int):
     recomputed = v.groupBy("post_id", "day").agg(
         F.count(F.lit(1)).alias("votes"),
         F.count_if(F.col("vote_type_id") == 3).alias("downvotes"))
-    before = log.read("post_days")
     crossed = recomputed.filter(F.col("votes") >= ALERT_THRESHOLD)
-    if before is not None:
-        crossed = crossed.join(before.filter(F.col("votes") >= ALERT_THRESHOLD),
-                               ["post_id", "day"], "left_anti")
-    fresh = crossed.select("post_id", "day", "votes", F.lit(batch_id).alias("batch_id"))
     alerts = log.read("alerts")
+    if alerts is not None:
+        # Corrected votes can take a day below the threshold and back: no second alert.
+        crossed = crossed.join(alerts, ["post_id", "day"], "left_anti")
+    fresh = crossed.select("post_id", "day", "votes", F.lit(batch_id).alias("batch_id"))
     return {"votes": after,
-            "post_days": replace_keys(before, affected, recomputed, ["post_id", "day"]),
+            "post_days": replace_keys(log.read("post_days"), affected, recomputed,
+                                      ["post_id", "day"]),
             "alerts": fresh if alerts is None else alerts.unionByName(fresh)}
 
 

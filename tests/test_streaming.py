@@ -115,6 +115,23 @@ def test_hot_post_alerts(spark, arriving):
     assert _rows(got) == _rows(want)
 
 
+def test_a_day_that_gets_hot_again_is_alerted_once(spark):
+    root = tempfile.mkdtemp(prefix="qalake-hot-")
+    upvotes = [(i, 2, "2019") for i in range(5)]
+    # The first vote is corrected to another type, then a sixth vote arrives.
+    for votes in (upvotes, [(0, 5, "2020")], [(5, 2, "2020")]):
+        rows = [(i, 7, kind, f"bronze/votes_{year}/f.parquet") for i, kind, year in votes]
+        (spark.createDataFrame(rows, "id bigint, post_id bigint, vote_type_id int, src_file string")
+         .withColumn("creation_date", F.timestamp_seconds(F.lit(1_550_000_000)))
+         .withColumn("user_id", F.lit(None).cast("bigint"))
+         .withColumn("bounty_amount", F.lit(None).cast("int"))
+         .coalesce(1).write.mode("append").parquet(f"{root}/votes.parquet"))
+        hot = jobs.hot_post_vote_alerts(spark, root).count()
+        assert hot == (0 if votes[0][1] == 5 else 1)
+    log = jobs._log(spark, root, "hot_post_alerts")
+    assert log.read("alerts").count() == 1
+
+
 def test_hourly_watermark_counts_closed_hours(spark, arriving):
     root, later, src = arriving
     _arrive_rest(later, "votes")
