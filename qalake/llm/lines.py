@@ -204,21 +204,27 @@ def stays(line: Column, at: Column, kept: Column) -> Column:
 
 
 def drop_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id",
-                        similarity: float = SIMILARITY) -> DataFrame:
+                        similarity: float = SIMILARITY, least_words: int = 0) -> DataFrame:
     """``docs`` without the lines that repeat an earlier one, other columns unchanged.
 
     Blank lines stay, and so does everything in rows without a key.  Rows that share a key
     share their verdicts, so repeated rows stay alike.  A text whose lines all go keeps its
-    blank ones only; NULL stays NULL.
+    blank ones only; NULL stays NULL.  Rows whose text loses lines and is left with fewer than
+    ``least_words`` words go altogether.
     """
-    doc, kept = free_name(docs, "doc"), free_name(docs, "kept")
+    doc, kept, new = (free_name(docs, name) for name in ("doc", "kept", "new"))
     keep = lines_to_keep(docs, text, key, similarity).toDF(doc, kept)
     joined = docs.join(keep, column(docs, key) == F.col(doc), "left")
     left = F.array_join(F.filter(F.split(column(joined, text), "\n"),
                                  lambda line, at: stays(line, at, F.col(kept))), "\n")
     known = column(joined, key).isNotNull()
-    return joined.withColumn(text, F.when(known, left).otherwise(column(joined, text))).select(
-        *[F.col(f"`{c}`") for c in docs.columns])
+    cleaned = joined.withColumn(new, F.when(known, left).otherwise(column(joined, text)))
+    if least_words:
+        shorter = F.char_length(new) < F.char_length(column(cleaned, text))
+        n_words = F.size(F.regexp_extract_all(new, F.lit(r"\S+"), F.lit(0)))
+        cleaned = cleaned.filter(~F.coalesce(shorter & (n_words < least_words), F.lit(False)))
+    return cleaned.select(*[F.col(new).alias(c) if c == text else F.col(f"`{c}`")
+                            for c in docs.columns])
 
 
 def count_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id",

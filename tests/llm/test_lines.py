@@ -80,3 +80,12 @@ def test_many_different_short_lines_all_stay(spark):
     docs = spark.createDataFrame([(1, text), (2, "w7\nw300000")], "doc_id bigint, text string")
     got = {r.doc_id: r.text for r in lines.drop_repeated_lines(docs).collect()}
     assert got == {1: text, 2: "w300000"}
+
+
+def test_texts_left_too_short_go(spark):
+    shared = " ".join(f"s{i}" for i in range(60))
+    own = " ".join(f"o{i}" for i in range(50))
+    texts = [shared, f"{shared}\nonly a few words", f"{shared}\n{own}", "short from the start", None, ""]
+    docs = documents(spark, texts)
+    got = {r.doc_id: r.text for r in lines.drop_repeated_lines(docs, least_words=50).collect()}
+    assert got == {0: shared, 2: own, 3: texts[3], 4: None, 5: ""}
