@@ -26,8 +26,13 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cuts lines that repeat earlier ones; lengths follow the texts."""
-    return drop_repeated_lines(docs).withColumn("n_chars", F.char_length("text").cast("long"))
+    """Cuts lines that repeat earlier ones; lengths follow the texts.
+
+    A document that this leaves with fewer than 50 words, the least that the quality rules
+    accept, is a shred of repeated text and goes too.
+    """
+    return (drop_repeated_lines(docs, least_words=50)
+            .withColumn("n_chars", F.char_length("text").cast("long")))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
