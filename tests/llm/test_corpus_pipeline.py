@@ -13,6 +13,7 @@ def test_stages_keep_columns_and_clean_documents(spark, odd):
         assert 0 < kept.count() <= docs.count(), name
         docs = kept
     assert docs.filter("n_chars != char_length(text)").count() == 0
+    assert docs.filter(r"size(regexp_extract_all(text, '\\S+', 0)) < 50").count() == 0
 
 
 def test_no_documents(spark, odd):
