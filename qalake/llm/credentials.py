@@ -1,6 +1,6 @@
 """Credentials in texts: known forms, and strings that pass tests of randomness.
 
-Known forms are found by pattern.  Other long strings in which an encoding shows (hex,
+Known forms are found by pattern, among them keys whose issuers mark them.  Other long strings in which an encoding shows (hex,
 base 32, base 36 or base 64) go through three tests that a random string passes: its
 symbols are evenly used (chi-squared), symbols of the upper and lower half of the alphabet
 alternate as chance has it (runs), and neighbours do not correlate (serial correlation).
@@ -24,6 +24,11 @@ FORMS = {
     "access": (r"AKIA[A-Z0-9]+", 0, 18),
     "hex": (r"[0-9a-f]+", 0, 16),
 }
+# Forms by which issuers mark their keys: GitHub, Slack, Stripe, Google, AWS, private key files.
+ISSUED = (r"(?<![A-Za-z0-9])(?:gh[oprsu]_[A-Za-z0-9]{36,}|github_pat_[A-Za-z0-9_]{40,}"
+          r"|xox[abeoprs]-[A-Za-z0-9-]{10,}|[rs]k_live_[A-Za-z0-9]{20,}|AIza[A-Za-z0-9_-]{35}"
+          r"|(?i:aws_?secret_?(?:access_?)?key)[\"']?\x20*[:=]\x20*[\"']?[A-Za-z0-9/+]{40}"
+          r"|-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----)")
 # A text without a match of this has none of the form that would count.
 HINTS = {"assign": r"(?i)(?:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]",
          "access": r"AKIA[A-Z0-9]{14}", "hex": r"[0-9a-f]{16}"}
@@ -169,11 +174,13 @@ def find_credentials(docs: DataFrame, text: str = "text", key: str = "doc_id",
     """Credentials of every text: (key, spans), one row per row of ``docs``.
 
     ``spans`` is an array of (start, stop, kind) in order of start; kinds are those of
-    FORMS and ``random``.  A random string that overlaps a known form is left out.  NULL
+    FORMS, ``issued`` and ``random``.  A random string that overlaps a known form is left out,
+    an issued one is not.  NULL
     and empty texts have no spans.
     """
     body = F.coalesce(column(docs, text), F.lit(""))
     known = [found_spans(body, p, g, n, HINTS[k], k) for k, (p, g, n) in FORMS.items()]
+    known.append(found_spans(body, ISSUED, 0, 0, ISSUED, "issued"))
     strings = F.transform(
         found_spans(body, CANDIDATE, 0, 20, CANDIDATE, "random"), lambda s: F.struct(
             s.start.alias("start"), s.stop.alias("stop"), randomness(s.value).alias("p")))
@@ -195,7 +202,7 @@ def find_credentials(docs: DataFrame, text: str = "text", key: str = "doc_id",
         F.filter("strings", lambda s: s.p >= limit[length_class(s)]),
         lambda s: F.struct(s.start.alias("start"), s.stop.alias("stop"),
                            F.lit("random").alias("kind"))), none)
-    order = {k: i for i, k in enumerate([*FORMS, "random"])}
+    order = {k: i for i, k in enumerate([*FORMS, "issued", "random"])}
     rank = F.create_map(*[F.lit(x) for pair in order.items() for x in pair])
     spans = F.array_sort(F.transform(F.concat("known", random), lambda s: F.struct(
         s.start.alias("start"), rank[s.kind].alias("rank"), s.stop.alias("stop"),
