@@ -186,6 +186,7 @@ def group_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_i
     Documents whose fingerprints differ in at most ``distance`` bits are linked, and a
     component is named by its smallest key.  Texts without words share the fingerprint 0.
     Rows without a key are fingerprinted but not linked; their component is NULL.
+    Keys are whole numbers.
     """
     measure = text_function(lambda t: fingerprint(t, shingle), LongType())
     prints = cut(docs.select(column(docs, key).alias("key"),
