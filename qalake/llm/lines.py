@@ -1,29 +1,26 @@
 """Removes lines that repeat an earlier line, word for word or nearly.
 
-An exact set-similarity join on the lines' words.  The words of each line are ordered from
-rare to frequent, and lines of equal words are merged.  Two lines with a Jaccard similarity
-of t must share one of their first few words, so only those prefixes are joined.
-Lengths, the shared word's positions and a 64-bit signature of each word set then rule out
-most pairs before the remaining ones are compared in full.
-
-All work is done by DataFrame expressions.  The join's work grows with the different
-versions of a line, not with its copies.
+An exact set-similarity join on the lines' words.  Lines of equal words are merged first.  The
+words of each remaining line are dealt into parts by their hashes.  Each word that only one of
+two lines has spoils one part at most, so lines that are similar enough share a whole part, and
+only such lines are compared.  A part holds several words, so lines seldom share one by chance,
+however often each word occurs: the join's work grows with the lines and their similar
+versions, not with the frequency of words.
 """
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from qalake.llm.texts import column, free_name, stored
 
 SIMILARITY = 0.8
-# Word frequencies are kept per bucket of words, so their table has a fixed size.
-BUCKETS = 1 << 18
-LEVELS = 32
 PAIRS_AT_A_TIME = 2_000_000
+GROWTH = 2.0  # how much larger the sets of a level are than those of the one below
 
 
 def split_words(line: Column) -> Column:
@@ -48,45 +45,14 @@ def lines_with_words(docs: DataFrame, text: str, key: str) -> DataFrame:
         F.struct("doc", "at").alias("place"), "line")
 
 
-def frequency_classes(texts: DataFrame) -> bytes:
-    """For each bucket of words, one byte that grows with the logarithm of their frequency.
+def word_codes(line: Column) -> Column:
+    """The different words of a line as sorted hashes; bits 32 to 35 are a word's length."""
 
-    ``texts`` has one column.  Words are cut at spaces and line breaks only: the classes
-    decide in which order words are compared, never what is found.
-    """
-    text = F.replace(F.lower(texts[0]), F.lit("\n"), F.lit(" "))
-    bucket = F.xxhash64("word").bitwiseAND(F.lit(BUCKETS - 1))
-    counts = (texts.select(F.explode(F.split(text, " ")).alias("word"))
-              .groupBy(bucket.alias("id")).count())
-    level = F.least(F.coalesce(F.floor(F.log2("count")) + 1, F.lit(0)), F.lit(LEVELS - 1))
-    table = (texts.sparkSession.range(BUCKETS).join(counts, "id", "left")
-             .select(F.struct("id", F.char(level.cast("int") + 48).alias("level")).alias("b")))
-    row = table.agg(F.array_join(F.transform(F.sort_array(F.collect_list("b")),
-                                             lambda b: b.level), "")).first()
-    return row[0].encode("ascii")
-
-
-def rare_first(line: Column, classes: bytes) -> Column:
-    """The different words of a line as 32-bit numbers, rare words first.
-
-    The upper 5 bits are the word's frequency class, the others are from its hash.
-    """
-    table = F.lit(bytearray(classes))
-
-    def number(code: Column) -> Column:
-        at = code.bitwiseAND(F.lit(BUCKETS - 1)).cast("int")
-        level = F.ascii(F.substring(table, at + 1, F.lit(1)).cast("string")) - 48
-        return F.shiftleft(level - LEVELS // 2, 27).bitwiseOR(
-            F.shiftrightunsigned(code, 37).cast("int"))
+    def code(word: Column) -> Column:
+        length = F.least(F.octet_length(word), F.lit(15)).cast("long")
+        return F.xxhash64(word).bitwiseAND(F.lit(~(15 << 32))).bitwiseOR(F.shiftleft(length, 32))
 
-    codes = F.transform(split_words(line), lambda w: F.xxhash64(w))
-    return F.sort_array(F.array_distinct(F.transform(codes, number)))
-
-
-def set_digest(line: Column) -> Column:
-    """A 64-bit hash of a line's different words, which tells apart what single numbers don't."""
-    codes = F.transform(split_words(line), lambda w: F.xxhash64(w))
-    return F.xxhash64(F.sort_array(F.array_distinct(codes)))
+    return F.sort_array(F.array_distinct(F.transform(split_words(line), code)))
 
 
 def signature(numbers: Column) -> Column:
@@ -96,32 +62,80 @@ def signature(numbers: Column) -> Column:
     """
     one = F.lit(1).cast("long")
     return F.aggregate(numbers, F.lit(0).cast("long"), lambda bits, n: bits.bitwiseXOR(
-        F.call_function("shiftleft", one, n.bitwiseAND(F.lit(63)).cast("int"))))
+        F.call_function("shiftleft", one, F.shiftright(n, 4).bitwiseAND(F.lit(63)))))
 
 
-def rare_prefixes(sets: DataFrame, similarity: float) -> DataFrame:
-    """The rarest words of each line, as many as a similar line can't all lack.
+def most_different(both: Column, similarity: float) -> Column:
+    """How many words at most are in only one of two similar sets of so many words together."""
+    return F.floor(both * ((1 - similarity) / (1 + similarity)) + 1e-9).cast("int")
+
+
+def smallest_with_two(similarity: float) -> int:
+    """The least size of a set for which a similar one, not larger, may differ in two words."""
+    return math.ceil((1 + similarity) / max(1 - similarity, 1e-9) - 1e-6)
 
-    Each word comes with its position ``i`` and the line's number of words and signature.
-    """
-    n = F.size("words")
-    prefix = n - F.ceil(n * similarity - 1e-9).cast("int") + 1
-    return sets.select("place", n.alias("n"), "bits",
-                       F.posexplode(F.slice("words", F.lit(1), prefix)).alias("i", "word"))
 
+def part_keys(sets: DataFrame, similarity: float) -> DataFrame:
+    """Rows (key, line), such that similar sets share a key if two or more words may differ.
 
-def candidate_pairs(earlier: DataFrame, later: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of places (a, b), a before b, of lines that share a prefix word and may be similar."""
-    a, b = earlier.alias("a"), later.alias("b")
-    both = F.col("a.n") + F.col("b.n")
-    shared = both * (similarity / (1 + similarity)) - 1e-9  # words that such lines share at least
-    left = F.least(F.col("a.n") - F.col("a.i"), F.col("b.n") - F.col("b.i"))
-    pairs = a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.place") < F.col("b.place"))
-                   & (F.least("a.n", "b.n") >= F.greatest("a.n", "b.n") * similarity - 1e-9)
-                   & (F.least("a.i", "b.i") + left >= shared)
-                   & (F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))
-                      <= both - 2 * shared))
-    return pairs.select(F.col("a.place").alias("a"), F.col("b.place").alias("b")).distinct()
+    Sets fall into levels by size, and a pair belongs to the level of its larger set.  A level
+    has a fixed number of parts, which are ranges of word numbers.  Where d words differ, all
+    but d parts are equal, so among the first d + 1 parts of each set, in an order common to
+    all, one is equal.  Parts with the most letters come first, as they are the rarest.
+    """
+    least = smallest_with_two(similarity)
+    n, words, level = F.col("line.n"), F.col("words"), F.col("level")
+    largest = F.floor(n / similarity + 1e-9)
+
+    def level_of(size: Column) -> Column:
+        return F.floor(F.log(size / least) / math.log(GROWTH) + 1e-9).cast("int")
+
+    sized = sets.select(F.struct("place", F.size("words").alias("n"), "bits").alias("line"), "words")
+    sized = sized.filter(largest >= least).select("line", "words", F.explode(F.sequence(
+        level_of(F.greatest(n, F.lit(least))), level_of(largest))).alias("level"))
+    top = F.ceil(F.pow(F.lit(GROWTH), level + 1) * least + 1e-6)
+    sized = sized.select(
+        "line", "words", "level",
+        F.floor(most_different(top * 2, similarity) * 1.25 + 2).alias("n_parts"),
+        (most_different(n + F.least(largest, top), similarity) + 1).alias("n_keys"))
+
+    sized = sized.withColumn("parts", F.transform(words, lambda w: F.shiftright(
+        (w.cast("long") + (1 << 31)) * F.col("n_parts"), 32)))
+    parts = F.col("parts")
+    sized = sized.withColumn("ends", F.array_compact(F.transform(parts, lambda p, i: F.when(
+        ~p.eqNullSafe(F.get(parts, i + 1)), i + 1))))
+    ends = F.col("ends")
+
+    def token(end: Column, i: Column) -> Column:
+        start = F.when(i == 0, 0).otherwise(F.get(ends, i - 1))
+        content = F.slice(words, start + 1, end - start)
+        letters = F.aggregate(content, F.lit(0), lambda sum_, w: sum_ - w.bitwiseAND(F.lit(15)))
+        return F.struct(letters.alias("order"), F.xxhash64(content, level).alias("key"))
+
+    empty = F.transform(
+        F.array_except(F.sequence(F.lit(0).cast("long"), F.col("n_parts") - 1), parts),
+        lambda p: F.struct(F.lit(0).alias("order"), F.xxhash64(p, level).alias("key")))
+    tokens = F.transform(ends, token)
+    tokens = F.when(F.size(ends) < F.col("n_keys"), F.concat(tokens, empty)).otherwise(tokens)
+    return sized.select(F.explode(F.slice(F.sort_array(tokens), F.lit(1), F.col("n_keys"))
+                                  ).alias("token"), "line").select("token.key", "line")
+
+
+def may_be_similar(a: Column, b: Column, similarity: float) -> Column:
+    """Whether b comes after a and the sizes and signatures of both allow that they are similar."""
+    differ = (a.n + b.n) * ((1 - similarity) / (1 + similarity)) + 1e-9
+    return ((a.place < b.place) & (F.least(a.n, b.n) >= F.greatest(a.n, b.n) * similarity - 1e-9)
+            & (F.bit_count(a.bits.bitwiseXOR(b.bits)) <= differ))
+
+
+def one_word_more(sets: DataFrame, similarity: float) -> DataFrame:
+    """The later places of similar pairs of small sets, which differ in one word."""
+    n = F.size("words")
+    small = sets.filter(n < smallest_with_two(similarity))
+    longer = small.filter((n - 1) >= n * similarity - 1e-9).select("place", F.explode(F.transform(
+        "words", lambda w: F.xxhash64(F.array_remove("words", w)))).alias("rest"))
+    shorter = small.select(F.col("place").alias("other"), F.xxhash64("words").alias("rest"))
+    return longer.join(shorter, "rest").select(F.greatest("place", "other").alias("place"))
 
 
 def _at_places_of(pairs: DataFrame, rows: DataFrame) -> DataFrame:
@@ -160,20 +174,26 @@ def similar_slice(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataF
 def similar_to_earlier(sets: DataFrame, similarity: float) -> DataFrame:
     """Places of lines that are similar to an earlier one of other words.
 
-    ``sets`` holds each word set once: its first place, its words and their signature.
-    Each line first meets only the earliest line of each of its prefix words.  That settles
-    most versions of a much repeated line without pairing them with each other; the lines
-    left open then meet all earlier ones.  Sets so small that one word more or less makes
-    them dissimilar need no comparison.
+    ``sets`` holds each word set once, with its first place.  Each line first meets only the
+    earliest line of each of its keys.  That settles most versions of a much repeated line
+    without pairing them with each other; the lines left open then meet all earlier ones.
     """
-    sets = sets.filter(F.size("words") * (1 - similarity) >= similarity - 1e-9)
-    prefixes = rare_prefixes(sets, similarity)
-    first = F.min(F.struct("place", "n", "bits", "i")).alias("first")
-    leaders = prefixes.groupBy("word").agg(first).select("word", "first.*")
-    settled = similar(candidate_pairs(leaders, prefixes, similarity), sets, similarity)
-    left = prefixes.join(settled, "place", "left_anti")
-    return settled.unionByName(
-        similar(candidate_pairs(prefixes, left, similarity), sets, similarity))
+    same = Window.partitionBy("key")
+    line, first = F.col("line"), F.col("first")
+    meets_first = may_be_similar(first, line, similarity)
+    shared = stored(part_keys(sets, similarity).select(
+        "key", "line", F.min("line").over(same).alias("first"),
+        F.count(F.lit(1)).over(same).alias("versions")).filter(
+        (F.col("versions") > 2) | (F.col("versions") == 2) & meets_first))
+    settled = similar(shared.filter(meets_first).select(
+        first.place.alias("a"), line.place.alias("b")).distinct(), sets, similarity)
+    others = shared.filter((F.col("versions") > 2) & (line.place > first.place)).select(
+        "key", "line", line.place.alias("place"))
+    left = others.join(settled, "place", "left_anti").select("key", line.alias("later"))
+    pairs = others.join(left, "key").filter(may_be_similar(line, F.col("later"), similarity))
+    return settled.unionByName(similar(
+        pairs.select(line.place.alias("a"), F.col("later.place").alias("b")).distinct(),
+        sets, similarity)).unionByName(one_word_more(sets, similarity))
 
 
 def lines_to_keep(docs: DataFrame, text: str = "text", key: str = "doc_id",
@@ -183,11 +203,12 @@ def lines_to_keep(docs: DataFrame, text: str = "text", key: str = "doc_id",
     A line goes if a line before it, by key and then by place in the text, has the same
     words but for a Jaccard similarity of ``similarity``, whether that line stays or not.
     """
-    classes = frequency_classes(docs.select(column(docs, text)))
-    sets = (lines_with_words(docs, text, key)
-            .select("place", rare_first(F.col("line"), classes).alias("words"),
-                    set_digest(F.col("line")).alias("digest"))
-            .groupBy("digest", "words").agg(F.min("place").alias("place")))
+    lines = lines_with_words(docs, text, key).select(
+        "place", word_codes(F.col("line")).alias("codes"))
+    numbers = F.transform("codes", lambda c: F.shiftright(c, 32).cast("int"))
+    sets = (lines.select(F.xxhash64("codes").alias("digest"), F.struct(
+        "place", numbers.alias("words")).alias("line"))
+        .groupBy("digest").agg(F.min("line").alias("line")).select("line.*"))
     sets = stored(sets.select("place", "words", signature(F.col("words")).alias("bits")))
     again = similar_to_earlier(sets, similarity)
     kept = sets.select("place").join(again, "place", "left_anti").select("place.*")
