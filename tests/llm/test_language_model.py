@@ -4,13 +4,15 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from qalake.llm import language_model as lm
 from tests.llm.rows import ODD_TEXTS, documents, no_documents
 
 
-def test_losses_equal_plain_counting(spark):
+def test_losses_equal_plain_counting(spark, monkeypatch):
     """Rare words and pairs count too; each text is scored by models without its own words."""
+    monkeypatch.setattr(lm, "WORDS_AT_A_TIME", 300)  # totals come from about ten ranges
     rng = random.Random(2)
     texts = [" ".join(f"w{int(rng.paretovariate(0.5))}" for _ in range(60)) for _ in range(50)]
     rows = [(t, i % 3 == 0) for i, t in enumerate(texts)]
@@ -44,6 +46,23 @@ def test_losses_equal_plain_counting(spark):
         assert np.allclose([r.loss.background_loss, r.loss.target_loss], [background, target])
 
 
+def test_counts_do_not_grow_with_the_documents_that_share_them():
+    words = pa.array([[5, 8, 5, 8, lm.EDGE]] * 1000, pa.list_(pa.int64()))
+    documents = pa.RecordBatch.from_pydict({
+        "row": pa.array(range(1000)), "target": pa.array([True, False] * 500), "words": words})
+    groups = lm.pack_documents([documents])
+    counts = pa.Table.from_batches(lm.count_groups(groups_with_ids(groups), 4, 0, 1))
+    # Three words with the edge, and the pairs edge 5, 5 8, 8 5 and 8 edge.
+    assert sum(map(len, counts["codes"])) == 7
+    assert sorted(n for row in counts["n"].to_pylist() for n in row) == [
+        1000, 1000, 1000, 1000, 2000, 2000, 2000]
+
+
+def groups_with_ids(groups):
+    for i, group in enumerate(groups):
+        yield group.append_column("group", pa.array([i]))
+
+
 def test_random_target_gives_no_preference(spark):
     """Documents are not taken for good because they were counted as good."""
     rng = random.Random(4)
