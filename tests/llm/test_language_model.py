@@ -63,6 +63,27 @@ def groups_with_ids(groups):
         yield group.append_column("group", pa.array([i]))
 
 
+def test_texts_stay_in_place_when_the_target_is_looked_up(spark, monkeypatch, capsys):
+    plans, stored = [], lm.stored
+
+    def noting(df):
+        df.explain()
+        plans.append(capsys.readouterr().out)
+        return stored(df)
+
+    monkeypatch.setattr(lm, "stored", noting)
+    docs = documents(spark, ["a b c d", "a b d c", "c d a b"])
+    target = docs.filter("doc_id = 1").select("doc_id")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a large target
+    try:
+        assert lm.score_likeness(docs, target).count() == 4
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    packing = [p for p in plans if "pack_documents" in p]
+    assert packing and not any("Join" in p for p in packing)
+
+
 def test_random_target_gives_no_preference(spark):
     """Documents are not taken for good because they were counted as good."""
     rng = random.Random(4)
