@@ -143,8 +143,9 @@ def may_be_similar(a: Column, b: Column, similarity: float) -> Column:
 def similar(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """The later places of the pairs (a, b) whose lines are similar by their whole word sets.
 
-    Pairs carry word sets through a shuffle, so they are compared in slices of about
-    PAIRS_AT_A_TIME, each of which frees its disk before the next.
+    Most pairs of long lines that share a part by chance go by their sketches.  The others carry
+    word sets through a shuffle, so they are compared in slices of about PAIRS_AT_A_TIME, each of
+    which frees its disk before the next.
     """
     pairs = stored(pairs.distinct())
     places = stored(pairs.select(F.explode(F.array("a", "b")).alias("place")).distinct()
@@ -154,12 +155,40 @@ def similar(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     sets = stored(lines.join(F.broadcast(places) if few else places, ["doc", "at"], "left_semi")
                   .select(F.struct("doc", "at").alias("place"),
                           word_numbers(word_codes(F.col("line"))).alias("words")).distinct())
+    pairs = stored(alike_in_sketch(pairs, sets, similarity))
     slices = pairs.count() // PAIRS_AT_A_TIME + 1
     return reduce(DataFrame.union, [similar_slice(
         pairs.filter(F.pmod(F.xxhash64("a", "b"), F.lit(slices)) == i), sets, similarity)
         for i in range(slices)]).distinct()
 
 
+def sketches(sets: DataFrame) -> DataFrame:
+    """Rows (place, n, sketch) of word sets (place, words).
+
+    A sketch tells for each of 256 bits whether an odd number of words falls on it, so two sets
+    differ in at least as many words as their sketches in bits.
+    """
+    word = F.col("word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"),
+                          F.shiftright(word, 4).bitwiseAND(F.lit(63)))
+    quarter = F.shiftright(word, 10).bitwiseAND(F.lit(3))
+    # A place has several sets where documents share a key.
+    return sets.select("place", F.size("words").alias("n"), F.xxhash64("words").alias("digest"),
+                       F.explode("words").alias("word")).groupBy("place", "n", "digest").agg(*[
+        F.bit_xor(F.when(quarter == i, bit).otherwise(F.lit(0).cast("long"))).alias(f"q{i}")
+        for i in range(4)]).select("place", "n", F.struct("q0", "q1", "q2", "q3").alias("sketch"))
+
+
+def alike_in_sketch(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) whose sketches allow that they are similar."""
+    known = stored(sketches(sets))
+    joined = pairs.join(known.toDF("a", "na", "sa"), "a").join(known.toDF("b", "nb", "sb"), "b")
+    differ = reduce(Column.__add__, [F.bit_count(F.col(f"sa.q{i}").bitwiseXOR(F.col(f"sb.q{i}")))
+                                     for i in range(4)])
+    return joined.filter(differ <= (F.col("na") + F.col("nb")) * (
+        (1 - similarity) / (1 + similarity)) + 1e-9).select("a", "b").distinct()
+
+
 def similar_slice(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     joined = (pairs.join(sets.select(F.col("place").alias("a"), F.col("words").alias("wa")), "a")
               .join(sets.select(F.col("place").alias("b"), F.col("words").alias("wb")), "b"))

@@ -116,3 +116,18 @@ def test_unrelated_lines_that_share_words_are_not_compared(spark, monkeypatch):
     docs = spark.createDataFrame([(1, text)], "doc_id bigint, text string")
     assert lines.drop_repeated_lines(docs).first().text == text
     assert sum(compared) < 5 * 300
+
+
+def test_long_lines_of_common_words_go_by_their_sketches(spark, monkeypatch):
+    rng = random.Random(10)
+    text = "\n".join(" ".join(f"w{i}" for i in rng.sample(range(600), 200)) for _ in range(300))
+    compared, similar_slice = [], lines.similar_slice
+
+    def counting(pairs, *others):
+        compared.append(pairs.count())
+        return similar_slice(pairs, *others)
+
+    monkeypatch.setattr(lines, "similar_slice", counting)
+    docs = spark.createDataFrame([(1, text)], "doc_id bigint, text string")
+    assert lines.drop_repeated_lines(docs).first().text == text
+    assert sum(compared) < 300
